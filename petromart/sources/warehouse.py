@@ -51,6 +51,9 @@ LAYOUTS: dict[str, Layout] = {
     "fact_downtime_events": Layout("partitioned", "batch", ("start_dt", "asset_id"), storage_only=True),
     "stg_production_hourly": Layout("append", None, ("load_id",)),
     "stg_downtime_events": Layout("append", None, ("load_id",)),
+    "asset_quarantine": Layout("append"),
+    "feed_quarantine": Layout("append"),
+    "staged_files": Layout("append"),
 }
 DEFAULT_LAYOUT = Layout("snapshot")
 
@@ -148,7 +151,7 @@ class Warehouse:
         """Insert rows; the first write under the root carries over the seed rows."""
         lay = layout_of(name)
         if lay.kind == "snapshot":
-            self.replace(name, self.read(name).unionByName(df))
+            self.replace(name, self.read(name).unionByName(df) if self.has(name) else df)
             return
         if not self.owns(name) and self.seed is not None and self.seed.has(name):
             df = self.seed.read(name).unionByName(df)
