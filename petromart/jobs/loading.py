@@ -116,3 +116,30 @@ def incremental_load_downtime(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], wh.read("fact_downtime_events").withColumn(
             "load_id", F.lit(0).cast("long")).select(*INCIDENT_ROW_COLUMNS).schema)
     return rows.select(*INCIDENT_ROW_COLUMNS)
+
+
+def stage_production_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed production CSV lines parsed into staged readings with new load ids."""
+    from petromart.plans import feeds
+
+    wh = fresh_warehouse(spark, folder, "stage_production_feed")
+    result = feeds.stage_feed(wh, wh.read("feed_lines"), "production")
+    return result.rows
+
+
+def stage_downtime_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed downtime CSV lines parsed into staged incidents with new load ids."""
+    from petromart.plans import feeds
+
+    wh = fresh_warehouse(spark, folder, "stage_downtime_feed")
+    result = feeds.stage_feed(wh, wh.read("feed_lines"), "downtime")
+    return result.rows
+
+
+def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files to labelled KPI rows of the days the load touched."""
+    from petromart.plans import feeds
+
+    wh = fresh_warehouse(spark, folder, "feed_to_report")
+    report, _ = feeds.feed_to_report(wh, wh.read("feed_lines"))
+    return report

@@ -64,20 +64,30 @@ def batch_name(prefix: str, staged: DataFrame) -> str:
     return f"{prefix}-{row['lo']}-{row['hi']}-{row['n']}"
 
 
-def write_rejects(wh: Warehouse, rejects: DataFrame, batch: str, run_ts: str) -> None:
-    """Write log rows of one batch, replacing any rows an earlier attempt of it wrote.
-
-    Ids continue after the greatest id held by other batches, so a rerun
-    reuses the same id range.
+def write_batch(wh: Warehouse, table: str, rows: DataFrame, batch: str, id_col: str,
+                order_by: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Number ``rows`` after the greatest id held by other batches and write them as one batch.
+
+    The batch replaces any rows an earlier attempt of the same batch wrote,
+    and reuses the same id range, so a rerun leaves the table as one run.
+    ``keep`` names extra columns stored with the rows (kept on disk only).
+    Returns the numbered rows (frozen by a checkpoint, so they match what
+    was written).
     """
-    log = wh.read_storage("etl_error_log")
-    others = log.where(F.col("batch").isNull() | (F.col("batch") != F.lit(batch)))
-    row = others.agg(F.max("err_id").alias("m")).collect()[0]
+    stored = wh.read_storage(table)
+    others = stored.where(F.col("batch").isNull() | (F.col("batch") != F.lit(batch)))
+    row = others.agg(F.max(id_col).alias("m")).collect()[0]
     last = int(row["m"]) if row["m"] is not None else 0
-    numbered = assign_ids(rejects.select(*LOG_COLUMNS), "err_id", last)
-    out = numbered.select(
-        "err_id", *LOG_COLUMNS, run_timestamp(run_ts).alias("err_dtm"), F.lit(batch).alias("batch"))
-    wh.overwrite_partitions("etl_error_log", out)
+    numbered = assign_ids(rows, id_col, last, order_by=order_by)
+    out = numbered.select(*schemas.columns(table), *keep, F.lit(batch).alias("batch"))
+    wh.overwrite_partitions(table, out)
+    return numbered
+
+
+def write_rejects(wh: Warehouse, rejects: DataFrame, batch: str, run_ts: str | None) -> None:
+    """Write the error-log rows of one batch (ids continue after other batches')."""
+    rows = rejects.select(*LOG_COLUMNS).withColumn("err_dtm", run_timestamp(run_time_text(run_ts)))
+    write_batch(wh, "etl_error_log", rows, batch, "err_id")
 
 
 def upsert_production(wh: Warehouse, valid: DataFrame) -> tuple[list[int], DataFrame]:
@@ -114,14 +124,8 @@ def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str
 
 
 def append_incidents(wh: Warehouse, valid: DataFrame, batch: str) -> tuple[list[int], DataFrame]:
-    """Number valid incidents after the stored maximum and write them as one batch."""
-    stored = wh.read_storage("fact_downtime_events")
-    others = stored.where(F.col("batch").isNull() | (F.col("batch") != F.lit(batch)))
-    row = others.agg(F.max("event_id").alias("m")).collect()[0]
-    last = int(row["m"]) if row["m"] is not None else 0
-    numbered = assign_ids(valid, "event_id", last, order_by=["load_id", "asset_id"])
-    out = numbered.select(*schemas.columns("fact_downtime_events"), F.lit(batch).alias("batch"))
-    wh.overwrite_partitions("fact_downtime_events", out)
+    """Number valid incidents after the stored maximum, in (load_id, asset_id) order, and append them."""
+    numbered = write_batch(wh, "fact_downtime_events", valid, batch, "event_id", order_by=["load_id", "asset_id"])
     start_keys = numbered.select(
         (F.year("start_dt") * 10000 + F.month("start_dt") * 100 + F.dayofmonth("start_dt")).alias("k")
     ).distinct().collect()

@@ -5,11 +5,11 @@ Three layouts are used, chosen per table for how it is written:
 * ``partitioned``: a Hive-style table partitioned by one column.  Writers
   replace only the partitions they produce (dynamic partition overwrite),
   so an upsert of a few days rewrites those days and nothing else.  The
-  hourly production fact is partitioned by ``date_key``.  The error log and
-  the downtime fact are partitioned by load batch (a column kept on disk
-  only), so a rerun of the same batch replaces its own rows instead of
-  adding them twice.
-* ``append``: insert-only tables (staging, quarantines).
+  hourly production fact is partitioned by ``date_key``.  The error log,
+  the downtime fact and the staging tables are partitioned by load batch (a
+  column kept on disk only), so a rerun of the same batch replaces its own
+  rows instead of adding them twice.
+* ``append``: insert-only tables (quarantines, the staged-file registry).
 * ``snapshot``: every write produces a complete new version folder
   (``v000001``, ``v000002`` ...).  Readers take the newest version whose
   ``_SUCCESS`` marker exists, so a failed or stopped write is never visible,
@@ -49,8 +49,8 @@ LAYOUTS: dict[str, Layout] = {
     "etl_error_log": Layout("partitioned", "batch", ("err_id",), storage_only=True),
     "kpi_daily_asset": Layout("snapshot", "date_key", ("asset_id",)),
     "fact_downtime_events": Layout("partitioned", "batch", ("start_dt", "asset_id"), storage_only=True),
-    "stg_production_hourly": Layout("append", None, ("load_id",)),
-    "stg_downtime_events": Layout("append", None, ("load_id",)),
+    "stg_production_hourly": Layout("partitioned", "batch", ("load_id",), storage_only=True),
+    "stg_downtime_events": Layout("partitioned", "batch", ("load_id",), storage_only=True),
     "asset_quarantine": Layout("append"),
     "feed_quarantine": Layout("append"),
     "staged_files": Layout("append"),
@@ -170,7 +170,7 @@ class Warehouse:
                     kept = self.seed.read(name).withColumn(col, F.lit(SEED_BATCH))
                 else:
                     kept = self.seed.read(name).join(df.select(col).distinct(), col, "left_anti")
-                df = kept.unionByName(df)
+                df = kept.unionByName(df, allowMissingColumns=True)
             self._writer(df, lay).mode("overwrite").parquet(self.table_path(name))
             return
         (self._writer(df, lay).mode("overwrite")
