@@ -153,3 +153,19 @@ def unknown_asset_name_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_unknown_name_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return staging.unknown_name_heavy_hitters(_classified_readings(spark, folder))
+
+
+def reason_code_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted reason codes for staged incidents whose code is missing or unusable."""
+    from petromart.plans import reasons
+
+    (staged,) = read(spark, folder, "stg_downtime_events")
+    return reasons.fill_missing_codes(staged)
+
+
+def asset_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged and master names one edit apart, grouped transitively."""
+    from petromart.plans import names
+
+    da, sp, sd = read(spark, folder, "dim_asset", "stg_production_hourly", "stg_downtime_events")
+    return names.asset_name_clusters(da, sp, sd)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from petromart import schemas
 from petromart.jobs.common import fresh_warehouse, read
+from petromart.operators.keys import freeze
 from petromart.plans import kpi_refresh, quality
 from petromart.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def check_lengths(wh: Warehouse, run_ts: str | None = None) -> DataFrame:
     from petromart.plans.etl import write_rejects
 
     violations = quality.length_violation_report(wh.read("stg_production_hourly"), wh.read("stg_downtime_events"))
-    violations = violations.checkpoint(eager=True)
+    violations = freeze(violations)
     counts = violations.agg(F.count(F.lit(1)).alias("n"), F.min("load_id").alias("lo"),
                             F.max("load_id").alias("hi")).collect()[0]
     batch = f"{quality.LENGTH_CHECK_PROCESS}-{counts['lo']}-{counts['hi']}-{counts['n']}"
@@ -49,7 +50,7 @@ def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Check the master extracts, load fields and passing assets, quarantine the rest."""
     wh = fresh_warehouse(spark, folder, "load_dimensions")
     fields, assets = wh.read("dim_field"), wh.read("dim_asset")
-    checked = quality.check_assets(fields, assets).checkpoint(eager=True)
+    checked = freeze(quality.check_assets(fields, assets))
     wh.replace("dim_field", fields)
     wh.replace("dim_asset", checked.where(F.col("reject_reason").isNull()).select(*schemas.columns("dim_asset")))
     wh.append("asset_quarantine", checked.where(F.col("reject_reason").isNotNull()))

@@ -23,11 +23,26 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+# Row counts of frames already measured, by session and plan hash.  A table
+# read twice from the same files has the same plan, so it is counted once.
+_ROW_COUNTS: dict[tuple[str, int], int] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return _ROW_COUNTS[key]
+
+
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; otherwise return it as is."""
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; otherwise return it as is.
+
+    Beyond the limit the join stays a shuffle join, where adaptive
+    execution can still pick a broadcast from runtime sizes or split skew.
+    """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if row_count(df) <= limit else df
 
 
 def asset_name_index(dim_asset: DataFrame) -> DataFrame:

@@ -20,6 +20,21 @@ from petromart.session import checkpoint_root
 _PARTITION_SHIFT = 33
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    The frame is persisted first so the checkpoint writes the computed rows
+    instead of computing them a second time; the cached copy is released
+    once the checkpoint files exist.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def assign_ids(df: DataFrame, id_col: str, start_after: int = 0,
                order_by: list[str] | None = None) -> DataFrame:
     """Add ``id_col`` = start_after + 1, start_after + 2, ... to every row.
@@ -31,7 +46,7 @@ def assign_ids(df: DataFrame, id_col: str, start_after: int = 0,
     checkpoint_root(spark)
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    frozen = df.checkpoint(eager=True)
+    frozen = freeze(df)
     pid = F.spark_partition_id()
     tagged = (frozen
               .withColumn("_pid", pid)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from petromart import schemas
 from petromart.functions.expressions import run_time_text, run_timestamp
-from petromart.operators.keys import assign_ids
+from petromart.operators.keys import assign_ids, freeze
 from petromart.operators.validation import (
     LATEST_VALID_READINGS_SQL,
     REJECT_LOG_TEXT_SQL,
@@ -95,7 +95,7 @@ def upsert_production(wh: Warehouse, valid: DataFrame) -> tuple[list[int], DataF
 
     Returns the touched ``date_key`` values and the rows written for them.
     """
-    latest = latest_per_key(valid, PRODUCTION_KEY).checkpoint(eager=True)
+    latest = freeze(latest_per_key(valid, PRODUCTION_KEY))
     # Days are bounded by the calendar, so this list is small.
     touched = sorted(r["date_key"] for r in latest.select("date_key").distinct().collect())
     if not touched:
@@ -107,7 +107,7 @@ def upsert_production(wh: Warehouse, valid: DataFrame) -> tuple[list[int], DataF
                   .unionByName(stored.withColumn("_rank", F.lit(0))))
     merged = latest_per_key(candidates, PRODUCTION_KEY, "_rank").select(
         *schemas.columns("fact_production_hourly"))
-    wh.overwrite_partitions("fact_production_hourly", merged)
+    wh.overwrite_partitions("fact_production_hourly", merged, n_values=len(touched))
     return touched, latest.drop("load_id")
 
 
