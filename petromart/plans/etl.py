@@ -41,6 +41,11 @@ from petromart.operators.validation import (
 from petromart.sources.warehouse import Warehouse
 
 PRODUCTION_KEY = ["asset_id", "prod_dt"]
+FACT_COLUMNS = schemas.columns("fact_production_hourly")
+# Load id a stored fact row came from (kept on disk only; NULL for rows
+# loaded before it was recorded, which rank below every staged row).
+SOURCE_LOAD = "src_load_id"
+NO_LOAD = -(2 ** 63)
 LOG_COLUMNS = ["process_name", "record_key", "err_msg", "row_payload"]
 
 
@@ -90,23 +95,36 @@ def write_rejects(wh: Warehouse, rejects: DataFrame, batch: str, run_ts: str | N
     write_batch(wh, "etl_error_log", rows, batch, "err_id")
 
 
-def upsert_production(wh: Warehouse, valid: DataFrame) -> tuple[list[int], DataFrame]:
+def upsert_production(wh: Warehouse, valid: DataFrame,
+                      latest_load_wins: bool = False) -> tuple[list[int], DataFrame]:
     """Upsert valid readings (latest ``load_id`` per key wins) into the hourly fact.
 
-    Returns the touched ``date_key`` values and the rows written for them.
+    By default a staged reading replaces the stored one whatever load wrote
+    that.  With ``latest_load_wins`` the stored row keeps its place unless
+    the staged reading comes from a higher ``load_id`` (the fact remembers
+    the load each row came from), so batches may arrive in any order.
+    Returns the touched ``date_key`` values and the rows staged for them.
     """
     latest = freeze(latest_per_key(valid, PRODUCTION_KEY))
     # Days are bounded by the calendar, so this list is small.
     touched = sorted(r["date_key"] for r in latest.select("date_key").distinct().collect())
     if not touched:
         return [], latest.drop("load_id")
-    stored = wh.read("fact_production_hourly").where(F.col("date_key").isin(touched))
-    # Stored rows rank below staged rows, so one aggregate both keeps the
-    # unmatched stored rows of those days and lets staged rows replace matches.
-    candidates = (latest.drop("load_id").withColumn("_rank", F.lit(1))
-                  .unionByName(stored.withColumn("_rank", F.lit(0))))
-    merged = latest_per_key(candidates, PRODUCTION_KEY, "_rank").select(
-        *schemas.columns("fact_production_hourly"))
+    stored = wh.read_storage("fact_production_hourly")
+    if SOURCE_LOAD not in stored.columns:
+        stored = stored.withColumn(SOURCE_LOAD, F.lit(None).cast("long"))
+    stored = stored.where(F.col("date_key").isin(touched)).select(*FACT_COLUMNS, SOURCE_LOAD)
+    staged = latest.withColumnRenamed("load_id", SOURCE_LOAD).select(*FACT_COLUMNS, SOURCE_LOAD)
+    if latest_load_wins:
+        rank_staged = F.coalesce(F.col(SOURCE_LOAD), F.lit(NO_LOAD))
+        rank_stored = rank_staged
+    else:
+        # Stored rows rank below staged rows, so one aggregate both keeps the
+        # unmatched stored rows of those days and lets staged rows replace matches.
+        rank_staged, rank_stored = F.lit(1), F.lit(0)
+    candidates = (staged.withColumn("_rank", rank_staged.cast("long"))
+                  .unionByName(stored.withColumn("_rank", rank_stored.cast("long"))))
+    merged = latest_per_key(candidates, PRODUCTION_KEY, "_rank").select(*FACT_COLUMNS, SOURCE_LOAD)
     wh.overwrite_partitions("fact_production_hourly", merged, n_values=len(touched))
     return touched, latest.drop("load_id")
 
@@ -124,8 +142,13 @@ def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str
 
 
 def append_incidents(wh: Warehouse, valid: DataFrame, batch: str) -> tuple[list[int], DataFrame]:
-    """Number valid incidents after the stored maximum, in (load_id, asset_id) order, and append them."""
-    numbered = write_batch(wh, "fact_downtime_events", valid, batch, "event_id", order_by=["load_id", "asset_id"])
+    """Number valid incidents after the stored maximum, in (load_id, asset_id) order, and append them.
+
+    The staged ``load_id`` of each incident is kept on disk beside it.
+    """
+    rows = valid.withColumn(SOURCE_LOAD, F.col("load_id"))
+    numbered = write_batch(wh, "fact_downtime_events", rows, batch, "event_id", order_by=["load_id", "asset_id"],
+                           keep=(SOURCE_LOAD,))
     start_keys = numbered.select(
         (F.year("start_dt") * 10000 + F.month("start_dt") * 100 + F.dayofmonth("start_dt")).alias("k")
     ).distinct().collect()
