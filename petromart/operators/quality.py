@@ -59,3 +59,34 @@ def length_violations(df: DataFrame, table: str, limits: list[tuple[str, int]])
         F.length(c).cast("int").alias("length"), F.lit(n).cast("int").alias("limit_chars"))
         for c, n in limits]
     return reduce(DataFrame.unionByName, parts)
+
+
+def null_violations(df: DataFrame, table: str, schema, id_col: str | None = None) -> DataFrame:
+    """One row per row and required (non-nullable) column holding NULL."""
+    required = [f.name for f in schema.fields if not f.nullable and f.name in df.columns]
+    row_id = F.col(id_col).cast("string") if id_col else F.lit(None).cast("string")
+    parts = [df.where(F.col(c).isNull()).select(F.lit(table).alias("table_name"), row_id.alias("row_id"),
+                                                 F.lit(c).alias("column_name"))
+             for c in required]
+    if not parts:
+        return df.sparkSession.createDataFrame([], "table_name string, row_id string, column_name string")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def apply_defaults(df: DataFrame, schema, defaults: dict, run_ts: str | None = None) -> DataFrame:
+    """Add declared columns the rows omit, filled with their default; an explicit NULL stays NULL.
+
+    ``defaults`` maps a column to a literal value or to ``"now"`` for the
+    run time.  Columns still missing after that are added as NULL.  The
+    result has the schema's columns, in order.
+    """
+    from petromart.functions.expressions import run_timestamp
+
+    out = df
+    for field in schema.fields:
+        if field.name in out.columns:
+            continue
+        value = defaults.get(field.name)
+        col = run_timestamp(run_ts) if value == "now" else F.lit(value)
+        out = out.withColumn(field.name, col.cast(field.dataType))
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -226,3 +226,16 @@ UNION ALL SELECT 'fact_production_hourly', COUNT(*) FROM ({LOADED_PRODUCTION_FAC
 UNION ALL SELECT 'fact_downtime_events', COUNT(*) FROM ({LOADED_DOWNTIME_FACT_SQL})
 UNION ALL SELECT 'etl_error_log', COUNT(*) FROM ({REJECT_LOG_TEXT_SQL})
 """
+
+
+def log_errors(wh: Warehouse, errors: DataFrame, batch: str, run_ts: str | None = None) -> None:
+    """Append caller-supplied errors (process_name, record_key, err_msg, row_payload) to the error log.
+
+    ``record_key`` and ``row_payload`` may be absent and are then NULL.
+    Rewriting the same ``batch`` replaces its earlier rows.
+    """
+    rows = errors
+    for c in ("record_key", "row_payload"):
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("string"))
+    write_rejects(wh, rows, batch, run_ts)

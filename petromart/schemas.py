@@ -120,3 +120,12 @@ DOWNTIME_PROCESS = "sp_load_downtime_events"
 
 def columns(name: str) -> list[str]:
     return SCHEMAS[name].fieldNames()
+
+# Column defaults, applied only when a writer omits the column entirely.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "fact_production_hourly": {"oil_bbl": 0, "gas_mcf": 0, "water_bbl": 0},
+    "stg_production_hourly": {"load_dtm": "now"},
+    "stg_downtime_events": {"load_dtm": "now"},
+    "etl_error_log": {"err_dtm": "now"},
+    "kpi_daily_asset": {"refresh_dtm": "now"},
+}
