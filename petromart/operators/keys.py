@@ -1,16 +1,18 @@
 """Surrogate keys: dense, gap-free ids continuing after the last id in use.
 
 A global ``row_number()`` window would pull every row into one task.
-Instead the rows are frozen with a reliable checkpoint (so their partitions
-and order stay fixed if a task is retried), each row gets its position
-inside its partition, and a per-partition row count (one row per partition,
-a bounded table) gives each partition its starting offset.  With an order
+Instead each row gets its partition index and its position inside that
+partition, the rows are frozen in the checkpoint folder with those two
+values, and a per-partition row count (one row per partition, a bounded
+table) gives each partition its starting offset.  With an order
 the rows are first range-partitioned and sorted on it, so the ids follow
 that order across the whole frame.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,18 +23,17 @@ _PARTITION_SHIFT = 33
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    The frame is persisted first so the checkpoint writes the computed rows
-    instead of computing them a second time; the cached copy is released
-    once the checkpoint files exist.
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and fixes the rows, so every later use sees the
+    same rows even if the plan that produced them is not deterministic.
+    Columnar Parquet is much cheaper to write and read than serialised rows.
     """
-    checkpoint_root(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/frozen/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def assign_ids(df: DataFrame, id_col: str, start_after: int = 0,
@@ -40,18 +41,17 @@ def assign_ids(df: DataFrame, id_col: str, start_after: int = 0,
     """Add ``id_col`` = start_after + 1, start_after + 2, ... to every row.
 
     ``order_by`` fixes the id order (it must be a total order over the rows);
-    without it the order is unspecified but still stable across retries.
+    without it the order is unspecified.  Each row's partition index and
+    position inside its partition are computed in the stage that produced
+    the rows and stored with them, so the ids depend only on the stored
+    rows, not on how they are read back.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    frozen = freeze(df)
     pid = F.spark_partition_id()
-    tagged = (frozen
-              .withColumn("_pid", pid)
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(pid.cast("long"), _PARTITION_SHIFT)))
+    tagged = freeze(df.withColumn("_pid", pid)
+                    .withColumn("_pos", F.monotonically_increasing_id()
+                                - F.shiftleft(pid.cast("long"), _PARTITION_SHIFT)))
     # One row per partition: the running count of the partitions before it.
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -48,3 +48,11 @@ def has_visible_entries(spark: SparkSession, folder: str) -> bool:
         if not name.startswith((".", "_")):
             return True
     return False
+
+
+def status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(total size, latest modification time) of a file or folder, to tell versions of it apart."""
+    fs, p = _fs_path(spark, path)
+    summary = fs.getContentSummary(p)
+    latest = max((int(s.getModificationTime()) for s in fs.listStatus(p)), default=0)
+    return int(summary.getLength()), latest
