@@ -243,3 +243,23 @@ SELECT 'sp_load_downtime_events',
 FROM ({CLASSIFIED_INCIDENTS_SQL}) i
 WHERE err_code IS NOT NULL
 """
+
+MISSING_DIM_DATE_SQL = f"""
+SELECT load_id, asset_id, prod_dt, date_key FROM ({CLASSIFIED_READINGS_SQL}) c WHERE err_code = 'MISSING_DIM_DATE'
+"""
+
+MERGE_MATCH_SQL = f"""
+SELECT l.asset_id, l.prod_dt, l.load_id, f.oil_bbl AS stored_oil_bbl, l.oil_bbl AS new_oil_bbl,
+       f.gas_mcf AS stored_gas_mcf, l.gas_mcf AS new_gas_mcf, f.water_bbl AS stored_water_bbl,
+       l.water_bbl AS new_water_bbl, f.source_system AS stored_source_system, l.source_system AS new_source_system
+FROM ({LATEST_VALID_READINGS_SQL}) l
+JOIN fact_production_hourly f ON f.asset_id = l.asset_id AND f.prod_dt = l.prod_dt
+"""
+
+NUMBERED_INCIDENTS_SQL = f"""
+SELECT load_id, (SELECT coalesce(max(event_id), 0) FROM fact_downtime_events)
+         + row_number() OVER (ORDER BY load_id, asset_id) AS event_id,
+       asset_id, start_dt, end_dt, CAST(duration_hours AS DECIMAL(8,2)) AS duration_hours, reason_code,
+       reason_desc, is_planned
+FROM ({VALID_INCIDENTS_SQL}) v
+"""
