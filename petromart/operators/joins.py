@@ -35,14 +35,19 @@ def row_count(df: DataFrame) -> int:
     return _ROW_COUNTS[key]
 
 
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (the session limit by default)."""
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    return row_count(df) <= limit
+
+
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; otherwise return it as is.
 
     Beyond the limit the join stays a shuffle join, where adaptive
     execution can still pick a broadcast from runtime sizes or split skew.
     """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    return F.broadcast(df) if row_count(df) <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def asset_name_index(dim_asset: DataFrame) -> DataFrame:
@@ -56,9 +61,15 @@ def resolve_asset(staged: DataFrame, dim_asset: DataFrame, name_col: str = "asse
     A name matching several master assets yields one row per match; an
     unmatched (or NULL) name keeps one row with a NULL ``asset_id``.
     """
-    index = sized_broadcast(asset_name_index(dim_asset).where(F.col("_name_key").isNotNull()))
+    index = asset_name_index(dim_asset).where(F.col("_name_key").isNotNull())
     keyed = staged.withColumn("_name_key", name_key(name_col))
-    return keyed.join(index, "_name_key", "left").drop("_name_key")
+    if fits_broadcast(index):
+        return keyed.join(F.broadcast(index), "_name_key", "left").drop("_name_key")
+    # Shuffle join: rows without a name can never match, so they skip the
+    # join instead of all hashing to the one partition of the NULL key.
+    named = keyed.where(F.col("_name_key").isNotNull()).join(index, "_name_key", "left")
+    unnamed = keyed.where(F.col("_name_key").isNull()).withColumn("asset_id", F.lit(None).cast("long"))
+    return named.unionByName(unnamed).drop("_name_key")
 
 
 def with_calendar(df: DataFrame, dim_date: DataFrame, key: str = "date_key", how: str = "inner",

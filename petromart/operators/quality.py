@@ -53,24 +53,27 @@ def domain_violations(df: DataFrame, table: str, column: str, id_col: str, allow
 
 
 def length_violations(df: DataFrame, table: str, limits: list[tuple[str, int]]) -> DataFrame:
-    """One row per row and column whose text is longer than its limit (NULL never violates)."""
-    parts = [df.where(F.length(c) > n).select(
-        F.lit(table).alias("table_name"), "load_id", F.lit(c).alias("column_name"),
-        F.length(c).cast("int").alias("length"), F.lit(n).cast("int").alias("limit_chars"))
-        for c, n in limits]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per row and column whose text is longer than its limit (NULL never violates).
+
+    One pass over the table: each row's over-long columns are gathered into
+    an array and exploded, so only violations leave the scan.
+    """
+    checks = F.array(*[F.struct(F.lit(c).alias("column_name"), F.length(c).cast("int").alias("length"),
+                                F.lit(n).cast("int").alias("limit_chars")) for c, n in limits])
+    over = F.filter(checks, lambda x: x["length"] > x["limit_chars"])
+    return (df.select("load_id", F.explode(over).alias("_v"))
+            .select(F.lit(table).alias("table_name"), "load_id", "_v.column_name", "_v.length", "_v.limit_chars"))
 
 
 def null_violations(df: DataFrame, table: str, schema, id_col: str | None = None) -> DataFrame:
-    """One row per row and required (non-nullable) column holding NULL."""
+    """One row per row and required (non-nullable) column holding NULL, found in one pass."""
     required = [f.name for f in schema.fields if not f.nullable and f.name in df.columns]
     row_id = F.col(id_col).cast("string") if id_col else F.lit(None).cast("string")
-    parts = [df.where(F.col(c).isNull()).select(F.lit(table).alias("table_name"), row_id.alias("row_id"),
-                                                 F.lit(c).alias("column_name"))
-             for c in required]
-    if not parts:
+    if not required:
         return df.sparkSession.createDataFrame([], "table_name string, row_id string, column_name string")
-    return reduce(DataFrame.unionByName, parts)
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]), lambda x: x.isNotNull())
+    return df.select(F.lit(table).alias("table_name"), row_id.alias("row_id"),
+                     F.explode(missing).alias("column_name"))
 
 
 def apply_defaults(df: DataFrame, schema, defaults: dict, run_ts: str | None = None) -> DataFrame:

@@ -51,3 +51,23 @@ def test_staged_rows_split_into_valid_and_rejected(spark, odd):
     valid = classified.where("err_code IS NULL").count()
     rejected = classified.where("err_code IS NOT NULL").count()
     assert valid + rejected == matched >= stg.count()
+
+
+def test_results_same_without_broadcast(spark, odd):
+    """With the broadcast limit at zero every dimension join shuffles; results must not change."""
+    from petromart.jobs import steps
+    from petromart.operators.joins import _ROW_COUNTS
+
+    jobs = [steps.classify_production, steps.classify_downtime, reporting.vw_kpi_daily,
+            analytics.field_daily_production]
+    before = [_rows(job(spark, odd)) for job in jobs]
+    try:
+        spark.conf.set("petromart.broadcast.maxRows", "0")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        _ROW_COUNTS.clear()
+        after = [_rows(job(spark, odd)) for job in jobs]
+    finally:
+        spark.conf.unset("petromart.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for b, a in zip(before, after):
+        assert_rows_equal(a, b)
