@@ -169,3 +169,9 @@ def asset_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     da, sp, sd = read(spark, folder, "dim_asset", "stg_production_hourly", "stg_downtime_events")
     return names.asset_name_clusters(da, sp, sd)
+
+
+def uptime_split_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily uptime per producing asset-day with incident time split at midnight."""
+    fp, fd = read(spark, folder, "fact_production_hourly", "fact_downtime_events")
+    return downtime.uptime_split_daily(fp, fd)

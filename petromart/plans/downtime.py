@@ -170,3 +170,42 @@ def approx_duration_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFra
                       F.col("_q")[2].cast("decimal(8,2)").alias("p99_hours"))
 
 
+
+
+def uptime_split_daily(fact_production: DataFrame, fact_downtime: DataFrame) -> DataFrame:
+    """Daily uptime per asset with incidents split at midnight instead of charged to their start day.
+
+    One row per asset-day with production, like the KPI table; downtime is
+    the seconds incidents spend inside that day (overlaps not merged), so a
+    30-hour outage costs 24 hours on one day and 6 on the next rather than
+    30 on its first day.
+    """
+    producing = fact_production.select("date_key", "asset_id").distinct()
+    split = (split_by_day(fact_downtime)
+             .withColumn("date_key", date_key(F.col("day")))
+             .groupBy("date_key", "asset_id").agg(F.sum("seconds").alias("downtime_seconds")))
+    seconds = F.coalesce(F.col("downtime_seconds"), F.lit(0)).cast("long")
+    hours = hours_half_up(seconds, "decimal(10,2)")
+    uptime = ((F.lit(86400) - seconds).cast("decimal(20,0)") * F.lit(100).cast("decimal(4,0)")
+              / F.lit(86400).cast("decimal(6,0)")).cast("decimal(6,2)")
+    return producing.join(split, ["date_key", "asset_id"], "left").select(
+        "date_key", "asset_id", seconds.alias("downtime_seconds"), hours.alias("downtime_hours"),
+        uptime.alias("uptime_pct"))
+
+
+UPTIME_SPLIT_DAILY_SQL = """
+WITH segs AS (
+  SELECT asset_id, start_dt, end_dt,
+         unnest(generate_series(date_trunc('day', start_dt), end_dt - INTERVAL 1 SECOND, INTERVAL 1 DAY)) AS d
+  FROM fact_downtime_events WHERE end_dt > start_dt
+), split AS (
+  SELECT CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS date_key, asset_id,
+         SUM(date_diff('second', greatest(start_dt, d), least(end_dt, d + INTERVAL 1 DAY))) AS s
+  FROM segs GROUP BY 1, 2
+), producing AS (SELECT DISTINCT date_key, asset_id FROM fact_production_hourly)
+SELECT p.date_key, p.asset_id, CAST(coalesce(s.s, 0) AS BIGINT) AS downtime_seconds,
+       CAST((coalesce(s.s, 0) + 18) // 36 AS DECIMAL(18,0)) / 100 AS downtime_hours,
+       CAST(sign(86400 - coalesce(s.s, 0)) * ((abs(86400 - coalesce(s.s, 0)) * 100 + 432) // 864) AS DECIMAL(18,0))
+         / 100 AS uptime_pct
+FROM producing p LEFT JOIN split s ON s.date_key = p.date_key AND s.asset_id = p.asset_id
+"""

@@ -30,6 +30,7 @@ CASES = [
     (analytics.planned_vs_unplanned_monthly, downtime.PLANNED_VS_UNPLANNED_MONTHLY_SQL),
     (analytics.top_downtime_assets, downtime.TOP_DOWNTIME_ASSETS_SQL),
     (analytics.downtime_without_production, downtime.DOWNTIME_WITHOUT_PRODUCTION_SQL),
+    (analytics.uptime_split_daily, downtime.UPTIME_SPLIT_DAILY_SQL),
     (analytics.duplicate_resends, staging.DUPLICATE_RESENDS_SQL),
     (analytics.calendar_gaps, staging.CALENDAR_GAPS_SQL),
     (analytics.reject_summary, staging.REJECT_SUMMARY_SQL),
