@@ -131,27 +131,19 @@ class Warehouse:
         return self.spark.read.option("basePath", path).parquet(path)
 
     # ------------------------------------------------------------------ write
-    def _writer(self, df: DataFrame, lay: Layout, n_values: int | None = None):
+    def _writer(self, df: DataFrame, lay: Layout):
         """A writer laying rows out for ``lay``.
 
-        For a table partitioned by a real column, rows are shuffled on
-        (partition value, hash bucket of the sort key) so one large day is
-        written by several tasks and small days do not scatter into many
-        files.  The bucket count is the shuffle parallelism divided by the
-        number of partition values written (known for incremental writes);
-        for a first full write, range partitioning samples the data instead.
+        For a table partitioned by a real column the rows are rebalanced on
+        that column: adaptive execution packs small partition values into
+        one task and splits a large one (a busy day) over several, so files
+        stay few and no task writes a whole large day alone.  Unlike range
+        partitioning this needs no sampling pass over the input.
         """
         out = df
         if lay.partition_by and not lay.storage_only:
-            keys = [lay.partition_by, *lay.sort_by]
-            if n_values:
-                parallelism = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                buckets = max(1, parallelism // max(1, n_values))
-                sub = F.pmod(F.xxhash64(*[F.col(c) for c in lay.sort_by]), F.lit(buckets))
-                out = out.repartition(F.col(lay.partition_by), sub)
-            else:
-                out = out.repartitionByRange(*keys)
-            out = out.sortWithinPartitions(*keys)
+            out = out.hint("rebalance", F.col(lay.partition_by)).sortWithinPartitions(lay.partition_by,
+                                                                                     *lay.sort_by)
         elif lay.sort_by:
             # A batch write fills one partition value: the frame's own tasks
             # each write one sorted file.
@@ -171,11 +163,8 @@ class Warehouse:
             df = self.seed.read(name).unionByName(df)
         self._writer(df, lay).mode("append").parquet(self.table_path(name))
 
-    def overwrite_partitions(self, name: str, df: DataFrame, n_values: int | None = None) -> None:
-        """Replace exactly the partitions present in ``df``; all others stay as stored.
-
-        ``n_values``, when known, is the number of partition values in ``df``.
-        """
+    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace exactly the partitions present in ``df``; all others stay as stored."""
         lay = layout_of(name)
         if lay.kind != "partitioned":
             raise ValueError(f"table {name!r} is not partitioned")
@@ -190,7 +179,7 @@ class Warehouse:
                 df = kept.unionByName(df, allowMissingColumns=True)
             self._writer(df, lay).mode("overwrite").parquet(self.table_path(name))
             return
-        (self._writer(df, lay, n_values).mode("overwrite")
+        (self._writer(df, lay).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .parquet(self.table_path(name)))
 
