@@ -71,7 +71,7 @@ def export_kpi_by_month(kpi: DataFrame, folder: str) -> DataFrame:
     """
     spark = kpi.sparkSession
     rows = kpi.withColumn("month", F.expr("cast(date_key div 100 as int)"))
-    (rows.repartitionByRange("month", "date_key", "asset_id")
+    (rows.hint("rebalance", F.col("month"))
      .sortWithinPartitions("month", "date_key", "asset_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(folder))

@@ -114,3 +114,57 @@ def test_feed_to_report_equals_view_of_rebuild(spark, small):
     expected = kpi_daily_view(rebuilt, wh.read("dim_date"), wh.read("dim_asset"), wh.read("dim_field"))
     assert_rows_equal(_rows(report), _rows(expected))
     assert report.count() > 0
+
+
+def test_export_by_month_replaces_only_written_months(spark, small):
+    import tempfile
+
+    wh = fresh_warehouse(spark, small, "export-test")
+    rows = kpi_refresh.compute_kpi(wh, None, RUN)
+    target = tempfile.mkdtemp(prefix="kpi-months-")
+    first = _rows(kpi_refresh.export_kpi_by_month(rows, target))
+    assert len(first) == rows.count()
+    months = sorted({r[-1] for r in first})
+    assert len(months) >= 2
+    # Rewrite one month with a changed refresh time: that month is replaced, the others stay.
+    later = "2031-01-01 00:00:00"
+    one = kpi_refresh.compute_kpi(wh, None, later).where(F.expr(f"cast(date_key div 100 as int) = {months[0]}"))
+    second = kpi_refresh.export_kpi_by_month(one, target).collect()
+    back = {(r["date_key"], r["asset_id"]): r for r in second}
+    assert len(back) == len(first)
+    for r in back.values():
+        expected = later if r["month"] == months[0] else RUN
+        assert str(r["refresh_dtm"]) == expected
+    # Writing the same rows again leaves the same contents.
+    again = _rows(kpi_refresh.export_kpi_by_month(one, target))
+    assert_rows_equal(again, [tuple(r) for r in second])
+
+
+def test_load_dimensions_quarantines_with_first_failing_check(spark, odd):
+    from petromart.jobs import quality as quality_jobs
+    from petromart.plans import quality
+
+    wh = fresh_warehouse(spark, odd, "dims-test")
+    checked = quality.check_assets(wh.read("dim_field"), wh.read("dim_asset")).collect()
+    rows = {r["asset_id"]: r for r in checked}
+    con = duck(odd)
+    for asset_id, asset_type, status, field_ok, name_len, n_same in con.execute("""
+        SELECT a.asset_id, a.asset_type, a.status, f.field_id IS NOT NULL, length(a.asset_name),
+               COUNT(*) OVER (PARTITION BY upper(trim(a.asset_name)))
+        FROM dim_asset a LEFT JOIN (SELECT DISTINCT field_id FROM dim_field) f ON f.field_id = a.field_id
+    """).fetchall():
+        if asset_type not in ("WELL", "COMPRESSOR", "FACILITY"):
+            expected = "BAD_ASSET_TYPE"
+        elif status not in ("ACTIVE", "INACTIVE"):
+            expected = "BAD_STATUS"
+        elif not field_ok:
+            expected = "UNKNOWN_FIELD"
+        elif name_len > 100:
+            expected = "NAME_TOO_LONG"
+        elif n_same > 1:
+            expected = "AMBIGUOUS_NAME"
+        else:
+            expected = None
+        assert rows[asset_id]["reject_reason"] == expected, asset_id
+    loaded = quality_jobs.load_dimensions(spark, odd).count()
+    assert loaded == sum(1 for r in checked if r["reject_reason"] is None)
