@@ -5,8 +5,6 @@ Each check returns the violating rows; nothing is dropped silently.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petromart import schemas
-from petromart.functions.expressions import concat_text, name_key, run_timestamp
-from petromart.operators.keys import assign_ids
+from petromart.functions.expressions import concat_text, name_key
 from petromart.operators.kpi import KPI_FROM_FACTS_SQL
 
 from petromart.operators.quality import domain_violations, duplicate_keys, length_violations, orphans
@@ -185,12 +184,6 @@ def kpi_drift_audit(stored: DataFrame, computed: DataFrame) -> DataFrame:
 
 
 
-def numbered_log_rows(rows: DataFrame, last_id: int, run_ts: str | None = None) -> DataFrame:
-    """Give error-log rows ids after ``last_id`` and the run time."""
-    return assign_ids(rows, "err_id", last_id).select(
-        "err_id", "process_name", "record_key", "err_msg", "row_payload", run_timestamp(run_ts).alias("err_dtm"))
-
-
 KPI_DRIFT_AUDIT_SQL = f"""
 WITH s AS (
   SELECT DISTINCT date_key, asset_id, oil_bbl_day AS so, gas_mcf_day AS sg, water_bbl_day AS sw,

@@ -12,8 +12,6 @@ from petromart.operators.validation import (
     CLASSIFIED_READINGS_SQL,
     MISSING_DIM_DATE,
     UNKNOWN_ASSET,
-    classify_incidents,
-    classify_readings,
     downtime_reject_log,
     latest_per_key,
     production_reject_log,
@@ -268,9 +266,3 @@ def approx_distinct_reporting_assets(fact: DataFrame, rsd: float = 0.01) -> Data
     return fact.groupBy("date_key").agg(
         F.approx_count_distinct("asset_id", rsd).cast("long").alias("n_assets_approx"),
         F.count(F.lit(1)).alias("n_readings"))
-
-
-def classify_both(stg_production: DataFrame, stg_downtime: DataFrame, dim_asset: DataFrame,
-                  dim_date: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (classify_readings(stg_production, dim_asset, dim_date),
-            classify_incidents(stg_downtime, dim_asset))

@@ -92,8 +92,3 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             raise ValueError(f"table {name!r} lacks column {field.name!r}")
         cols.append(df[field.name].cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    src = TableFolder(spark, folder)
-    return [src.read(n) for n in names]

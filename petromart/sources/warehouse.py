@@ -28,7 +28,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from petromart import schemas
 from petromart.sources import fs
@@ -199,7 +198,3 @@ class Warehouse:
 
     def count(self, name: str) -> int:
         return self.read(name).count()
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
