@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: ANSI arithmetic (overflow raises instead of
 # wrapping), zoneless timestamps read as written, adaptive execution with
 # skew-join splitting for hot assets, and Arrow for the few pandas steps.
+# A small minimum partition size lets adaptive execution keep several tasks
+# for small outputs (a day-partitioned write of a small table is then not
+# written by one task); large shuffles are unaffected.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
