@@ -175,3 +175,8 @@ def uptime_split_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily uptime per producing asset-day with incident time split at midnight."""
     fp, fd = read(spark, folder, "fact_production_hourly", "fact_downtime_events")
     return downtime.uptime_split_daily(fp, fd)
+
+
+def reading_gap_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of clock hours with no reading inside each asset's reporting span (meter outages)."""
+    return production.reading_gap_runs(_fact(spark, folder))

@@ -282,3 +282,35 @@ SELECT asset_id, exp(a) AS qi_bbl_day, -b AS decline_per_day, n_days,
        CASE WHEN var_y > 0 THEN r2 END AS r2
 FROM fit WHERE n_days >= 10
 """
+
+
+def reading_gap_runs(fact: DataFrame, min_hours: int = 1) -> DataFrame:
+    """Runs of consecutive clock hours without any reading, inside each asset's reporting span.
+
+    Readings are first reduced to distinct (asset, hour) stamps, so a
+    busy asset contributes at most one row per hour of its span however
+    often it reports; a window over those stamps finds each next reported
+    hour.  A run starts one hour after a reported hour and ends one hour
+    before the next; ``min_hours`` drops shorter runs.
+    """
+    hour = F.make_timestamp_ntz(F.year("prod_dt"), F.month("prod_dt"), F.dayofmonth("prod_dt"),
+                                F.hour("prod_dt"), F.lit(0), F.lit(0))
+    stamps = fact.select("asset_id", hour.alias("hour")).distinct()
+    w = Window.partitionBy("asset_id").orderBy("hour")
+    nxt = stamps.withColumn("_next", F.lead("hour").over(w))
+    missing = (F.timestamp_diff("HOUR", F.col("hour"), F.col("_next")) - 1).cast("long")
+    return (nxt.where(F.col("_next").isNotNull()).withColumn("missing_hours", missing)
+            .where(F.col("missing_hours") >= min_hours)
+            .select("asset_id",
+                    (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+                    (F.col("_next") - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
+                    "missing_hours"))
+
+
+READING_GAP_RUNS_SQL = """
+WITH stamps AS (SELECT DISTINCT asset_id, date_trunc('hour', prod_dt) AS hour FROM fact_production_hourly),
+nxt AS (SELECT asset_id, hour, lead(hour) OVER (PARTITION BY asset_id ORDER BY hour) AS nxt FROM stamps)
+SELECT asset_id, hour + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', hour, nxt) - 1 AS missing_hours
+FROM nxt WHERE nxt IS NOT NULL AND date_diff('hour', hour, nxt) - 1 >= 1
+"""

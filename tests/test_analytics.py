@@ -23,6 +23,7 @@ CASES = [
     (analytics.readings_before_start, production.READINGS_BEFORE_START_SQL),
     (analytics.reading_outliers, production.READING_OUTLIERS_SQL),
     (analytics.decline_curve_fit, production.DECLINE_CURVE_FIT_SQL),
+    (analytics.reading_gap_runs, production.READING_GAP_RUNS_SQL),
     (analytics.downtime_split_by_day, downtime.DOWNTIME_SPLIT_BY_DAY_SQL),
     (analytics.overlapping_incidents, downtime.OVERLAPPING_INCIDENTS_SQL),
     (analytics.outage_chain_merge, downtime.OUTAGE_CHAIN_MERGE_SQL),
