@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petromart.functions.expressions import run_time_text
+from petromart.operators.validation import VALID_INCIDENTS_SQL
 from petromart.plans.etl import load_downtime
 from petromart.sources.warehouse import Warehouse
 
@@ -52,3 +53,16 @@ def load_downtime_incremental(wh: Warehouse, initial_mark: datetime, run_ts: str
     result = load_downtime(wh, staged, run_time_text(run_ts), batch)
     write_mark(wh, loader, new_mark)
     return result.rows
+
+
+# The first incremental run from the sample mark (2025-12-01 00:00:00), in
+# DuckDB SQL: valid incidents staged after the mark, numbered after the
+# stored maximum in (load_id, asset_id) order.
+INCREMENTAL_FIRST_RUN_SQL = f"""
+SELECT load_id, (SELECT coalesce(max(event_id), 0) FROM fact_downtime_events)
+         + row_number() OVER (ORDER BY load_id, asset_id) AS event_id,
+       asset_id, start_dt, end_dt, CAST(duration_hours AS DECIMAL(8,2)) AS duration_hours, reason_code,
+       reason_desc, is_planned
+FROM ({VALID_INCIDENTS_SQL}) v
+WHERE load_id IN (SELECT load_id FROM stg_downtime_events WHERE load_dtm > TIMESTAMP '2025-12-01 00:00:00')
+"""

@@ -22,10 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from petromart import schemas
 from petromart.functions.expressions import run_time_text
 from petromart.operators.validation import (
+    CLASSIFIED_READINGS_SQL,
     classify_incidents,
     classify_readings,
-    production_reject_log,
     downtime_reject_log,
+    production_reject_log,
     valid_incidents,
     valid_readings,
 )
@@ -130,3 +131,10 @@ def start_reject_counts(wh: Warehouse, source: str, max_files: int | None = None
 
     return (counts.writeStream.outputMode("complete").foreachBatch(each)
             .option("checkpointLocation", location).trigger(availableNow=True).start())
+
+
+# Rejected readings per arrival hour and reason, in DuckDB SQL.
+REJECT_COUNTS_SQL = f"""
+SELECT date_trunc('hour', load_dtm) AS arrival_hour, err_code, COUNT(*) AS n_rows
+FROM ({CLASSIFIED_READINGS_SQL}) c WHERE err_code IS NOT NULL GROUP BY 1, 2
+"""
