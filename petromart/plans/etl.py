@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from petromart import schemas
 from petromart.functions.expressions import run_time_text, run_timestamp
 from petromart.operators.keys import assign_ids, freeze
+from petromart.session import described
 from petromart.operators.validation import (
     LATEST_VALID_READINGS_SQL,
     REJECT_LOG_TEXT_SQL,
@@ -136,10 +137,13 @@ def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str
     """Validate staged readings, log rejects, upsert the valid ones."""
     run_ts = run_time_text(run_ts)
     staged = wh.read("stg_production_hourly") if staged is None else staged
-    batch = batch or batch_name("production", staged)
+    with described(wh.spark, "production load: batch name"):
+        batch = batch or batch_name("production", staged)
     classified = classify_readings(staged, wh.read("dim_asset"), wh.read("dim_date"))
-    write_rejects(wh, production_reject_log(classified), batch, run_ts)
-    touched, rows = upsert_production(wh, valid_readings(classified))
+    with described(wh.spark, f"production load {batch}: log rejects"):
+        write_rejects(wh, production_reject_log(classified), batch, run_ts)
+    with described(wh.spark, f"production load {batch}: upsert"):
+        touched, rows = upsert_production(wh, valid_readings(classified))
     return LoadResult(batch, touched, rows)
 
 
@@ -162,10 +166,13 @@ def load_downtime(wh: Warehouse, staged: DataFrame | None = None, run_ts: str |
     """Validate staged incidents, log rejects, append the valid ones with new event ids."""
     run_ts = run_time_text(run_ts)
     staged = wh.read("stg_downtime_events") if staged is None else staged
-    batch = batch or batch_name("downtime", staged)
+    with described(wh.spark, "downtime load: batch name"):
+        batch = batch or batch_name("downtime", staged)
     classified = classify_incidents(staged, wh.read("dim_asset"))
-    write_rejects(wh, downtime_reject_log(classified), batch, run_ts)
-    touched, rows = append_incidents(wh, valid_incidents(classified), batch)
+    with described(wh.spark, f"downtime load {batch}: log rejects"):
+        write_rejects(wh, downtime_reject_log(classified), batch, run_ts)
+    with described(wh.spark, f"downtime load {batch}: append incidents"):
+        touched, rows = append_incidents(wh, valid_incidents(classified), batch)
     return LoadResult(batch, touched, rows)
 
 

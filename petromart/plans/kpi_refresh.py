@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from petromart.functions.expressions import date_key, run_time_text
 from petromart.operators.kpi import KPI_COLUMNS, day_key, filter_date_range, kpi_rows
+from petromart.session import described
 from petromart.sources.warehouse import Warehouse
 
 
@@ -45,7 +46,8 @@ def refresh_kpi_range(wh: Warehouse, from_date: date | str, to_date: date | str,
                                    from_date, to_date)
     new = kpi_rows(prod, down, run_time_text(run_ts)).select(*KPI_COLUMNS)
     kept = wh.read("kpi_daily_asset").where(~F.col("date_key").between(lo, hi))
-    wh.replace("kpi_daily_asset", kept.unionByName(new))
+    with described(wh.spark, f"KPI refresh {lo}-{hi}"):
+        wh.replace("kpi_daily_asset", kept.unionByName(new))
     return True
 
 
@@ -55,13 +57,15 @@ def refresh_kpi_days(wh: Warehouse, days: list[int], run_ts: str | None = None)
         return False
     new = compute_kpi(wh, days, run_time_text(run_ts))
     kept = wh.read("kpi_daily_asset").where(~F.col("date_key").isin(days))
-    wh.replace("kpi_daily_asset", kept.unionByName(new))
+    with described(wh.spark, f"KPI refresh of {len(days)} days"):
+        wh.replace("kpi_daily_asset", kept.unionByName(new))
     return True
 
 
 def rebuild_kpi_full(wh: Warehouse, run_ts: str | None = None) -> None:
     """Recompute the KPI table over all dates; nothing of the previous table survives."""
-    wh.replace("kpi_daily_asset", compute_kpi(wh, None, run_time_text(run_ts)))
+    with described(wh.spark, "KPI rebuild"):
+        wh.replace("kpi_daily_asset", compute_kpi(wh, None, run_time_text(run_ts)))
 
 
 def export_kpi_by_month(kpi: DataFrame, folder: str) -> DataFrame:

@@ -74,3 +74,21 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+class described:
+    """Label the Spark jobs started inside a ``with`` block (shown in event logs and monitoring)."""
+
+    def __init__(self, spark: SparkSession, text: str):
+        self.sc = spark.sparkContext
+        self.text = text
+        self.previous = None
+
+    def __enter__(self):
+        self.previous = self.sc.getLocalProperty("spark.job.description")
+        self.sc.setJobDescription(self.text)
+        return self
+
+    def __exit__(self, *exc):
+        self.sc.setJobDescription(self.previous)
+        return False
