@@ -13,16 +13,19 @@ from petromart.sources.warehouse import Warehouse
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of every declared unique key held by more than one row."""
     names = sorted({t for t, _, _ in quality.UNIQUE_KEYS})
     return quality.duplicate_key_report(dict(zip(names, read(spark, folder, *names))))
 
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign-key values in dimensions, facts and KPI table with no parent row."""
     names = sorted({t for fk in quality.FOREIGN_KEYS for t in (fk[1], fk[3])})
     return quality.orphan_key_report(dict(zip(names, read(spark, folder, *names))))
 
 
 def domain_violation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Asset types, statuses and planned flags outside their allowed values."""
     da, fd = read(spark, folder, "dim_asset", "fact_downtime_events")
     return quality.domain_violation_report(da, fd)
 
@@ -58,5 +61,6 @@ def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored KPI rows that are missing, extra or stale against a recomputation from the facts."""
     wh = fresh_warehouse(spark, folder, "kpi_drift_audit")
     return quality.kpi_drift_audit(wh.read("kpi_daily_asset"), kpi_refresh.compute_kpi(wh))

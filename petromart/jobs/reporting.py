@@ -35,30 +35,37 @@ def vw_production_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_oil(spark: SparkSession, folder: str) -> DataFrame:
+    """Total oil over all labelled KPI rows."""
     return reports.total_measure(_kpi_view(spark, folder), "oil_bbl_day", "total_oil")
 
 
 def total_gas(spark: SparkSession, folder: str) -> DataFrame:
+    """Total gas over all labelled KPI rows."""
     return reports.total_measure(_kpi_view(spark, folder), "gas_mcf_day", "total_gas")
 
 
 def total_water(spark: SparkSession, folder: str) -> DataFrame:
+    """Total water over all labelled KPI rows."""
     return reports.total_measure(_kpi_view(spark, folder), "water_bbl_day", "total_water")
 
 
 def average_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean uptime percentage over labelled asset-days, each day weighing the same."""
     return reports.average_uptime(_kpi_view(spark, folder))
 
 
 def daily_oil_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily oil per asset name from the labelled KPI rows."""
     return reports.daily_oil_trend(_kpi_view(spark, folder))
 
 
 def daily_downtime_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily downtime hours per asset name, as the KPI table charges them."""
     return reports.daily_downtime_trend(_kpi_view(spark, folder))
 
 
 def downtime_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Downtime hours per reason code (NULL and empty codes are their own groups)."""
     return reports.downtime_by_reason(_reason_view(spark, folder))
 
 
@@ -70,11 +77,13 @@ def filter_by_asset(spark: SparkSession, folder: str,
 
 
 def kpi_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored KPI table ordered by date key, then asset id."""
     (kpi,) = read(spark, folder, "kpi_daily_asset")
     return reports.kpi_sorted(kpi)
 
 
 def kpi_report_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled KPI report ordered by date, then asset name in code-point order."""
     return reports.kpi_report_sorted(_kpi_view(spark, folder))
 
 
