@@ -1,4 +1,4 @@
-"""Data-quality jobs: key, reference, domain and length checks, master-data loading, KPI drift."""
+"""Data-quality jobs: key, referential, domain and length checks, master-data loading, KPI drift."""
 
 from __future__ import annotations
 
