@@ -103,3 +103,21 @@ def test_golden_second_run_keeps_readings_and_ids_continue(spark, plant):
     kpi_refresh.rebuild_kpi_full(wh, LOADED)
     down = wh.read("kpi_daily_asset").agg({"downtime_hours": "sum"}).collect()[0][0]
     assert down == Decimal("26.00")
+
+
+def test_overflowing_refresh_fails_and_leaves_the_table(spark, plant):
+    """An incident of 2,424 hours drives uptime beyond decimal(6,2): the refresh fails, the table stays."""
+    from pyspark.sql import functions as F
+
+    wh = fresh_warehouse(spark, plant, "golden-overflow")
+    etl.run_etl(wh, LOADED)
+    kpi_refresh.refresh_kpi_range(wh, "2026-01-01", "2026-01-05", LOADED)
+    before = sorted(tuple(r) for r in wh.read("kpi_daily_asset").collect())
+    long_incident = spark.createDataFrame(
+        [(99, "WELL-KARR-01", "2026-01-01 00:00:00", "2026-04-12 00:00:00", "MECH_FAIL", "long", "N",
+          datetime(2026, 4, 13))], schemas.STG_DOWNTIME)
+    etl.load_downtime(wh, long_incident, LOADED, batch="long-incident")
+    assert wh.read("fact_downtime_events").where(F.col("duration_hours") == Decimal("2424.00")).count() == 1
+    with pytest.raises(Exception):
+        kpi_refresh.refresh_kpi_range(wh, "2026-01-01", "2026-01-05", "2030-01-01 00:00:00")
+    assert sorted(tuple(r) for r in wh.read("kpi_daily_asset").collect()) == before
