@@ -168,3 +168,23 @@ def test_load_dimensions_quarantines_with_first_failing_check(spark, odd):
         assert rows[asset_id]["reject_reason"] == expected, asset_id
     loaded = quality_jobs.load_dimensions(spark, odd).count()
     assert loaded == sum(1 for r in checked if r["reject_reason"] is None)
+
+
+def test_load_stopped_during_fact_write_leaves_fact_then_rerun_completes(spark, small):
+    """A task failure inside the fact write aborts the job: the stored fact is unchanged, a rerun completes."""
+    import pytest
+    from pyspark.sql import functions as F
+
+    wh = fresh_warehouse(spark, small, "stop-test")
+    etl.load_production(wh, run_ts=RUN)
+    before = sorted(_rows(wh.read("fact_production_hourly")))
+    stored = wh.read_storage("fact_production_hourly")
+    stop_at = stored.agg(F.max("prod_dt")).collect()[0][0]
+    # The stop is made up for the test: one row raises while the partition write runs.
+    failing = stored.withColumn("oil_bbl", F.when(F.col("prod_dt") == F.lit(stop_at), F.raise_error(F.lit("stopped")))
+                                .otherwise(F.col("oil_bbl")).cast("decimal(12,2)"))
+    with pytest.raises(Exception):
+        wh.overwrite_partitions("fact_production_hourly", failing)
+    assert sorted(_rows(wh.read("fact_production_hourly"))) == before
+    etl.load_production(wh, run_ts=RUN)
+    assert_matches_sql(wh.read("fact_production_hourly"), duck(small), etl.LOADED_PRODUCTION_FACT_SQL)
