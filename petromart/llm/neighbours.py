@@ -29,54 +29,61 @@ class SearchParams:
     k: int = 10
     lines: int = 80
     collisions: int = 48
-    growth: float = 1.1
-    verified_share: float = 0.4
+    growth: float = 1.15
+    verified_share: float = 0.25
     block_rows: int = 8192
     group_rows: int = 1024
 
 
 class ProjectionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of one block of vectors, all lines in one ascending array."""
 
     def __init__(self, vectors: np.ndarray, p: SearchParams):
         self.p, self.vectors = p, vectors
         self.lines = np.random.default_rng(31).standard_normal((vectors.shape[1], p.lines))
         at = vectors @ self.lines
-        self.order = np.argsort(at, axis=0, kind="stable").T.copy()
-        self.sorted = np.sort(at, axis=0).T.copy()
         spread = float(np.median(at.std(axis=0)))
-        self.first_width = spread / 4 if spread > 0 else 1.0
+        self.first_width = spread / 2 if spread > 0 else 1.0
+        # Lines stand so far apart that no window reaches into the next one.
+        self.gap = 4 * float(np.abs(at).max()) + 1
+        self.starts = np.arange(p.lines) * len(vectors)
+        self.rows = np.argsort(at, axis=0, kind="stable").T.ravel()
+        self.sorted = (np.sort(at, axis=0) + np.arange(p.lines) * self.gap).T.ravel()
+
+    def _window(self, centre: np.ndarray, half: float) -> tuple[np.ndarray, np.ndarray]:
+        middle = centre + np.arange(self.p.lines) * self.gap
+        ends = self.starts + len(self.vectors)
+        low, high = np.searchsorted(self.sorted, np.stack([middle - half, middle + half]))
+        return np.clip(low, self.starts, ends), np.clip(high, self.starts, ends)
 
     def search(self, query: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and distances of the rows verified for ``query``; ``own`` marks rows that take no part."""
         p, n = self.p, len(self.vectors)
         centre = query @ self.lines
-        low = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre)])
-        high = low.copy()
-        seen = np.zeros(n, np.int32)
+        low, high = self._window(centre, 0.0)
+        seen = np.zeros(n, np.int64)
         done = own.copy()
-        rows, distances = [], []
-        found, wanted = 0, min(p.k, n - int(own.sum()))
-        half = self.first_width
-        while found < n - int(own.sum()):
-            for i, (s, order, c) in enumerate(zip(self.sorted, self.order, centre)):
-                a, b = np.searchsorted(s, (c - half, c + half), "left")
-                seen[order[a:low[i]]] += 1
-                seen[order[high[i]:b]] += 1
-                low[i], high[i] = min(a, low[i]), max(b, high[i])
+        rows, distances = [np.empty(0, np.int64)], [np.empty(0)]
+        found, others, half = 0, n - int(own.sum()), self.first_width
+        while found < others:
+            below, above = self._window(centre, half)
+            # Only what the wider windows add is counted.
+            seen += np.bincount(np.concatenate([self.rows[a:b] for a, b in zip(
+                np.append(below, high).tolist(), np.append(low, above).tolist())]), minlength=n)
+            low, high = below, above
             new = np.flatnonzero((seen >= p.collisions) & ~done)
-            if len(new):
-                done[new] = True
-                found += len(new)
-                rows.append(new)
-                distances.append(np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1)))
-            if found >= wanted:
-                kth = np.partition(np.concatenate(distances), wanted - 1)[wanted - 1] if wanted else 0.0
+            done[new] = True
+            found += len(new)
+            rows.append(new)
+            apart = self.vectors[new] - query
+            distances.append(np.sqrt(np.einsum("ij,ij->i", apart, apart)))
+            if found >= min(p.k, others):
+                kth = np.partition(np.concatenate(distances), min(p.k, others) - 1)[min(p.k, others) - 1]
                 # A vector at this distance is then expected in 73 of 100 windows.
                 if kth <= 0.9 * half or found >= p.k + p.verified_share * n:
                     break
             half *= p.growth
-        return (np.concatenate(rows), np.concatenate(distances)) if rows else (np.empty(0, int), np.empty(0))
+        return np.concatenate(rows), np.concatenate(distances)
 
 
 def usable(embedding: Column) -> Column:
