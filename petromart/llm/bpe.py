@@ -8,7 +8,7 @@ places at once, and only the neighbours of merged places are looked up again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from petromart.llm.packing import SPLIT_PATTERN
 
-_NONE = np.int64(2**40)  # no token: above every rank
+_NONE = np.int32(2**30)  # no token: above every rank
 
 
 class MergeTable:
@@ -28,7 +28,7 @@ class MergeTable:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {}
         # Tokens after whose merge a pair of lower rank can appear: such merges go one by one.
         early = set()
@@ -39,12 +39,12 @@ class MergeTable:
                     pairs[left << 32 | right] = rank
                     early.update(x for x in (left, right) if x > rank)
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
         self.early = early
 
     def lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges to, or _NONE."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pairs, keys)
         at[at == len(self.pairs)] = 0
         return np.where(self.pairs[at] == keys, self.merged[at], _NONE)
@@ -55,13 +55,13 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
     flat = table.of_byte[np.frombuffer(b"".join(words), np.uint8)]
     lengths = np.array([len(w) for w in words])
     ends = np.cumsum(lengths)
-    word = np.repeat(np.arange(len(words)), lengths)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     n = len(flat)
-    after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+    after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
     after[ends - 1] = -1
     before[ends - lengths] = -1
     alive = np.ones(n, bool)
-    want = np.full(n, _NONE)  # what the pair that starts here merges to
+    want = np.full(n, _NONE, np.int32)  # what the pair that starts here merges to
     starts = np.flatnonzero(after >= 0)
     want[starts] = table.lookup(flat[starts], flat[starts + 1])
 
@@ -127,20 +127,21 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
 class Encoder:
     """Encodes batches of texts; remembers words between batches up to a bounded number."""
 
-    LIMIT = 600_000
+    LIMIT = 300_000
+    GROUP_CHARS = 8_000_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.table = MergeTable(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         group, size = [], 0
         for text in texts:
             group.append(self.split(text))
             size += len(text)
-            if size > 16_000_000:
+            if size > self.GROUP_CHARS:
                 yield from self._encode(group)
                 group, size = [], 0
         yield from self._encode(group)
@@ -172,7 +173,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(held.value)
         for batch in batches:
-            ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+            ids = encoder.encode(t.as_py() or "" for t in batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
@@ -185,7 +186,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_of = {rank: token for token, rank in held.value.items()}.__getitem__
         for batch in batches:
-            texts = [b"".join(map(bytes_of, np.frombuffer(i, "<u4").tolist())) for i in batch.column(1).to_pylist()]
+            texts = (b"".join(map(bytes_of, np.frombuffer(i.as_py(), "<u4").tolist())) for i in batch.column(1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "text_utf8"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text_utf8 binary")
