@@ -127,8 +127,8 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
 class Encoder:
     """Encodes batches of texts; remembers words between batches up to a bounded number."""
 
-    LIMIT = 300_000
-    GROUP_CHARS = 8_000_000
+    LIMIT = 250_000
+    GROUP_CHARS = 6_000_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.table = MergeTable(ranks)

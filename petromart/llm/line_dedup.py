@@ -56,8 +56,8 @@ def _without(text: Column, gone: Column) -> Column:
         F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
 
 
-def with_boilerplate_positions(documents: DataFrame, params: SpreadParams = SpreadParams()) -> DataFrame:
-    """``documents`` and, last, ``_gone``: positions of the lines to remove (NULL: none)."""
+def _cleaned(documents: DataFrame, params: SpreadParams) -> tuple[DataFrame, Column, Column]:
+    """``documents`` joined with what to remove, the number of lines that go, and the text without them."""
     p = params
     line = F.trim(F.lower("col"))
     lines = store(documents.where("text is not null")
@@ -74,7 +74,8 @@ def with_boilerplate_positions(documents: DataFrame, params: SpreadParams = Spre
             .where(F.col("chars") <= p.max_share * F.col("page_chars"))
             .select(F.col("doc_id").alias("_id"), F.col("page").alias("_page"), "_gone"))
     here = documents["doc_id"].eqNullSafe(gone["_id"]) & (_digest(documents["text"]) == gone["_page"])
-    return documents.join(gone, here, "left").select(*(documents[c] for c in documents.columns), gone["_gone"])
+    text = F.when(gone["_gone"].isNull(), documents["text"]).otherwise(_without(documents["text"], gone["_gone"]))
+    return documents.join(gone, here, "left"), F.coalesce(F.size(gone["_gone"]), F.lit(0)), text
 
 
 def remove_boilerplate(documents: DataFrame, params: SpreadParams = SpreadParams()) -> DataFrame:
@@ -85,15 +86,12 @@ def remove_boilerplate(documents: DataFrame, params: SpreadParams = SpreadParams
     cleaned like others.  NULL and empty texts stay as they are, every row
     stays, and other columns pass through.
     """
-    marked = with_boilerplate_positions(documents, params)
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_gone")))
-    marked = marked.withColumn("text", text).drop("_gone")
-    return marked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else marked
+    joined, _, text = _cleaned(documents, params)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return joined.select(*(new[c].alias(c) if c in new else documents[c] for c in documents.columns))
 
 
 def boilerplate_report(documents: DataFrame, params: SpreadParams = SpreadParams()) -> DataFrame:
     """(doc_id, n_lines_removed, text): every document as cleaned."""
-    marked = with_boilerplate_positions(documents, params)
-    gone = F.col("_gone")
-    return marked.select("doc_id", F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_lines_removed"),
-                         F.when(gone.isNull(), F.col("text")).otherwise(_without(F.col("text"), gone)).alias("text"))
+    joined, n_removed, text = _cleaned(documents, params)
+    return joined.select(documents["doc_id"], n_removed.cast("long").alias("n_lines_removed"), text.alias("text"))

@@ -259,7 +259,7 @@ def near_duplicates(documents: DataFrame, params: NearDupParams = NearDupParams(
     labels = star_components(links)
     labelled = (classes.join(labels, "node", "left")
                 .select(F.col("digest").alias("_digest"), F.coalesce("component", "node").alias("component")))
-    component = F.coalesce(F.col("component"), F.col("doc_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (prints.join(labelled, F.col("digest") == F.col("_digest"), "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))

@@ -27,8 +27,9 @@ class RuleParams:
     """Fixed: at least ``min_words`` words, at most ``max_repeat_percent`` of them in repeated 3-word windows.
 
     Adaptive: a measure may lie ``reach`` interquartile ranges, and its slack in
-    MEASURES, above the upper or below the lower quartile of its language and
-    source, or of its language where the group has under ``min_group`` texts.
+    MEASURES, above the upper quartile of its language and source, or of its
+    language where the group has under ``min_group`` texts.  Words may be as
+    much too short as too long.
     """
 
     min_words: int = 50
@@ -75,7 +76,8 @@ def _limits(measured: DataFrame, p: RuleParams) -> DataFrame:
     for m, slack in MEASURES.items():
         sketch = F.when(F.col("n") >= p.min_group, F.col(m)).otherwise(F.col(f"_{m}"))
         q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        limits += [(q1 - p.reach * (q3 - q1) - slack).alias(f"{m}_low"), (q3 + p.reach * (q3 - q1) + slack).alias(f"{m}_high")]
+        low = q1 - p.reach * (q3 - q1) - slack if m == "chars_per_word" else F.lit(0.0)
+        limits += [low.alias(f"{m}_low"), (q3 + p.reach * (q3 - q1) + slack).alias(f"{m}_high")]
     return (sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
             .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits))
 
