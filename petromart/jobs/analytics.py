@@ -209,3 +209,9 @@ def uptime_split_daily(spark: SparkSession, folder: str) -> DataFrame:
 def reading_gap_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of clock hours with no reading inside each asset's reporting span (meter outages)."""
     return production.reading_gap_runs(_fact(spark, folder))
+
+
+def asset_type_availability_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly availability per asset type and field, from production days and split downtime."""
+    return downtime.asset_type_availability_monthly(
+        *read(spark, folder, "fact_production_hourly", "fact_downtime_events", "dim_asset", "dim_field"))

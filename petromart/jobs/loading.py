@@ -30,9 +30,9 @@ def load_downtime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The error log written by both loads over the given staging (the log starting empty)."""
+    """The error-log rows of everything both loads reject of the given staging (the log starting empty)."""
     wh = fresh_warehouse(spark, folder, "reject_log")
-    etl.run_etl(wh)
+    etl.log_rejects(wh)
     return wh.read("etl_error_log")
 
 
@@ -143,3 +143,11 @@ def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = fresh_warehouse(spark, folder, "feed_to_report")
     report, _ = feeds.feed_to_report(wh, wh.read("feed_lines"))
     return report
+
+
+def production_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored asset-days whose totals a production load changes, before and after it."""
+    wh = fresh_warehouse(spark, folder, "production_restatements")
+    before = wh.read("fact_production_hourly")
+    etl.load_production(wh)
+    return etl.production_restatements(before, wh.read("fact_production_hourly"))

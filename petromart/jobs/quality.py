@@ -9,6 +9,7 @@ from petromart import schemas
 from petromart.jobs.common import fresh_warehouse, read
 from petromart.operators.keys import freeze
 from petromart.plans import kpi_refresh, quality
+from petromart.plans.etl import log_errors, write_rejects
 from petromart.sources.warehouse import Warehouse
 
 
@@ -32,8 +33,6 @@ def domain_violation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_lengths(wh: Warehouse, run_ts: str | None = None) -> DataFrame:
     """Find over-long staged text and log each violation in the error log; returns the violations."""
-    from petromart.plans.etl import write_rejects
-
     violations = quality.length_violation_report(wh.read("stg_production_hourly"), wh.read("stg_downtime_events"))
     violations = freeze(violations)
     counts = violations.agg(F.count(F.lit(1)).alias("n"), F.min("load_id").alias("lo"),
@@ -56,7 +55,7 @@ def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     checked = freeze(quality.check_assets(fields, assets))
     wh.replace("dim_field", fields)
     wh.replace("dim_asset", checked.where(F.col("reject_reason").isNull()).select(*schemas.columns("dim_asset")))
-    wh.append("asset_quarantine", checked.where(F.col("reject_reason").isNotNull()))
+    wh.replace_batch("asset_quarantine", checked.where(F.col("reject_reason").isNotNull()), "latest")
     return checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
@@ -64,3 +63,15 @@ def kpi_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored KPI rows that are missing, extra or stale against a recomputation from the facts."""
     wh = fresh_warehouse(spark, folder, "kpi_drift_audit")
     return quality.kpi_drift_audit(wh.read("kpi_daily_asset"), kpi_refresh.compute_kpi(wh))
+
+
+def column_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing required values and over-long text in every column of all tables."""
+    return quality.column_constraint_audit(dict(zip(schemas.TEXT_LIMITS, read(spark, folder, *schemas.TEXT_LIMITS))))
+
+
+def log_impossible_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Log every stored KPI row with an impossible uptime; the logged rows."""
+    wh = fresh_warehouse(spark, folder, "log_impossible_uptime")
+    log_errors(wh, quality.impossible_uptimes(wh.read("kpi_daily_asset")), "check-kpi")
+    return wh.read("etl_error_log").where(F.col("process_name") == "check_kpi")

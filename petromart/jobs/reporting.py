@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petromart.jobs.common import read
+from petromart.jobs.common import read, tables
 from petromart.plans import reports
 
 
@@ -91,3 +91,9 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation counts of staging, facts, calendar and KPI tables."""
     frames = read(spark, folder, *reports.RECONCILED_TABLES)
     return reports.table_counts(dict(zip(reports.RECONCILED_TABLES, frames)))
+
+
+def asset_day_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Oil, readings and main downtime reason of every asset-day, asked in SQL of the three views."""
+    reports.register_views(tables(spark, folder).read)
+    return spark.sql(reports.ASSET_DAY_SHEET)

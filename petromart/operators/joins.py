@@ -23,22 +23,9 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
-# Row counts of frames already measured, by session and plan hash.  A table
-# read twice from the same files has the same plan, so it is counted once.
-_ROW_COUNTS: dict[tuple[str, int], int] = {}
-
-
-def row_count(df: DataFrame) -> int:
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return _ROW_COUNTS[key]
-
-
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (the session limit by default)."""
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    return row_count(df) <= limit
+    """Whether ``df`` has at most ``max_rows`` rows (the session limit by default), counted as it is now."""
+    return df.count() <= (broadcast_limit(df) if max_rows is None else max_rows)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -50,6 +37,17 @@ def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def join_group_facts(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, shares: int = 16) -> DataFrame:
+    """Join ``groups`` (one row per ``key``) to their rows, each group's rows dealt to several tasks.
+
+    ``spread_by`` is a column that differs within a group; a group that holds
+    a large part of all rows is then no heavier for one task than any other.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(spread_by), F.lit(shares)).cast("int"))
+    copies = groups.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return dealt.join(copies, [key, "_share"]).drop("_share")
+
+
 def asset_name_index(dim_asset: DataFrame) -> DataFrame:
     """(name_key, asset_id) of every master asset, for the loaders' name match."""
     return dim_asset.select(name_key("asset_name").alias("_name_key"), "asset_id")

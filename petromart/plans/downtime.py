@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from petromart.functions.expressions import date_key
 from petromart.operators.intervals import hours_half_up, merge_chains, overlapping_pairs, split_by_day
-from petromart.operators.joins import with_asset
+from petromart.operators.joins import sized_broadcast, with_asset, with_field
 from petromart.operators.ranking import top_k_per_group
 
 
@@ -209,3 +209,18 @@ SELECT p.date_key, p.asset_id, CAST(coalesce(s.s, 0) AS BIGINT) AS downtime_seco
          / 100 AS uptime_pct
 FROM producing p LEFT JOIN split s ON s.date_key = p.date_key AND s.asset_id = p.asset_id
 """
+
+
+def asset_type_availability_monthly(fact_production: DataFrame, fact_downtime: DataFrame, dim_asset: DataFrame,
+                                    dim_field: DataFrame) -> DataFrame:
+    """Availability per month, asset type and field: hours not down, of 24 for each day with production.
+
+    Downtime counts on the days it spans; on days without production it is left out.
+    """
+    days = uptime_split_daily(fact_production, fact_downtime).select("date_key", "asset_id", "downtime_seconds")
+    known = with_field(with_asset(days, dim_asset, ("asset_type", "field_id")), dim_field, ("field_name",))
+    month = F.to_date((F.expr("date_key div 100") * 100 + 1).cast("string"), "yyyyMMdd")
+    sums = known.groupBy(month.alias("month"), "asset_type", "field_id", "field_name").agg(
+        F.count(F.lit(1)).alias("n_asset_days"), F.sum("downtime_seconds").alias("downtime_seconds"))
+    up = (F.lit(86400) * F.col("n_asset_days") - F.col("downtime_seconds")).cast("decimal(18,0)")
+    return sums.withColumn("availability_pct", F.round(up * 100 / (F.col("n_asset_days") * 86400).cast("decimal(16,0)"), 2).cast("decimal(12,2)"))

@@ -9,11 +9,11 @@ Both validate every staged row, write one error-log row per rejected row
 * incidents are appended with new event ids continuing after the largest
   one stored, numbered in (load_id, asset_id) order.
 
-Reruns are safe.  Each load writes its error-log rows (and its incidents)
-into a partition named after its batch, so running the same batch again
-replaces those rows rather than adding them twice, and the upsert gives the
-same fact however often it runs.  Writes only become visible when their
-Spark job commits, so a load stopped part-way can simply be run again.
+Reruns are safe.  The error-log rows and the incidents of a load belong to its
+batch, so running the same batch again replaces those rows rather than adding
+them twice, and the upsert gives the same fact however often it runs.  A load's
+rejects and rows appear together when it ends; one stopped before that has
+changed nothing and can simply be run again.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from petromart.operators.validation import (
     valid_incidents,
     valid_readings,
 )
-from petromart.sources.warehouse import Warehouse
+from petromart.sources.warehouse import Warehouse, layout_of
 
 PRODUCTION_KEY = ["asset_id", "prod_dt"]
 FACT_COLUMNS = schemas.columns("fact_production_hourly")
@@ -71,24 +71,20 @@ def batch_name(prefix: str, staged: DataFrame) -> str:
 
 
 def write_batch(wh: Warehouse, table: str, rows: DataFrame, batch: str, id_col: str,
-                order_by: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Number ``rows`` after the greatest id held by other batches and write them as one batch.
-
-    The batch replaces any rows an earlier attempt of the same batch wrote,
-    and reuses the same id range, so a rerun leaves the table as one run.
-    ``keep`` names extra columns stored with the rows (kept on disk only).
-    Returns the numbered rows (frozen by a checkpoint, so they match what
-    was written).
+                order_by: list[str] | None = None) -> DataFrame:
+    """Number ``rows`` after the ids taken so far and write them as one batch.
+
+    The batch replaces the rows an earlier run of the same batch wrote and
+    keeps its id range, so a rerun leaves the table as one run, whatever was
+    loaded since.  Returns the numbered rows, which match what was written.
     """
-    last = 0
-    if wh.has(table):
-        stored = wh.read_storage(table)
-        others = stored.where(F.col("batch").isNull() | (F.col("batch") != F.lit(batch)))
-        row = others.agg(F.max(id_col).alias("m")).collect()[0]
-        last = int(row["m"]) if row["m"] is not None else 0
-    numbered = assign_ids(rows, id_col, last, order_by=order_by)
-    out = numbered.select(*schemas.columns(table), *keep, F.lit(batch).alias("batch"))
-    wh.overwrite_partitions(table, out)
+    numbered = assign_ids(rows, id_col, order_by=order_by)
+    n = numbered.count()
+    before = wh.ids_before(table, id_col, batch, n)
+    numbered = numbered.withColumn(id_col, F.col(id_col) + F.lit(before))
+    extra = [c for c, _ in layout_of(table).extra if c in rows.columns]
+    out = numbered.select(*schemas.columns(table), *extra, F.lit(batch).alias("batch"))
+    wh.replace_batch(table, out, batch, [before, n])
     return numbered
 
 
@@ -114,8 +110,6 @@ def upsert_production(wh: Warehouse, valid: DataFrame,
     if not touched:
         return [], latest.drop("load_id")
     stored = wh.read_storage("fact_production_hourly")
-    if SOURCE_LOAD not in stored.columns:
-        stored = stored.withColumn(SOURCE_LOAD, F.lit(None).cast("long"))
     stored = stored.where(F.col("date_key").isin(touched)).select(*FACT_COLUMNS, SOURCE_LOAD)
     staged = latest.withColumnRenamed("load_id", SOURCE_LOAD).select(*FACT_COLUMNS, SOURCE_LOAD)
     if latest_load_wins:
@@ -128,7 +122,7 @@ def upsert_production(wh: Warehouse, valid: DataFrame,
     candidates = (staged.withColumn("_rank", rank_staged.cast("long"))
                   .unionByName(stored.withColumn("_rank", rank_stored.cast("long"))))
     merged = latest_per_key(candidates, PRODUCTION_KEY, "_rank").select(*FACT_COLUMNS, SOURCE_LOAD)
-    wh.overwrite_partitions("fact_production_hourly", merged)
+    wh.replace_days("fact_production_hourly", merged, touched)
     return touched, latest.drop("load_id")
 
 
@@ -140,21 +134,37 @@ def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str
     with described(wh.spark, "production load: batch name"):
         batch = batch or batch_name("production", staged)
     classified = classify_readings(staged, wh.read("dim_asset"), wh.read("dim_date"))
-    with described(wh.spark, f"production load {batch}: log rejects"):
+    with described(wh.spark, f"production load {batch}"), wh.together():
         write_rejects(wh, production_reject_log(classified), batch, run_ts)
-    with described(wh.spark, f"production load {batch}: upsert"):
         touched, rows = upsert_production(wh, valid_readings(classified))
     return LoadResult(batch, touched, rows)
 
 
+def production_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Asset-days of ``before`` whose oil, gas or water total differs in ``after``, with both totals.
+
+    ``n_changed`` counts readings whose volumes changed and ``n_added`` new ones.
+    """
+    volumes = {"oil": "oil_bbl", "gas": "gas_mcf", "water": "water_bbl"}
+    old = before.select("asset_id", "date_key", "prod_dt", *(F.col(c).alias(f"{v}_before") for v, c in volumes.items()))
+    new = after.select("asset_id", "date_key", "prod_dt", *(F.col(c).alias(f"{v}_after") for v, c in volumes.items()))
+    same = F.lit(True)
+    for v in volumes:
+        same &= F.col(f"{v}_before") == F.col(f"{v}_after")
+    stored = F.col("oil_before").isNotNull()
+    days = (new.join(old, ["asset_id", "date_key", "prod_dt"], "left").groupBy("date_key", "asset_id").agg(
+        *(F.coalesce(F.sum(f"{v}_{when}"), F.lit(0)).cast("decimal(22,2)").alias(f"{v}_{when}") for v in volumes for when in ("before", "after")),
+        F.count_if(stored & ~same).alias("n_changed"), F.count_if(~stored).alias("n_added"), F.count_if(stored).alias("_stored")))
+    return days.where((F.col("_stored") > 0) & ~same).drop("_stored")
+
+
 def append_incidents(wh: Warehouse, valid: DataFrame, batch: str) -> tuple[list[int], DataFrame]:
     """Number valid incidents after the stored maximum, in (load_id, asset_id) order, and append them.
 
     The staged ``load_id`` of each incident is kept on disk beside it.
     """
     rows = valid.withColumn(SOURCE_LOAD, F.col("load_id"))
-    numbered = write_batch(wh, "fact_downtime_events", rows, batch, "event_id", order_by=["load_id", "asset_id"],
-                           keep=(SOURCE_LOAD,))
+    numbered = write_batch(wh, "fact_downtime_events", rows, batch, "event_id", order_by=["load_id", "asset_id"])
     start_keys = numbered.select(
         (F.year("start_dt") * 10000 + F.month("start_dt") * 100 + F.dayofmonth("start_dt")).alias("k")
     ).distinct().collect()
@@ -169,9 +179,8 @@ def load_downtime(wh: Warehouse, staged: DataFrame | None = None, run_ts: str |
     with described(wh.spark, "downtime load: batch name"):
         batch = batch or batch_name("downtime", staged)
     classified = classify_incidents(staged, wh.read("dim_asset"))
-    with described(wh.spark, f"downtime load {batch}: log rejects"):
+    with described(wh.spark, f"downtime load {batch}"), wh.together():
         write_rejects(wh, downtime_reject_log(classified), batch, run_ts)
-    with described(wh.spark, f"downtime load {batch}: append incidents"):
         touched, rows = append_incidents(wh, valid_incidents(classified), batch)
     return LoadResult(batch, touched, rows)
 
@@ -194,6 +203,15 @@ def run_etl(wh: Warehouse, run_ts: str | None = None) -> EtlResult:
     return EtlResult(production, downtime)
 
 
+def log_rejects(wh: Warehouse, run_ts: str | None = None) -> None:
+    """Log what both loads would reject of all staged rows, without loading anything."""
+    run_ts, readings, incidents = run_time_text(run_ts), wh.read("stg_production_hourly"), wh.read("stg_downtime_events")
+    assets = wh.read("dim_asset")
+    write_rejects(wh, production_reject_log(classify_readings(readings, assets, wh.read("dim_date"))),
+                  batch_name("production", readings), run_ts)
+    write_rejects(wh, downtime_reject_log(classify_incidents(incidents, assets)), batch_name("downtime", incidents), run_ts)
+
+
 ETL_TABLES = ("stg_production_hourly", "stg_downtime_events", "fact_production_hourly",
               "fact_downtime_events", "etl_error_log")
 

@@ -2,11 +2,9 @@
 
 Each staging run takes the files not staged before, parses their lines,
 gives the rows new load ids after the largest in the staging table, and
-writes them as one batch together with the path of the file each came
-from.  The staged files are read back from the staging table itself, so
-"already staged" and the staged rows can never disagree; a run stopped
-before its write commits is simply run again (the batch name depends only
-on which files it stages).
+writes them as one batch.  The staged rows, the quarantined lines and the list
+of staged files appear together, so they never disagree; a run stopped before
+that is simply run again (the batch name depends only on which files it stages).
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petromart import schemas
+from petromart.operators.quality import apply_defaults
 from petromart.plans import etl, kpi_refresh
 from petromart.plans.reports import kpi_daily_view
 from petromart.sources import feeds
@@ -30,12 +29,11 @@ FEEDS = {
 STAGED_COLUMNS_EXTRA = ["file_path", "line_no"]
 
 
-def staged_files(wh: Warehouse, table: str) -> DataFrame:
-    """Paths of the files already staged into ``table``."""
-    stored = wh.read_storage(table)
-    if "source_file" not in stored.columns:
+def staged_files(wh: Warehouse) -> DataFrame:
+    """Paths of the files already staged, also of those without a good line."""
+    if not wh.has("staged_files"):
         return wh.spark.createDataFrame([], "file_path string")
-    return stored.where(F.col("source_file").isNotNull()).select(F.col("source_file").alias("file_path")).distinct()
+    return wh.read("staged_files").select("file_path")
 
 
 @dataclass
@@ -48,9 +46,9 @@ class StageResult:
 def stage_feed(wh: Warehouse, lines: DataFrame, kind: str) -> StageResult:
     """Stage the not-yet-staged files of one feed; returns the staged rows and the quarantined lines."""
     table, prefix, fields = FEEDS[kind]
-    fresh = lines.join(staged_files(wh, table), "file_path", "left_anti")
+    fresh = lines.join(staged_files(wh), "file_path", "left_anti")
     parsed, quarantined = feeds.parse_lines(fresh, prefix, fields)
-    files = parsed.select("file_path").union(quarantined.select("file_path")).distinct()
+    files = fresh.where(F.col("file_path").startswith(prefix)).select("file_path").distinct()
     summary = files.agg(F.count(F.lit(1)).alias("n"),
                         F.bit_xor(F.xxhash64("file_path")).alias("h")).collect()[0]
     if not summary["n"]:
@@ -59,11 +57,20 @@ def stage_feed(wh: Warehouse, lines: DataFrame, kind: str) -> StageResult:
         return StageResult(empty, quarantined, None)
     batch = f"feed-{kind}-{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
     rows = parsed.withColumn("source_file", F.col("file_path"))
-    numbered = etl.write_batch(wh, table, rows, batch, "load_id", keep=("source_file",))
-    wh.append("feed_quarantine", quarantined.withColumn("feed", F.lit(kind)).withColumn("batch", F.lit(batch)))
+    with wh.together():
+        numbered = etl.write_batch(wh, table, rows, batch, "load_id")
+        wh.replace_batch("feed_quarantine", quarantined.withColumn("feed", F.lit(kind)), batch)
+        wh.replace_batch("staged_files", files, batch)
     return StageResult(numbered.select(*schemas.columns(table), *STAGED_COLUMNS_EXTRA), quarantined, batch)
 
 
+def stage_rows(wh: Warehouse, rows: DataFrame, kind: str, batch: str, run_ts: str | None = None) -> DataFrame:
+    """Stage plain rows of text as one batch with new load ids; columns that are left out take their defaults."""
+    table = FEEDS[kind][0]
+    full = apply_defaults(rows.drop("load_id"), schemas.SCHEMAS[table], schemas.DEFAULTS[table], run_ts).drop("load_id")
+    return etl.write_batch(wh, table, full, batch, "load_id").select(*schemas.columns(table))
+
+
 def feed_to_report(wh: Warehouse, lines: DataFrame, run_ts: str | None = None) -> tuple[DataFrame, list[int]]:
     """Stage both feeds, load both facts, refresh the touched KPI days and report them labelled."""
     stage_feed(wh, lines, "production")

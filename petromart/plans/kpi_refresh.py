@@ -6,22 +6,21 @@
   days a load touched).
 * :func:`rebuild_kpi_full` recomputes every day.
 
-New rows are computed and written as a complete new version of the table
-before it becomes visible, so a value that does not fit its column (an
-overflow raises under ANSI mode) fails the refresh and leaves the table as
-it was.  Only the chosen days of both facts are read: readings by their
+New rows are computed and written before they take the place of the old ones,
+so a value that does not fit its column (an overflow raises under ANSI mode)
+fails the refresh and leaves the table as it was.  Other days are not touched.  Only the chosen days of both facts are read: readings by their
 ``date_key`` partition, incidents by start day.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petromart.functions.expressions import date_key, run_time_text
-from petromart.operators.kpi import KPI_COLUMNS, day_key, filter_date_range, kpi_rows
+from petromart.operators.kpi import KPI_COLUMNS, day_key, filter_date_range, kpi_rows, started_between
 from petromart.session import described
 from petromart.sources.warehouse import Warehouse
 
@@ -32,7 +31,8 @@ def compute_kpi(wh: Warehouse, days: list[int] | None = None, run_ts: str | None
     down = wh.read("fact_downtime_events")
     if days is not None:
         prod = prod.where(F.col("date_key").isin(days))
-        down = down.where(date_key(F.col("start_dt").cast("date")).isin(days))
+        first, last = (datetime.strptime(str(d), "%Y%m%d").date() for d in (min(days), max(days)))
+        down = started_between(down, first, last).where(date_key(F.col("start_dt").cast("date")).isin(days))
     return kpi_rows(prod, down, run_ts).select(*KPI_COLUMNS)
 
 
@@ -45,9 +45,9 @@ def refresh_kpi_range(wh: Warehouse, from_date: date | str, to_date: date | str,
     prod, down = filter_date_range(wh.read("fact_production_hourly"), wh.read("fact_downtime_events"),
                                    from_date, to_date)
     new = kpi_rows(prod, down, run_time_text(run_ts)).select(*KPI_COLUMNS)
-    kept = wh.read("kpi_daily_asset").where(~F.col("date_key").between(lo, hi))
     with described(wh.spark, f"KPI refresh {lo}-{hi}"):
-        wh.replace("kpi_daily_asset", kept.unionByName(new))
+        stored = wh.read("kpi_daily_asset").where(F.col("date_key").between(lo, hi)).select("date_key").distinct()
+        wh.replace_days("kpi_daily_asset", new, [r["date_key"] for r in stored.collect()])  # a row for each day at most
     return True
 
 
@@ -56,9 +56,8 @@ def refresh_kpi_days(wh: Warehouse, days: list[int], run_ts: str | None = None)
     if not days:
         return False
     new = compute_kpi(wh, days, run_time_text(run_ts))
-    kept = wh.read("kpi_daily_asset").where(~F.col("date_key").isin(days))
     with described(wh.spark, f"KPI refresh of {len(days)} days"):
-        wh.replace("kpi_daily_asset", kept.unionByName(new))
+        wh.replace_days("kpi_daily_asset", new, days)
     return True
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petromart.operators.graph import connected_components
+from petromart.operators.joins import join_group_facts
 
 # Leading and trailing spaces and tabs are dropped before comparing names.
 EDGE_WHITESPACE = r"^[ \t]+|[ \t]+$"
@@ -53,6 +54,6 @@ def asset_name_clusters(dim_asset: DataFrame, stg_production: DataFrame, stg_dow
     comps = connected_components(linked, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     flagged = master.select("node", F.lit(True).alias("in_master"))
-    return (comps.join(sizes, "component").join(flagged, "node", "left")
+    return (join_group_facts(comps, sizes, "component", "node").join(flagged, "node", "left")
             .select(F.col("node").alias("name_key"), F.col("component").alias("cluster_id"), "cluster_size",
                     F.coalesce(F.col("in_master"), F.lit(False)).alias("in_master")))

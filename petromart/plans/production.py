@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from petromart.operators.joins import sized_broadcast, with_asset
+from petromart.operators.joins import join_group_facts, sized_broadcast, with_asset
 
 
 def _daily(fact: DataFrame, *volumes: str) -> DataFrame:
@@ -219,7 +219,7 @@ def reading_outliers(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.avg(F.col("oil_bbl").cast("double")).alias("asset_mean"),
         F.stddev_pop(F.col("oil_bbl").cast("double")).alias("asset_stddev"))
         .where((F.col("_n") >= 24) & (F.col("asset_stddev") > 0)).drop("_n"))
-    joined = fact.select("asset_id", "prod_dt", "oil_bbl").join(stats, "asset_id")
+    joined = join_group_facts(fact.select("asset_id", "prod_dt", "oil_bbl"), stats, "asset_id", "prod_dt")
     z = (F.col("oil_bbl").cast("double") - F.col("asset_mean")) / F.col("asset_stddev")
     return (joined.withColumn("z", z).where(F.abs(F.col("z")) > 3)
             .select("asset_id", "prod_dt", "oil_bbl", "asset_mean", "asset_stddev", "z"))

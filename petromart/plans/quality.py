@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,3 +206,30 @@ WHERE s.date_key IS NULL OR c.date_key IS NULL
    OR NOT (s.so IS NOT DISTINCT FROM c.co AND s.sg IS NOT DISTINCT FROM c.cg AND s.sw IS NOT DISTINCT FROM c.cw
            AND s.sd IS NOT DISTINCT FROM c.cd AND s.su IS NOT DISTINCT FROM c.cu)
 """
+
+
+def column_constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, NULLs where a value is required, and texts over their limit.
+
+    One pass and one small aggregate for each table.
+    """
+    found = []
+    for name, df in tables.items():
+        limits = schemas.TEXT_LIMITS[name]
+        counts = []
+        for field in schemas.SCHEMAS[name].fields:
+            n_null = F.count_if(F.col(field.name).isNull())
+            counts.append(F.struct(
+                F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), n_null.alias("n_null"),
+                (F.lit(0).cast("long") if field.nullable else n_null).alias("n_missing"),
+                (F.count_if(F.length(field.name) > limits[field.name]) if field.name in limits
+                 else F.lit(0).cast("long")).alias("n_too_long")))
+        found.append(df.agg(F.array(*counts).alias("counts")).select(F.lit(name).alias("table_name"), F.inline("counts")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def impossible_uptimes(kpi: DataFrame) -> DataFrame:
+    """KPI rows with an uptime below 0 or above 100, as errors for the log."""
+    return kpi.where(~F.col("uptime_pct").between(0, 100)).select(
+        F.lit("check_kpi").alias("process_name"), F.concat_ws("|", "date_key", "asset_id").alias("record_key"),
+        F.concat(F.lit("Impossible uptime: "), F.col("uptime_pct").cast("decimal(6,2)").cast("string")).alias("err_msg"))

@@ -10,17 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from petromart.operators.kpi import KPI_FROM_FACTS_SQL, kpi_rows
+from petromart.operators.kpi import kpi_rows
 from petromart.operators.validation import (
-    LATEST_VALID_READINGS_SQL,
-    VALID_INCIDENTS_SQL,
     classify_incidents,
     classify_readings,
     latest_per_key,
     valid_incidents,
     valid_readings,
 )
-from petromart.plans.reports import KPI_DAILY_VIEW_SQL, kpi_daily_view
+from petromart.plans.reports import kpi_daily_view
 
 
 def staged_facts(stg_production: DataFrame, stg_downtime: DataFrame, dim_asset: DataFrame,
@@ -37,13 +35,3 @@ def daily_asset_summary(stg_production: DataFrame, stg_downtime: DataFrame, dim_
     readings, incidents = staged_facts(stg_production, stg_downtime, dim_asset, dim_date)
     kpi = kpi_rows(readings, incidents)
     return kpi_daily_view(kpi, dim_date, dim_asset, dim_field)
-
-
-# The same report in DuckDB SQL over the given tables.
-
-DAILY_ASSET_SUMMARY_SQL = f"""
-WITH fact_production_hourly AS ({LATEST_VALID_READINGS_SQL}),
-fact_downtime_events AS ({VALID_INCIDENTS_SQL}),
-kpi_daily_asset AS ({KPI_FROM_FACTS_SQL})
-{KPI_DAILY_VIEW_SQL}
-"""

@@ -105,6 +105,17 @@ STAGED_TEXT_LIMITS: dict[str, list[tuple[str, int]]] = {
         ("reason_desc", 200), ("is_planned", 5)],
 }
 
+# Declared text lengths of all tables.
+TEXT_LIMITS: dict[str, dict[str, int]] = {
+    "dim_field": {"field_name": 100, "basin": 120, "province": 10, "operator_name": 120},
+    "dim_asset": {"asset_name": 100, "asset_type": 30, "status": 20},
+    "dim_date": {"day_name": 3},
+    "fact_production_hourly": {"source_system": 30},
+    "fact_downtime_events": {"reason_code": 20, "reason_desc": 200, "is_planned": 1},
+    "kpi_daily_asset": {},
+    **{table: dict(limits) for table, limits in STAGED_TEXT_LIMITS.items()},
+}
+
 # Allowed values of the coded columns.
 ASSET_TYPES = ("WELL", "COMPRESSOR", "FACILITY")
 ASSET_STATUSES = ("ACTIVE", "INACTIVE")

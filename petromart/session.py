@@ -53,9 +53,9 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    where nothing is configured (a laptop or a test) is a private folder
-    created and registered as the checkpoint directory.
+    This is the folder named by ``spark.checkpoint.dir``.  A local session
+    that names none gets a private folder; on a cluster that would scatter
+    the files over the executors' own disks, so it is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="petromart-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

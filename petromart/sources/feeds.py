@@ -16,18 +16,37 @@ runs inside code generation on the executors:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petromart.functions.expressions import run_timestamp
+
 PRODUCTION_PREFIX = "landing/production/"
 DOWNTIME_PREFIX = "landing/downtime/"
 
 PRODUCTION_FIELDS = ["asset_name", "prod_ts", "oil_bbl", "gas_mcf", "water_bbl", "source_system"]
 DOWNTIME_FIELDS = ["asset_name", "start_ts", "end_ts", "reason_code", "reason_desc", "is_planned"]
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: plain text and quoted runs, from left to right.
+# A quote that is never closed runs to the end of the line, commas included.
+FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+
+
+def csv_folder_lines(spark: SparkSession, folder: str, run_ts: str | None = None) -> DataFrame:
+    """The lines of all CSV files below ``folder``, as rows of ``feed_lines`` without the headers.
+
+    Every line is a record of its own, also after an unclosed quote, so large
+    files are split over tasks.  ``line_no`` (from 2) tells lines apart but does
+    not count them; ``landed_at`` is the run time, as files do not carry one.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/")
+    lines = (spark.read.schema("line string").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+             .option("header", True).option("sep", "\x01").option("quote", "").option("escape", "\x02").option("comment", "")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.where("line is not null").select(
+        F.regexp_replace(path, rf"^.*?\Q{root}\E/", "").alias("file_path"),
+        (F.monotonically_increasing_id() + 2).alias("line_no"), "line", run_timestamp(run_ts).alias("landed_at"))
 
 
 def clean_lines(lines: DataFrame, prefix: str) -> DataFrame:
@@ -44,7 +63,7 @@ def parse_lines(lines: DataFrame, prefix: str, fields: list[str]) -> tuple[DataF
     Parsed rows carry ``fields`` plus ``load_dtm`` (the landing time),
     ``file_path`` and ``line_no``.
     """
-    data = clean_lines(lines, prefix).withColumn("_parts", F.split(F.col("text"), SPLIT_OUTSIDE_QUOTES, -1))
+    data = clean_lines(lines, prefix).withColumn("_parts", F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD), F.lit(1)))
     n = len(fields)
     ok = F.size("_parts") == n
     parsed = data.where(ok).select(

@@ -6,6 +6,8 @@ store Spark can read: HDFS, object stores and local disks alike.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,30 +31,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def has_success_marker(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write job committed into ``folder`` (its _SUCCESS marker exists)."""
-    return exists(spark, folder.rstrip("/") + "/_SUCCESS")
-
-
-def has_visible_entries(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds any entry not hidden by a leading '.' or '_'.
-
-    Uncommitted output of a Spark job lives in hidden staging folders, so a
-    folder holding only those has no committed data.
-    """
-    fs, p = _fs_path(spark, folder)
-    if not fs.exists(p):
-        return False
-    for status in fs.listStatus(p):
-        name = str(status.getPath().getName())
-        if not name.startswith((".", "_")):
-            return True
-    return False
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of ``path`` (none when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def status(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(total size, latest modification time) of a file or folder, to tell versions of it apart."""
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs_path(spark, path)
-    summary = fs.getContentSummary(p)
-    latest = max((int(s.getModificationTime()) for s in fs.listStatus(p)), default=0)
-    return int(summary.getLength()), latest
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the file ``path`` in one step: it appears whole or not at all, and never replaces another."""
+    fs, final = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    stream.write(text.encode("utf-8"))
+    stream.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise FileExistsError(f"{path} was published by another writer")

@@ -7,55 +7,12 @@ returned with exactly the declared columns, in declared order.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from petromart import schemas
 from petromart.sources import fs
 
 
-# Tables that grow with the data, and the key their rows are spread on when
-# a scan arrives in too few partitions; the other tables are bounded.
-LARGE_TABLES: dict[str, tuple[str, ...]] = {
-    "stg_production_hourly": ("load_id",),
-    "stg_downtime_events": ("load_id",),
-    "feed_lines": ("file_path", "line_no"),
-    "fact_production_hourly": ("asset_id", "prod_dt"),
-    "fact_downtime_events": ("event_id",),
-    "kpi_daily_asset": ("date_key", "asset_id"),
-}
-
-# Spread copies already written in this session: (application, path, size,
-# modification time) -> folder of the copy.
-_SPREAD_COPIES: dict[tuple, str] = {}
-
-
-def spread(df: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
-    """Re-lay a large table that scans into fewer partitions than the session has cores.
-
-    A table stored as one unsplittable file (a single Parquet row group,
-    say) would otherwise be parsed and validated by one task in every job
-    that reads it.  Such a table is written once per session, hash-spread on
-    its key, into the shared checkpoint folder, and later reads use that
-    copy.  Inputs made of many files already scan in at least that many
-    partitions and are read as they are, so nothing is copied at scale.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    status = fs.status(spark, path)
-    key = (spark.sparkContext.applicationId, path, status)
-    if key not in _SPREAD_COPIES:
-        from petromart.session import checkpoint_root
-
-        target = f"{checkpoint_root(spark).rstrip('/')}/spread/{uuid.uuid4().hex}"
-        df.repartition(parallelism, *keys).write.parquet(target)
-        _SPREAD_COPIES[key] = target
-    return spark.read.schema(df.schema).parquet(_SPREAD_COPIES[key])
-
-
 class TableFolder:
     """Read-only access to the tables in one folder."""
 
@@ -76,8 +33,7 @@ class TableFolder:
         path = self.path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} not found in {self.folder}")
-        df = conform(self.spark.read.parquet(path), name)
-        return spread(df, path, LARGE_TABLES[name]) if name in LARGE_TABLES else df
+        return conform(self.spark.read.parquet(path), name)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

@@ -1,33 +1,35 @@
 """The writable warehouse: Parquet tables under one root folder.
 
-Three layouts are used, chosen per table for how it is written:
-
-* ``partitioned``: a Hive-style table partitioned by one column.  Writers
-  replace only the partitions they produce (dynamic partition overwrite),
-  so an upsert of a few days rewrites those days and nothing else.  The
-  hourly production fact is partitioned by ``date_key``.  The error log,
-  the downtime fact and the staging tables are partitioned by load batch (a
-  column kept on disk only), so a rerun of the same batch replaces its own
-  rows instead of adding them twice.
-* ``append``: insert-only tables (quarantines, the staged-file registry).
-* ``snapshot``: every write produces a complete new version folder
-  (``v000001``, ``v000002`` ...).  Readers take the newest version whose
-  ``_SUCCESS`` marker exists, so a failed or stopped write is never visible,
-  a table can be read while its next version is written, and nothing is
-  deleted.  Used for tables that are replaced by range or as a whole (the
-  KPI table, dimensions, load marks).
-
-A warehouse may be opened over a *seed* folder of existing tables (for
-example a read-only copy of production).  A table not yet written under the
-root is read from the seed; its first write carries the seed rows over.
+Every write puts its rows into a folder of its own that nothing reads yet.
+It takes effect when the next *list* is published: one small file that names,
+for every part of every table, the folder holding it.  A part is a day (the
+hourly fact and the KPI table), a load batch (staging, the downtime fact, the
+error log, quarantines) or the whole table (dimensions, marks).
+
+* A write stopped anywhere before its list is published changes nothing, and
+  running it again completes it.
+* Replacing a day or a batch touches no other; old folders are left alone, so
+  a table can be read while it is written.
+* Writes made ``together`` appear together, in one list.
+
+One writer at a time is assumed; a second one fails when it publishes.
+
+A warehouse may be opened over a *seed* folder of existing tables (for example
+a read-only copy of production).  Its rows stay where they are: they are read
+along with the parts written since, until a day or the table is replaced.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from petromart import schemas
 from petromart.sources import fs
@@ -36,165 +38,172 @@ from petromart.sources.tables import TableFolder, conform
 
 @dataclass(frozen=True)
 class Layout:
-    kind: str  # "partitioned", "append" or "snapshot"
-    partition_by: str | None = None
+    parts: str  # "days", "batches" or "whole"
     sort_by: tuple[str, ...] = ()
-    # Column kept only on disk (dropped when the table is read).
-    storage_only: bool = False
+    # Columns kept on disk beside the declared ones.
+    extra: tuple[tuple[str, str], ...] = ()
 
 
+DAY = "date_key"
+BATCH = ("batch", "string")
+
 LAYOUTS: dict[str, Layout] = {
-    "fact_production_hourly": Layout("partitioned", "date_key", ("asset_id", "prod_dt")),
-    "etl_error_log": Layout("partitioned", "batch", ("err_id",), storage_only=True),
-    "kpi_daily_asset": Layout("snapshot", "date_key", ("asset_id",)),
-    "fact_downtime_events": Layout("partitioned", "batch", ("start_dt", "asset_id"), storage_only=True),
-    "stg_production_hourly": Layout("partitioned", "batch", ("load_id",), storage_only=True),
-    "stg_downtime_events": Layout("partitioned", "batch", ("load_id",), storage_only=True),
-    "asset_quarantine": Layout("append"),
-    "feed_quarantine": Layout("append"),
-    "staged_files": Layout("append"),
+    "fact_production_hourly": Layout("days", ("asset_id", "prod_dt"), (("src_load_id", "long"),)),
+    "kpi_daily_asset": Layout("days", ("asset_id",)),
+    "fact_downtime_events": Layout("batches", ("start_dt", "asset_id"), (BATCH, ("src_load_id", "long"))),
+    "etl_error_log": Layout("batches", ("err_id",), (BATCH,)),
+    "stg_production_hourly": Layout("batches", ("load_id",), (BATCH, ("source_file", "string"))),
+    "stg_downtime_events": Layout("batches", ("load_id",), (BATCH, ("source_file", "string"))),
+    "asset_quarantine": Layout("batches"),
+    "feed_quarantine": Layout("batches"),
+    "staged_files": Layout("batches"),
 }
-DEFAULT_LAYOUT = Layout("snapshot")
-
-# Batch name given to rows adopted from a seed folder.
-SEED_BATCH = "initial"
+WHOLE = "all"
 
 
 def layout_of(name: str) -> Layout:
-    return LAYOUTS.get(name, DEFAULT_LAYOUT)
+    return LAYOUTS.get(name, Layout("whole"))
+
+
+def _new_table() -> dict:
+    # parts: part -> folder (None: the part has no rows); ids: batch -> (ids before it, how many it took)
+    return {"seed": True, "parts": {}, "ids": {}}
 
 
 class Warehouse:
-    """Tables under ``root``, optionally falling back to a read-only ``seed`` folder."""
+    """Tables under ``root``, with those of an optional read-only ``seed`` folder below them."""
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = TableFolder(spark, seed) if seed else None
+        self._draft: dict | None = None
+
+    # ------------------------------------------------------------------- list
+    def _published(self) -> tuple[int, dict]:
+        """Number and content of the newest list."""
+        numbers = [int(n[:-5]) for n in fs.list_names(self.spark, f"{self.root}/_lists") if n.endswith(".json")]
+        if not numbers:
+            return 0, {}
+        return max(numbers), json.loads(fs.read_text(self.spark, f"{self.root}/_lists/{max(numbers):09d}.json"))
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish all writes of the block at once, or none if it fails.  Reads inside still see the old state."""
+        if self._draft is not None:
+            yield
+            return
+        number, tables = self._published()
+        self._draft = tables
+        try:
+            yield
+            fs.publish_text(self.spark, f"{self.root}/_lists/{number + 1:09d}.json", json.dumps(self._draft))
+        finally:
+            self._draft = None
 
-    # ------------------------------------------------------------------ paths
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _current_version(self, name: str) -> str | None:
-        base = self.table_path(name)
-        complete = [v for v in fs.list_dirs(self.spark, base)
-                    if v.startswith("v") and fs.has_success_marker(self.spark, f"{base}/{v}")]
-        return complete[-1] if complete else None
-
-    def _next_version(self, name: str) -> str:
-        taken = [v for v in fs.list_dirs(self.spark, self.table_path(name)) if v.startswith("v")]
-        last = max((int(v[1:]) for v in taken), default=0)
-        return f"v{last + 1:06d}"
+    def _table(self, name: str) -> dict:
+        return self._published()[1].get(name) or _new_table()
 
     def owns(self, name: str) -> bool:
         """Whether the table has been written under this warehouse's root."""
-        lay = layout_of(name)
-        if lay.kind == "snapshot":
-            return self._current_version(name) is not None
-        # A table counts once a write job has committed data into it; the
-        # hidden staging folders of a job that never committed do not count.
-        return fs.has_visible_entries(self.spark, self.table_path(name))
+        return name in self._published()[1]
 
     def has(self, name: str) -> bool:
         return self.owns(name) or (self.seed is not None and self.seed.has(name))
 
     # ------------------------------------------------------------------- read
     def read(self, name: str) -> DataFrame:
-        lay = layout_of(name)
-        if self.owns(name):
-            path = self.table_path(name)
-            if lay.kind == "snapshot":
-                path = f"{path}/{self._current_version(name)}"
-            df = self.spark.read.option("basePath", path).parquet(path)
-            if lay.storage_only and lay.partition_by:
-                df = df.drop(lay.partition_by)
-            return conform(df, name)
-        if self.seed is not None and self.seed.has(name):
-            return self.seed.read(name)
-        if name in schemas.SCHEMAS:
-            return self.spark.createDataFrame([], schemas.SCHEMAS[name])
-        raise FileNotFoundError(f"table {name!r} not found")
+        """The table with its declared columns; a declared table without rows yet is empty."""
+        df = self.read_storage(name)
+        return conform(df, name) if name in schemas.SCHEMAS else df
 
     def read_storage(self, name: str) -> DataFrame:
-        """Read a table with its storage-only partition column kept."""
-        lay = layout_of(name)
-        if not self.owns(name):
-            base = self.read(name)
-            if lay.storage_only and lay.partition_by:
-                return base.withColumn(lay.partition_by, F.lit(None).cast("string"))
-            return base
-        path = self.table_path(name)
-        if lay.kind == "snapshot":
-            path = f"{path}/{self._current_version(name)}"
-        return self.spark.read.option("basePath", path).parquet(path)
+        """The table with the columns kept on disk only."""
+        lay, table = layout_of(name), self._table(name)
+        declared = schemas.SCHEMAS.get(name)
+        frames = []
+        folders = {part: folder for part, folder in table["parts"].items() if folder}
+        if folders:
+            base = f"{self.root}/{name}"
+            days = lay.parts == "days"
+            reader = self.spark.read.option("basePath", base)
+            if declared:
+                schema = T.StructType(list(declared.fields))
+                for column, kind in lay.extra:
+                    schema = schema.add(column, kind)
+                reader = reader.schema(schema)
+            frames.append(reader.parquet(*(f"{base}/{folder}/{DAY}={part}" if days else f"{base}/{folder}"
+                                           for part, folder in folders.items())).drop("write"))
+        if table["seed"] and self.seed is not None and self.seed.has(name):
+            rows = self.seed.read(name)
+            if lay.parts == "days" and table["parts"]:
+                rows = rows.where(~F.col(DAY).isin([int(d) for d in table["parts"]]))
+            frames.append(rows.withColumns({c: F.lit(None).cast(kind) for c, kind in lay.extra if c not in rows.columns}))
+        if not frames:
+            if declared is None:
+                raise FileNotFoundError(f"table {name!r} not found")
+            empty = self.spark.createDataFrame([], declared)
+            return empty.withColumns({c: F.lit(None).cast(kind) for c, kind in lay.extra})
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
     # ------------------------------------------------------------------ write
-    def _writer(self, df: DataFrame, lay: Layout):
-        """A writer laying rows out for ``lay``.
-
-        For a table partitioned by a real column the rows are rebalanced on
-        that column: adaptive execution packs small partition values into
-        one task and splits a large one (a busy day) over several, so files
-        stay few and no task writes a whole large day alone.  Unlike range
-        partitioning this needs no sampling pass over the input.
+    def _write(self, name: str, df: DataFrame) -> str:
+        """Write rows to a new folder and return its name.
+
+        Rows of a table kept by day are rebalanced on the day: adaptive
+        execution packs small days into one task and splits a busy one.
         """
-        out = df
-        if lay.partition_by and not lay.storage_only:
-            out = out.hint("rebalance", F.col(lay.partition_by)).sortWithinPartitions(lay.partition_by,
-                                                                                     *lay.sort_by)
+        lay, folder = layout_of(name), f"write={uuid.uuid4().hex}"
+        if lay.parts == "days":
+            df = df.hint("rebalance", F.col(DAY)).sortWithinPartitions(DAY, *lay.sort_by)
         elif lay.sort_by:
-            # A batch write fills one partition value: the frame's own tasks
-            # each write one sorted file.
-            out = out.sortWithinPartitions(*lay.sort_by)
-        writer = out.write
-        if lay.partition_by:
-            writer = writer.partitionBy(lay.partition_by)
-        return writer
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Insert rows; the first write under the root carries over the seed rows."""
-        lay = layout_of(name)
-        if lay.kind == "snapshot":
-            self.replace(name, self.read(name).unionByName(df) if self.has(name) else df)
-            return
-        if not self.owns(name) and self.seed is not None and self.seed.has(name):
-            df = self.seed.read(name).unionByName(df)
-        self._writer(df, lay).mode("append").parquet(self.table_path(name))
-
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; all others stay as stored."""
-        lay = layout_of(name)
-        if lay.kind != "partitioned":
-            raise ValueError(f"table {name!r} is not partitioned")
-        col = lay.partition_by
-        if not self.owns(name):
-            if self.seed is not None and self.seed.has(name):
-                if lay.storage_only:
-                    # Rows carried over from the seed form their own batch.
-                    kept = self.seed.read(name).withColumn(col, F.lit(SEED_BATCH))
-                else:
-                    kept = self.seed.read(name).join(df.select(col).distinct(), col, "left_anti")
-                df = kept.unionByName(df, allowMissingColumns=True)
-            self._writer(df, lay).mode("overwrite").parquet(self.table_path(name))
-            return
-        (self._writer(df, lay).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .parquet(self.table_path(name)))
-
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write a complete new version of a snapshot table and return its folder name."""
-        lay = layout_of(name)
-        if lay.kind != "snapshot":
-            raise ValueError(f"table {name!r} is not a snapshot table")
-        version = self._next_version(name)
-        self._writer(df, lay).mode("errorifexists").parquet(f"{self.table_path(name)}/{version}")
-        return version
+            df = df.sortWithinPartitions(*lay.sort_by)
+        writer = df.write.partitionBy(DAY) if lay.parts == "days" else df.write
+        writer.parquet(f"{self.root}/{name}/{folder}")
+        return folder
+
+    def _put(self, name: str, parts: dict[str, str | None], ids: dict[str, list[int]] | None = None,
+             anew: bool = False) -> None:
+        with self.together():
+            table = self._draft.setdefault(name, _new_table())
+            if anew:
+                table["parts"], table["seed"] = {}, False
+            table["parts"].update(parts)
+            table["ids"].update(ids or {})
+
+    def replace_days(self, name: str, df: DataFrame, days: list[int] | None = None) -> None:
+        """Replace the rows of ``days`` (by default, the days in ``df``); a given day without rows becomes empty."""
+        folder = self._write(name, df)
+        written = {n.partition("=")[2] for n in fs.list_dirs(self.spark, f"{self.root}/{name}/{folder}") if n.startswith(DAY)}
+        self._put(name, {str(d): None for d in days or []} | {d: folder for d in written})
+
+    def replace_batch(self, name: str, df: DataFrame, batch: str, ids: list[int] | None = None) -> None:
+        """Replace the rows of one batch, also by none."""
+        self._put(name, {batch: self._write(name, df)}, ids={batch: ids} if ids else None)
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Replace the whole table."""
+        folder = self._write(name, df)
+        if layout_of(name).parts == "days":
+            days = [n.partition("=")[2] for n in fs.list_dirs(self.spark, f"{self.root}/{name}/{folder}") if n.startswith(DAY)]
+            self._put(name, {d: folder for d in days}, anew=True)
+        else:
+            self._put(name, {WHOLE: folder}, anew=True)
+
+    def ids_before(self, name: str, column: str, batch: str, n: int) -> int:
+        """The id after which a batch of ``n`` rows is numbered.
+
+        A batch written before keeps its range, so that running it again
+        changes no id; otherwise numbering goes on after all ranges taken.
+        """
+        table = self._table(name)
+        known = table["ids"].get(batch)
+        if known and n <= known[1]:
+            return known[0]
+        if table["ids"]:
+            return max(start + taken for start, taken in table["ids"].values())
+        return self.max_value(name, column)
 
     def max_value(self, name: str, column: str) -> int:
         """Greatest value of an integer column (0 for an empty table)."""
-        row = self.read(name).agg(F.max(column).alias("m")).collect()[0]
-        return int(row["m"]) if row["m"] is not None else 0
-
-    def count(self, name: str) -> int:
-        return self.read(name).count()
+        return int(self.read(name).agg(F.max(column)).first()[0] or 0)

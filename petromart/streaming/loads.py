@@ -34,6 +34,10 @@ from petromart.plans import etl
 from petromart.sources.warehouse import Warehouse
 
 
+# Files in one micro-batch, so that a backlog is worked off in steps of bounded size.
+MAX_FILES = 64
+
+
 def stream_path(path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
     stripped = path.rstrip("/")
@@ -43,10 +47,8 @@ def stream_path(path: str) -> str:
     return stripped
 
 
-def staged_stream(wh: Warehouse, source: str, schema, max_files: int | None = None) -> DataFrame:
-    reader = wh.spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def staged_stream(wh: Warehouse, source: str, schema, max_files: int = MAX_FILES) -> DataFrame:
+    reader = wh.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_path(source))
 
 
@@ -61,7 +63,7 @@ def batch_label(name: str, epoch: int) -> str:
     return f"stream-{name}-{epoch:010d}"
 
 
-def start_production_load(wh: Warehouse, source: str, max_files: int | None = None,
+def start_production_load(wh: Warehouse, source: str, max_files: int = MAX_FILES,
                           checkpoint: str | None = None, name: str = "production",
                           run_ts: str | None = None) -> StreamingQuery:
     """Validate staged readings as they land, log rejects, upsert valid readings."""
@@ -71,15 +73,16 @@ def start_production_load(wh: Warehouse, source: str, max_files: int | None = No
         batch = batch.persist()
         try:
             classified = classify_readings(batch, wh.read("dim_asset"), wh.read("dim_date"))
-            etl.write_rejects(wh, production_reject_log(classified), batch_label(name, epoch), run_ts)
-            etl.upsert_production(wh, valid_readings(classified), latest_load_wins=True)
+            with wh.together():
+                etl.write_rejects(wh, production_reject_log(classified), batch_label(name, epoch), run_ts)
+                etl.upsert_production(wh, valid_readings(classified), latest_load_wins=True)
         finally:
             batch.unpersist()
 
     return _start(staged_stream(wh, source, schemas.STG_PRODUCTION, max_files), wh, name, each, checkpoint)
 
 
-def start_downtime_load(wh: Warehouse, source: str, max_files: int | None = None,
+def start_downtime_load(wh: Warehouse, source: str, max_files: int = MAX_FILES,
                         checkpoint: str | None = None, name: str = "downtime",
                         run_ts: str | None = None) -> StreamingQuery:
     """Validate staged incidents as they land, log rejects, append each valid incident once."""
@@ -90,8 +93,9 @@ def start_downtime_load(wh: Warehouse, source: str, max_files: int | None = None
         try:
             label = batch_label(name, epoch)
             classified = classify_incidents(batch, wh.read("dim_asset"))
-            etl.write_rejects(wh, downtime_reject_log(classified), label, run_ts)
-            etl.append_incidents(wh, valid_incidents(classified), label)
+            with wh.together():
+                etl.write_rejects(wh, downtime_reject_log(classified), label, run_ts)
+                etl.append_incidents(wh, valid_incidents(classified), label)
         finally:
             batch.unpersist()
 
@@ -108,7 +112,7 @@ def appended_incidents(wh: Warehouse, name: str = "downtime") -> DataFrame:
 REJECT_COUNTS = "stream_reject_counts"
 
 
-def start_reject_counts(wh: Warehouse, source: str, max_files: int | None = None,
+def start_reject_counts(wh: Warehouse, source: str, max_files: int = MAX_FILES,
                         checkpoint: str | None = None, name: str = "reject_counts") -> StreamingQuery:
     """Running count of rejected readings per arrival hour and reason.
 

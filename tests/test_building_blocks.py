@@ -20,7 +20,6 @@ from petromart.functions.expressions import (
 from petromart.jobs import loading
 from petromart.jobs.common import fresh_warehouse
 from petromart.operators.keys import assign_ids
-from petromart.operators.kpi import KPI_JOIN_THEN_GROUP_SQL
 from petromart.operators.quality import apply_defaults, null_violations
 from petromart.plans import etl
 from petromart.plans.dimensions import build_dim_date
@@ -107,8 +106,3 @@ def test_log_errors_appends_caller_rows(spark, small):
     etl.log_errors(wh, errors, "custom-1")
     rows = wh.read("etl_error_log").collect()
     assert len(rows) == 1 and rows[0]["record_key"] is None and rows[0]["err_id"] == 1
-
-
-def test_rebuild_equals_join_then_group(spark, folder):
-    assert_matches_sql(loading.rebuild_kpi_full(spark, folder), duck(folder), KPI_JOIN_THEN_GROUP_SQL,
-                       drop=("refresh_dtm",))

@@ -63,3 +63,62 @@ def test_rerun_does_not_stage_again_and_quarantines(spark, small):
     quarantined = {(r["file_path"], r["line_no"]) for r in wh.read("feed_quarantine").collect()}
     assert quarantined == set(bad)
     assert n == len(expected_rows(small, feeds.feeds.PRODUCTION_PREFIX, 6)[0])
+
+
+LINES = "file_path string, line_no int, line string, landed_at timestamp_ntz"
+
+
+def _lines(spark, *texts, path="landing/production/d/a.csv"):
+    from datetime import datetime
+
+    rows = [(path, i, t, datetime(2025, 7, 1)) for i, t in enumerate(["header", *texts], 1)]
+    return spark.createDataFrame(rows, LINES)
+
+
+def test_fields_split_from_left_to_right(spark):
+    # Made-up lines; in the second and third a quote is never closed.
+    lines = _lines(spark, 'A,"1,5",x""y,,"",S', '"A,2025-01-01,1,2,3,SCADA', 'A,b,c,d,e,"S,T', '"a ""q"" b",2,3,4,5,6')
+    parsed, bad = feeds.feeds.parse_lines(lines, "landing/production/", PRODUCTION_FIELDS)
+    got = {r["line_no"]: tuple(r[f] for f in PRODUCTION_FIELDS) for r in parsed.collect()}
+    assert got == {2: ("A", "1,5", 'x""y', None, None, "S"), 4: ("A", "b", "c", "d", "e", '"S,T'), 5: ('a "q" b', "2", "3", "4", "5", "6")}
+    assert [(r["line_no"], r["n_fields"]) for r in bad.collect()] == [(3, 1)]
+
+
+def test_stopped_staging_and_files_with_only_bad_lines(spark, monkeypatch):
+    from petromart.session import scratch_dir
+    from petromart.sources import fs
+    from petromart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_dir(spark, "feeds-stop"))
+    lines = _lines(spark, "1,2,3,4,5,6", "too,few").union(_lines(spark, "only", "bad", path="landing/production/d/b.csv"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(fs, "publish_text", stop)
+        feeds.stage_feed(wh, lines, "production")
+    assert not wh.has("feed_quarantine") and wh.read("stg_production_hourly").count() == 0
+    for _ in range(2):
+        feeds.stage_feed(wh, lines, "production")
+        assert wh.read("stg_production_hourly").count() == 1 and wh.read("feed_quarantine").count() == 3
+
+
+def test_csv_folder_and_plain_rows(spark, tmp_path):
+    from petromart.session import scratch_dir
+    from petromart.sources.warehouse import Warehouse
+
+    day = tmp_path / "in put" / "landing" / "production" / "2025-07-01"
+    day.mkdir(parents=True)
+    (day / "a b+1.csv").write_text('asset_name,...\nÉ 1,2025-07-01 00:00:00, 1 ,2,3,"S,1"\r\n\n#x,y\n"open,1,2,3,4,5\n', encoding="utf-8")
+    (day / "empty.csv").write_text("header only\n")
+    lines = feeds.feeds.csv_folder_lines(spark, str(tmp_path / "in put"), "2025-08-01 00:00:00")
+    wh = Warehouse(spark, scratch_dir(spark, "csv-test"))
+    rows = feeds.stage_feed(wh, lines, "production").rows.collect()
+    assert [(r["file_path"], r["load_id"], r["asset_name"], r["oil_bbl"], r["source_system"], str(r["load_dtm"])) for r in rows] == [
+        ("landing/production/2025-07-01/a b+1.csv", 1, "É 1", " 1 ", "S,1", "2025-08-01 00:00:00")]
+    assert wh.read("feed_quarantine").count() == 2
+    plain = spark.createDataFrame([("A", "2025-07-01 01:00:00", None)], "asset_name string, prod_ts string, oil_bbl string")
+    (row,) = feeds.stage_rows(wh, plain, "production", "by hand", "2025-08-02 00:00:00").collect()
+    assert (row["load_id"], row["asset_name"], row["oil_bbl"], row["gas_mcf"], str(row["load_dtm"])) == (2, "A", None, None, "2025-08-02 00:00:00")
+    assert wh.read("stg_production_hourly").count() == 2

@@ -5,8 +5,13 @@ from __future__ import annotations
 from petromart.jobs import loading
 from petromart.operators.kpi import KPI_FROM_FACTS_SQL
 from petromart.operators.validation import REJECT_LOG_TEXT_SQL
-from petromart.plans import etl, summary
-from tests.compare import assert_matches_sql
+from petromart.plans import etl, kpi_refresh
+from petromart.plans.reports import kpi_daily_view
+from petromart.session import checkpoint_root, scratch_dir
+from petromart.sources import fs
+from petromart.sources.tables import TableFolder
+from petromart.sources.warehouse import Warehouse
+from tests.compare import assert_matches_sql, assert_rows_equal
 from tests.conftest import duck
 
 
@@ -33,6 +38,16 @@ def test_rebuild_kpi_full_matches_sql(spark, folder):
                        drop=("refresh_dtm",))
 
 
-def test_daily_asset_summary_matches_sql(spark, folder):
-    assert_matches_sql(loading.daily_asset_summary(spark, folder), duck(folder),
-                       summary.DAILY_ASSET_SUMMARY_SQL)
+def test_daily_asset_summary_equals_a_load_and_writes_nothing(spark, folder):
+    """The preview gives the rows that loading into an empty warehouse and reporting would, and leaves no file."""
+    shared = checkpoint_root(spark)
+    before = set(fs.list_names(spark, shared))
+    preview = [tuple(r) for r in loading.daily_asset_summary(spark, folder).collect()]
+    assert set(fs.list_names(spark, shared)) == before
+    given, wh = TableFolder(spark, folder), Warehouse(spark, scratch_dir(spark, "summary-test"))
+    dims = [given.read(t) for t in ("dim_date", "dim_asset", "dim_field")]
+    for name, df in zip(("dim_date", "dim_asset", "dim_field"), dims):
+        wh.replace(name, df)
+    etl.load_production(wh, given.read("stg_production_hourly"))
+    etl.load_downtime(wh, given.read("stg_downtime_events"))
+    assert_rows_equal(preview, [tuple(r) for r in kpi_daily_view(kpi_refresh.compute_kpi(wh), *dims).collect()])

@@ -184,7 +184,84 @@ def test_load_stopped_during_fact_write_leaves_fact_then_rerun_completes(spark,
     failing = stored.withColumn("oil_bbl", F.when(F.col("prod_dt") == F.lit(stop_at), F.raise_error(F.lit("stopped")))
                                 .otherwise(F.col("oil_bbl")).cast("decimal(12,2)"))
     with pytest.raises(Exception):
-        wh.overwrite_partitions("fact_production_hourly", failing)
+        wh.replace_days("fact_production_hourly", failing)
     assert sorted(_rows(wh.read("fact_production_hourly"))) == before
     etl.load_production(wh, run_ts=RUN)
     assert_matches_sql(wh.read("fact_production_hourly"), duck(small), etl.LOADED_PRODUCTION_FACT_SQL)
+
+
+class Stopped(Exception):
+    """Stands for a driver that dies, made up for the tests."""
+
+
+def _stop_before_publishing(monkeypatch):
+    from petromart.sources import fs
+
+    def stop(*_):
+        raise Stopped
+
+    monkeypatch.setattr(fs, "publish_text", stop)
+
+
+def test_load_stopped_before_it_is_published_loses_nothing(spark, small, monkeypatch):
+    """All rows are written but the driver dies before the list is published: nothing changes, a rerun completes."""
+    import pytest
+
+    wh = fresh_warehouse(spark, small, "stop-first-write")
+    stored = _rows(wh.read("fact_production_hourly"))
+    for attempt in ("first write", "later write"):
+        before = _rows(wh.read("fact_production_hourly")), wh.read("etl_error_log").count()
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            _stop_before_publishing(patched)
+            etl.load_production(wh, run_ts=RUN)
+        assert_rows_equal(_rows(wh.read("fact_production_hourly")), before[0])
+        assert wh.read("etl_error_log").count() == before[1], attempt
+        etl.load_production(wh, run_ts=RUN)
+        assert_matches_sql(wh.read("fact_production_hourly"), duck(small), etl.LOADED_PRODUCTION_FACT_SQL)
+    assert len(stored) <= wh.read("fact_production_hourly").count()
+
+
+def test_rerun_of_an_earlier_batch_keeps_ids_and_clears_old_rejects(spark, small):
+    wh = fresh_warehouse(spark, small, "rerun-ids")
+    staged = wh.read("stg_downtime_events")
+    early, late = staged.where("load_id % 2 = 0"), staged.where("load_id % 2 = 1")
+    etl.load_downtime(wh, early, RUN, batch="early")
+    etl.load_downtime(wh, late, RUN, batch="late")
+    events, log = _rows(wh.read("fact_downtime_events")), wh.read("etl_error_log").count()
+    etl.load_downtime(wh, early, RUN, batch="early")
+    assert_rows_equal(_rows(wh.read("fact_downtime_events")), events)
+    assert wh.read("etl_error_log").count() == log
+    good = etl.valid_incidents(etl.classify_incidents(early, wh.read("dim_asset"))).select("load_id").distinct()
+    etl.load_downtime(wh, early.join(good, "load_id", "left_semi"), RUN, batch="early")
+    rest = wh.read_storage("etl_error_log").where("batch = 'early'").count()
+    assert rest < log and rest == etl.downtime_reject_log(
+        etl.classify_incidents(early.join(good, "load_id", "left_semi"), wh.read("dim_asset"))).count()
+
+
+def test_second_writer_fails_instead_of_losing_rows(spark, small):
+    import pytest
+
+    wh = fresh_warehouse(spark, small, "two-writers")
+    other = type(wh)(spark, wh.root)
+    with pytest.raises(FileExistsError), wh.together():
+        wh.replace_batch("feed_quarantine", spark.range(1), "mine")
+        other.replace_batch("feed_quarantine", spark.range(2), "theirs")
+    assert wh.read("feed_quarantine").count() == 2
+
+
+def test_cluster_session_without_a_shared_folder_is_an_error():
+    import pytest
+
+    from petromart.session import checkpoint_root
+
+    class Context:
+        master = "spark://host:7077"
+        getCheckpointDir = staticmethod(lambda: None)
+        getConf = staticmethod(dict)
+
+    class Session:
+        sparkContext = Context
+        conf = {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session)

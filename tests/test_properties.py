@@ -16,8 +16,10 @@ def test_results_ignore_session_time_zone(spark, odd):
     before = [_rows(job(spark, odd)) for job in jobs]
     original = spark.conf.get("spark.sql.session.timeZone")
     try:
+        # Jobs set the zone they are written for, so it changes between planning and running.
+        plans = [job(spark, odd) for job in jobs]
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        after = [_rows(job(spark, odd)) for job in jobs]
+        after = [_rows(plan) for plan in plans]
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     for b, a in zip(before, after):
@@ -56,7 +58,6 @@ def test_staged_rows_split_into_valid_and_rejected(spark, odd):
 def test_results_same_without_broadcast(spark, odd):
     """With the broadcast limit at zero every dimension join shuffles; results must not change."""
     from petromart.jobs import steps
-    from petromart.operators.joins import _ROW_COUNTS
 
     jobs = [steps.classify_production, steps.classify_downtime, reporting.vw_kpi_daily,
             analytics.field_daily_production]
@@ -64,7 +65,6 @@ def test_results_same_without_broadcast(spark, odd):
     try:
         spark.conf.set("petromart.broadcast.maxRows", "0")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        _ROW_COUNTS.clear()
         after = [_rows(job(spark, odd)) for job in jobs]
     finally:
         spark.conf.unset("petromart.broadcast.maxRows")
