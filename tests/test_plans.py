@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from petromart.jobs import analytics, reporting, steps
 from petromart.jobs.common import fresh_warehouse
 from petromart.operators.kpi import filter_date_range, kpi_rows
@@ -54,3 +56,35 @@ def test_scans_read_only_needed_columns(spark, small):
     text = plan_text(analytics.water_cut_daily(spark, small))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read_schema and all("gas_mcf" not in line and "source_system" not in line for line in read_schema)
+
+
+def test_refresh_of_touched_days_reads_only_their_incidents(spark, small):
+    """A plain range on the start time reaches the Parquet scan."""
+    from petromart.plans import kpi_refresh
+
+    wh = fresh_warehouse(spark, small, "pushdown-test")
+    plan = kpi_refresh.compute_kpi(wh, [20250901, 20250903])._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(start_dt,2025-09-01" in plan and "LessThan(start_dt,2025-09-04" in plan
+
+
+def test_a_hot_group_is_dealt_to_several_tasks(spark):
+    """A group with almost all rows meets its one-row facts in many partitions, and no row is lost or repeated."""
+    from petromart.operators.joins import join_group_facts
+
+    rows = spark.range(4000).select(F.when(F.col("id") < 3900, 1).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    sums = rows.groupBy("k").agg(F.sum("v").alias("total"))
+    joined = join_group_facts(rows.repartition(4), sums.hint("merge"), "k", "v")
+    spread = joined.where("k = 1").groupBy("v").count()
+    assert joined.count() == 4000 and spread.where("count > 1").count() == 0
+    keys = joined._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in keys and "_share" in keys
+
+
+def test_broadcast_limit_sees_a_dimension_that_grew(spark, tmp_path):
+    from petromart.operators.joins import fits_broadcast
+
+    path = str(tmp_path / "dim")
+    spark.range(10).write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), 50)
+    spark.range(100).write.mode("append").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), 50)
