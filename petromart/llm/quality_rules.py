@@ -18,8 +18,8 @@ from petromart.llm.storage import store
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
-# Adaptive measures and how far beyond the usual range a text may always go.
-MEASURES = {"symbols_per_word": 0.2, "chars_per_word": 2.0, "repeated_share": 0.15, "dup_lines_per_word": 0.02}
+# Adaptive measures and how far beyond the usual range a text may always go (a short text may repeat its title as a footer).
+MEASURES = {"symbols_per_word": 0.2, "chars_per_word": 2.0, "repeated_share": 0.3, "dup_lines_per_word": 0.05}
 
 
 @dataclass(frozen=True)
