@@ -152,32 +152,33 @@ def _links(nodes: list, sides: np.ndarray, sets: list[np.ndarray], signatures: n
            p: NearDupParams) -> list[tuple[int, int]]:
     """A spanning set of the confirmed links among the sets of one cell.
 
+    Sets that links connect already are not compared again, so copies of one text cost little more than one pass each.
+
     ``sides`` tells the block of each set; where there are two blocks, only pairs across them are compared.
     """
-    parent = list(range(len(nodes)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
     sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    nodes, sides, signatures, sizes = [nodes[i] for i in order], sides[order], signatures[order], sizes[order]
     across = len(set(sides.tolist())) > 1
+    group = np.arange(len(nodes))
+    members = {i: [i] for i in range(len(nodes))}
     found = []
     for i in range(len(nodes) - 1):
-        match = (signatures[i + 1:] == signatures[i]).mean(axis=1)
-        near = (match - 1 / 256) / (1 - 1 / 256) >= p.least_match
-        low, high = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
-        near &= 100 * low >= p.percent * high
+        # Sets of up to the size that can still be similar, and not linked to this one so far.
+        end = np.searchsorted(sizes, 100 * sizes[i] // p.percent, "right")
+        others = np.flatnonzero(group[i + 1:end] != group[i]) + i + 1
         if across:
-            near &= sides[i + 1:] != sides[i]
-        for j in (np.flatnonzero(near) + i + 1)[np.argsort(-match[near], kind="stable")]:
-            a, b = root(i), root(int(j))
-            if a == b:
+            others = others[sides[others] != sides[i]]
+        match = (signatures[others] == signatures[i]).mean(axis=1)
+        near = (match - 1 / 256) / (1 - 1 / 256) >= p.least_match
+        for j in others[near][np.argsort(-match[near], kind="stable")].tolist():
+            if group[i] == group[j]:
                 continue
-            common = _intersection(sets[i], sets[j])
+            common = _intersection(sets[order[i]], sets[order[j]])
             if 100 * common >= p.percent * (sizes[i] + sizes[j] - common):
-                parent[max(a, b)] = min(a, b)
+                small, large = sorted((int(group[i]), int(group[j])), key=lambda g: len(members[g]))
+                group[members[small]] = large
+                members[large] += members.pop(small)
                 found.append((nodes[i], nodes[j]))
     return found
 
