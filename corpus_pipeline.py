@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petromart.llm import line_dedup, near_dups, packing, quality_model, quality_rules
-from petromart.llm.jobs import vocabulary
+from petromart.llm import line_dedup, near_dups, quality_model, quality_rules
+from petromart.llm.jobs import pack_for_training
 from petromart.llm.storage import read_table, store
 
 
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Places of the remaining documents in training sequences."""
-    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    return pack_for_training(docs)
 
 
 STAGES = [

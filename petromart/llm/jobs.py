@@ -22,6 +22,12 @@ def vocabulary(name: str, folder: str | None = None) -> dict[bytes, int]:
     return packing.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def pack_for_training(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """``documents`` in training sequences of 2048 tokens of the vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
+    special = packing.read_special_tokens(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack_documents(documents, vocabulary("byte_bpe_50k.tiktoken", folder), special=special)
+
+
 def remove_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sites share."""
     return line_dedup.boilerplate_report(read_table(spark, folder, "documents"))
@@ -40,7 +46,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document goes in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    return pack_for_training(read_table(spark, folder, "documents"))
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

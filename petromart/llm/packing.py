@@ -9,6 +9,7 @@ however large the corpus), and Spark deals the pieces out to the plan.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -34,6 +35,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Tokens that stand for a whole control string such as an end mark, with their ids, from a tokenizer's JSON file."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 @dataclass(frozen=True)
 class Filling:
     """``times`` sequences that each hold ``parts``: (length, how many) pairs, longest first."""
@@ -94,10 +101,12 @@ def plan_fillings(counts: dict[int, int], size: int) -> list[Filling]:
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, own long"
 
 
-def tokenised_pieces(documents: DataFrame, ranks: dict[bytes, int], size: int, end_id: int = 0) -> DataFrame:
+def tokenised_pieces(documents: DataFrame, ranks: dict[bytes, int], size: int, end_id: int = 0,
+                     special: dict[str, int] | None = None) -> DataFrame:
     """Pieces of at most ``size`` tokens of every document, numbered by length within the writing task (part, own).
 
     A document is its tokens and then ``end_id``.  Longer ones are cut from the end, so that the first piece may be shorter.
+    A string of ``special`` inside a text is that one token.
     """
     held = documents.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, whatever the corpus
 
@@ -105,12 +114,12 @@ def tokenised_pieces(documents: DataFrame, ranks: dict[bytes, int], size: int, e
         import tiktoken
         from pyspark import TaskContext
 
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=held.value, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=held.value, special_tokens=special or {})
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 head = len(ids) % size or size
                 for piece, start in enumerate([0, *range(head, len(ids), size)]):
                     own = ids[start:start + size if piece else head]
@@ -139,14 +148,16 @@ def _slots(plan: list[Filling]) -> list[tuple[int, int, int, int, int, int]]:
     return slots
 
 
-def pack_documents(documents: DataFrame, ranks: dict[bytes, int], size: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: dict[bytes, int], size: int = 2048, end_id: int = 0,
+                   special: dict[str, int] | None = None) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): where each piece of each document goes.
 
     ``documents`` needs doc_id and text; a NULL text is empty and still takes
     its end token.  Every row is packed, repeated ones too; no row gives no
-    sequence.  Other columns are ignored.
+    sequence.  Control strings in ``special`` are single tokens wherever they
+    stand.  Other columns are ignored.
     """
-    pieces = store(tokenised_pieces(documents, ranks, size, end_id), "pieces")
+    pieces = store(tokenised_pieces(documents, ranks, size, end_id, special), "pieces")
     by_part = store(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "lengths")
     counts = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most ``size`` rows
     slots = np.array(sorted(_slots(plan_fillings(counts, size))) or np.empty((0, 6)), np.int64).reshape(-1, 6)

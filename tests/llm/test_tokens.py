@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from collections import defaultdict
@@ -10,8 +11,10 @@ import numpy as np
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from petromart.llm.bpe import Encoder, decode_documents, encode_documents
+from petromart.llm.jobs import pack_for_training
 from petromart.llm.packing import SPLIT_PATTERN, pack_documents, plan_fillings
 
 ODD = [None, "", "a", "aaaaaaa" * 40, "it's  two\n\n\n words ", "日本語 🙂🙂 ßé", "=-" * 300, "<|endoftext|>", "x" * 200_000]
@@ -71,6 +74,17 @@ def test_pieces_fill_sequences_without_gaps(documents, ranks):
     assert pack_documents(documents([]), ranks).count() == 0
 
 
+def test_packed_tokens_equal_the_tokenizer_file(documents):
+    # Made-up texts with the end mark of the vocabulary inside.
+    texts = [t for t in ODD if t is None or len(t) < 1000] + ["a  <|endoftext|>  b", "<|endoftext|><|endoftext|>", "<|endof text|> it's\n"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = pack_for_training(documents(list(enumerate(texts)))).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = [*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 0]
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
 def test_plan_is_optimal_where_pairs_must_match():
     # 60 + 40 and 55 + 45 fill sequences; putting 45 beside 40 and 10 does not.
     plan = plan_fillings({60: 5, 40: 5, 55: 3, 45: 3, 10: 0}, 100)
