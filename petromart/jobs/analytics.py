@@ -215,3 +215,13 @@ def asset_type_availability_monthly(spark: SparkSession, folder: str) -> DataFra
     """Monthly availability per asset type and field, from production days and split downtime."""
     return downtime.asset_type_availability_monthly(
         *read(spark, folder, "fact_production_hourly", "fact_downtime_events", "dim_asset", "dim_field"))
+
+
+def lost_production_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Oil and gas lost to downtime per reason code, estimated from each asset's usual hourly output."""
+    return downtime.lost_production_by_reason(*read(spark, folder, "fact_production_hourly", "fact_downtime_events"))
+
+
+def field_outage_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most assets of each field down at one moment of each day, which points at common causes."""
+    return downtime.field_outage_peaks(*read(spark, folder, "fact_downtime_events", "dim_asset"))

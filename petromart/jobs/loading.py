@@ -151,3 +151,8 @@ def production_restatements(spark: SparkSession, folder: str) -> DataFrame:
     before = wh.read("fact_production_hourly")
     etl.load_production(wh)
     return etl.production_restatements(before, wh.read("fact_production_hourly"))
+
+
+def fill_shut_in_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero readings added for hours in which an asset was shut in, so that they do not pass for missing data."""
+    return etl.fill_shut_in_hours(fresh_warehouse(spark, folder, "fill_shut_in_hours"))

@@ -18,7 +18,7 @@ def _day_start(c: F.Column) -> F.Column:
 
 
 def split_by_day(incidents: DataFrame) -> DataFrame:
-    """One row per incident and calendar day it overlaps, with the seconds spent in that day.
+    """One row per incident and calendar day it overlaps: from when to when in that day, and for how many seconds.
 
     Intervals are half-open [start_dt, end_dt); an incident ending exactly
     at midnight does not touch the next day.
@@ -29,7 +29,8 @@ def split_by_day(incidents: DataFrame) -> DataFrame:
             .withColumn("day", F.explode(F.sequence(F.col("start_dt").cast("date"), last_day))))
     seg_start = F.greatest(F.col("start_dt"), F.col("day").cast("timestamp_ntz"))
     seg_end = F.least(F.col("end_dt"), F.date_add(F.col("day"), 1).cast("timestamp_ntz"))
-    return days.withColumn("seconds", F.timestamp_diff("SECOND", seg_start, seg_end))
+    return days.withColumns({"seg_start": seg_start, "seg_end": seg_end,
+                             "seconds": F.timestamp_diff("SECOND", seg_start, seg_end)})
 
 
 def overlapping_pairs(incidents: DataFrame) -> DataFrame:
@@ -94,6 +95,13 @@ def merge_chains(incidents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_incidents"), F.min("event_id").alias("first_event_id"))
 
 
+def daily_outages(incidents: DataFrame) -> DataFrame:
+    """(asset_id, day, seg_start, seg_end): when each asset was down within each day, incidents that overlap or touch merged."""
+    merged = merge_chains(incidents.where(F.col("end_dt") > F.col("start_dt")))
+    outages = merged.select("asset_id", F.col("outage_start").alias("start_dt"), F.col("outage_end").alias("end_dt"))
+    return split_by_day(outages).select("asset_id", "day", "seg_start", "seg_end")
+
+
 def hours_half_up(seconds: F.Column, scale_type: str = "decimal(12,2)") -> F.Column:
     """Seconds as hours rounded half up to hundredths."""
     return (seconds.cast("decimal(20,0)") / F.lit(3600).cast("decimal(4,0)")).cast(scale_type)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petromart.functions.expressions import date_key
-from petromart.operators.intervals import hours_half_up, merge_chains, overlapping_pairs, split_by_day
-from petromart.operators.joins import sized_broadcast, with_asset, with_field
+from petromart.operators.intervals import daily_outages, hours_half_up, merge_chains, overlapping_pairs, split_by_day
+from petromart.operators.joins import sized_broadcast, with_asset, with_calendar, with_field
 from petromart.operators.ranking import top_k_per_group
 
 
@@ -224,3 +224,99 @@ def asset_type_availability_monthly(fact_production: DataFrame, fact_downtime: D
         F.count(F.lit(1)).alias("n_asset_days"), F.sum("downtime_seconds").alias("downtime_seconds"))
     up = (F.lit(86400) * F.col("n_asset_days") - F.col("downtime_seconds")).cast("decimal(18,0)")
     return sums.withColumn("availability_pct", F.round(up * 100 / (F.col("n_asset_days") * 86400).cast("decimal(16,0)"), 2).cast("decimal(12,2)"))
+
+
+def lost_production_by_reason(fact_production: DataFrame, fact_downtime: DataFrame) -> DataFrame:
+    """Oil and gas that downtime cost per reason code: each incident's hours times its asset's usual hourly output.
+
+    The usual output is an asset's total over the clock hours in which it
+    reported.  An asset that never reported loses nothing.  Both facts are
+    reduced to a few rows per asset before they meet.
+    """
+    hourly = fact_production.groupBy("asset_id", F.col("prod_dt").cast("date").alias("day"), F.hour("prod_dt").alias("hour")).agg(
+        F.sum("oil_bbl").alias("oil"), F.sum("gas_mcf").alias("gas"))
+    usual = hourly.groupBy("asset_id").agg(*((F.sum(v).cast("double") / F.count("*")).alias(v) for v in ("oil", "gas")))
+    down = fact_downtime.groupBy("asset_id", "reason_code").agg(
+        F.count("*").alias("n"), (F.sum(F.timestamp_diff("MICROSECOND", "start_dt", "end_dt")) / 3.6e9).alias("hours"))
+    lost = lambda v: F.sum(F.col("hours") * F.coalesce(v, F.lit(0.0)))
+    return down.join(usual, "asset_id", "left").groupBy("reason_code").agg(
+        F.sum("n").alias("n_incidents"), lost("oil").alias("lost_oil_bbl"), lost("gas").alias("lost_gas_mcf"))
+
+
+LOST_PRODUCTION_BY_REASON_SQL = """
+WITH usual AS (
+  SELECT asset_id, CAST(SUM(oil_bbl) AS DOUBLE) / COUNT(DISTINCT date_trunc('hour', prod_dt)) AS oil,
+         CAST(SUM(gas_mcf) AS DOUBLE) / COUNT(DISTINCT date_trunc('hour', prod_dt)) AS gas
+  FROM fact_production_hourly GROUP BY 1)
+SELECT reason_code, COUNT(*) AS n_incidents,
+       SUM(date_diff('microsecond', start_dt, end_dt) / 3.6e9 * coalesce(oil, 0)) AS lost_oil_bbl,
+       SUM(date_diff('microsecond', start_dt, end_dt) / 3.6e9 * coalesce(gas, 0)) AS lost_gas_mcf
+FROM fact_downtime_events LEFT JOIN usual USING (asset_id) GROUP BY 1
+"""
+
+
+def field_outage_peaks(fact: DataFrame, dim_asset: DataFrame) -> DataFrame:
+    """The most assets of each field that were down at one moment of each day, and when that was first so.
+
+    An asset goes down and comes up as one step each; steps at one moment are
+    summed before the running count, so a day has at most as many rows as moments.
+    """
+    down = with_asset(daily_outages(fact), dim_asset, ("field_id",))
+    steps = down.select("field_id", "day", F.explode(F.array(
+        F.struct(F.col("seg_start").alias("moment"), F.lit(1).alias("step")),
+        F.struct(F.col("seg_end").alias("moment"), F.lit(-1).alias("step")))).alias("s"))
+    moments = steps.groupBy("field_id", "day", "s.moment").agg(F.sum("s.step").alias("step"))
+    running = F.sum("step").over(Window.partitionBy("field_id", "day").orderBy("moment"))
+    first_peak = F.min(F.struct((-F.col("n")).alias("n"), "moment"))
+    return (moments.withColumn("n", running).groupBy("field_id", "day").agg(first_peak.alias("p"))
+            .select("field_id", "day", (-F.col("p.n")).alias("peak_assets"), F.col("p.moment").alias("peak_start")))
+
+
+FIELD_OUTAGE_PEAKS_SQL = """
+WITH spans AS (
+  SELECT a.field_id, e.asset_id, CAST(d AS DATE) AS day, greatest(start_dt, d) AS s, least(end_dt, d + INTERVAL 1 DAY) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', start_dt), end_dt - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d
+        FROM fact_downtime_events WHERE end_dt > start_dt) e JOIN dim_asset a ON a.asset_id = e.asset_id
+), counted AS (
+  SELECT m.field_id, m.day, m.s AS moment, COUNT(DISTINCT o.asset_id) AS n
+  FROM (SELECT DISTINCT field_id, day, s FROM spans) m
+  JOIN spans o ON o.field_id = m.field_id AND o.day = m.day AND o.s <= m.s AND m.s < o.e
+  GROUP BY 1, 2, 3)
+SELECT field_id, day, MAX(n) AS peak_assets, arg_min(moment, (-n, moment)) AS peak_start FROM counted GROUP BY 1, 2
+"""
+
+
+def shut_in_hours(fact_production: DataFrame, fact_downtime: DataFrame, dim_asset: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """(asset_id, date_key, prod_dt): clock hours in which an asset was down throughout and sent no reading.
+
+    Hours of unknown assets, and of days missing from the calendar, are left out.
+    """
+    of_day = lambda c: F.timestamp_diff("MICROSECOND", F.col("day").cast("timestamp_ntz"), c) / F.lit(3_600_000_000)
+    first, end = F.ceil(of_day("seg_start")).cast("int"), F.floor(of_day("seg_end")).cast("int")
+    hours = (daily_outages(fact_downtime).where(first < end)
+             .select("asset_id", "day", F.explode(F.sequence(first, end - 1)).alias("hour")))
+    known = with_calendar(with_asset(hours.withColumn("date_key", date_key(F.col("day"))), dim_asset, ()), dim_date, cols=())
+    reported = fact_production.select("asset_id", F.col("prod_dt").cast("date").alias("day"), F.hour("prod_dt").alias("hour")).distinct()
+    at = F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), "hour", F.lit(0), F.lit(0))
+    return known.join(reported, ["asset_id", "day", "hour"], "left_anti").select("asset_id", "date_key", at.alias("prod_dt"))
+
+
+SHUT_IN_HOURS_SQL = """
+WITH days AS (
+  SELECT asset_id, date_key, full_date FROM dim_asset, dim_date
+), hours AS (
+  SELECT asset_id, date_key, CAST(full_date AS TIMESTAMP) + to_hours(h) AS h FROM days, range(24) r(h)
+), seconds AS (
+  SELECT h.asset_id, h.date_key, h.h, greatest(h.h, e.start_dt) AS s, least(h.h + INTERVAL 1 HOUR, e.end_dt) AS e
+  FROM hours h JOIN fact_downtime_events e
+    ON e.asset_id = h.asset_id AND e.start_dt < h.h + INTERVAL 1 HOUR AND e.end_dt > h.h AND e.end_dt > e.start_dt
+), reach AS (
+  SELECT *, coalesce(max(e) OVER (PARTITION BY asset_id, h ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), h) AS upto
+  FROM seconds)
+SELECT asset_id, date_key, h AS prod_dt, CAST(0 AS DECIMAL(12,2)) AS oil_bbl, CAST(0 AS DECIMAL(12,2)) AS gas_mcf,
+       CAST(0 AS DECIMAL(12,2)) AS water_bbl, CAST(NULL AS VARCHAR) AS source_system
+FROM reach r GROUP BY asset_id, date_key, h
+HAVING bool_and(s <= upto) AND max(e) = h + INTERVAL 1 HOUR
+   AND NOT EXISTS (SELECT 1 FROM fact_production_hourly f
+                   WHERE f.asset_id = r.asset_id AND f.prod_dt >= r.h AND f.prod_dt < r.h + INTERVAL 1 HOUR)
+"""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from petromart import schemas
 from petromart.functions.expressions import run_time_text, run_timestamp
 from petromart.operators.keys import assign_ids, freeze
+from petromart.operators.quality import apply_defaults
 from petromart.session import described
 from petromart.operators.validation import (
     LATEST_VALID_READINGS_SQL,
@@ -39,6 +40,7 @@ from petromart.operators.validation import (
     valid_incidents,
     valid_readings,
 )
+from petromart.plans.downtime import shut_in_hours
 from petromart.sources.warehouse import Warehouse, layout_of
 
 PRODUCTION_KEY = ["asset_id", "prod_dt"]
@@ -158,6 +160,49 @@ def production_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     return days.where((F.col("_stored") > 0) & ~same).drop("_stored")
 
 
+def fill_shut_in_hours(wh: Warehouse) -> DataFrame:
+    """Add a reading of zero volumes for every hour an asset was down throughout and silent; returns the added readings.
+
+    Stored readings stay as they are, and running it again adds nothing.
+    """
+    hours = shut_in_hours(*(wh.read(t) for t in ("fact_production_hourly", "fact_downtime_events", "dim_asset", "dim_date")))
+    added = freeze(apply_defaults(hours, schemas.SCHEMAS["fact_production_hourly"], schemas.DEFAULTS["fact_production_hourly"]))
+    days = sorted(r["date_key"] for r in added.select("date_key").distinct().collect())  # bounded by the calendar
+    if days:
+        stored = wh.read_storage("fact_production_hourly").where(F.col("date_key").isin(days)).select(*FACT_COLUMNS, SOURCE_LOAD)
+        wh.replace_days("fact_production_hourly", stored.unionByName(added, allowMissingColumns=True), days)
+    return added
+
+
+REMOVED_INCIDENTS = "removed_incidents"
+
+
+def remove_repeated_incidents(wh: Warehouse) -> DataFrame:
+    """Keep one of the stored incidents that differ in ``event_id`` only, the one with the lowest; returns the others.
+
+    They are what an accidental second load leaves.  The removed rows move to
+    the table ``removed_incidents``.  Only the load batches that lose rows are
+    written anew, so later reruns of a batch still replace its own rows.
+    """
+    stored = wh.read_storage("fact_downtime_events")
+    columns = schemas.columns("fact_downtime_events")
+    first = stored.groupBy(*(c for c in columns if c != "event_id")).agg(F.min("event_id").alias("event_id")).select("event_id")
+    removed = freeze(stored.join(first, "event_id", "left_anti").select(*stored.columns))
+    batches = [r["batch"] for r in removed.select("batch").distinct().collect()]  # one for each load
+    with wh.together():
+        for batch in batches:
+            of_batch = F.col("batch").eqNullSafe(F.lit(batch))
+            left = stored.where(of_batch).join(removed.where(of_batch).select("event_id"), "event_id", "left_anti").select(*stored.columns)
+            if batch is None:
+                wh.replace_seed("fact_downtime_events", left)
+            else:
+                wh.replace_batch("fact_downtime_events", left, batch)
+        if batches:
+            name = batch_name("removed", removed.select(F.col("event_id").alias("load_id")))
+            wh.replace_batch(REMOVED_INCIDENTS, removed.select(*columns), name)
+    return removed.select(*columns)
+
+
 def append_incidents(wh: Warehouse, valid: DataFrame, batch: str) -> tuple[list[int], DataFrame]:
     """Number valid incidents after the stored maximum, in (load_id, asset_id) order, and append them.
 

@@ -57,6 +57,7 @@ LAYOUTS: dict[str, Layout] = {
     "asset_quarantine": Layout("batches"),
     "feed_quarantine": Layout("batches"),
     "staged_files": Layout("batches"),
+    "removed_incidents": Layout("batches"),
 }
 WHOLE = "all"
 
@@ -181,6 +182,12 @@ class Warehouse:
         """Replace the rows of one batch, also by none."""
         self._put(name, {batch: self._write(name, df)}, ids={batch: ids} if ids else None)
 
+    def replace_seed(self, name: str, df: DataFrame) -> None:
+        """Replace the rows that belong to no batch, those of the seed folder, and leave the batches alone."""
+        with self.together():
+            self._put(name, {WHOLE: self._write(name, df)})
+            self._draft[name]["seed"] = False
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table."""
         folder = self._write(name, df)

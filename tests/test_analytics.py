@@ -32,6 +32,8 @@ CASES = [
     (analytics.top_downtime_assets, downtime.TOP_DOWNTIME_ASSETS_SQL),
     (analytics.downtime_without_production, downtime.DOWNTIME_WITHOUT_PRODUCTION_SQL),
     (analytics.uptime_split_daily, downtime.UPTIME_SPLIT_DAILY_SQL),
+    (analytics.lost_production_by_reason, downtime.LOST_PRODUCTION_BY_REASON_SQL),
+    (analytics.field_outage_peaks, downtime.FIELD_OUTAGE_PEAKS_SQL),
     (analytics.duplicate_resends, staging.DUPLICATE_RESENDS_SQL),
     (analytics.calendar_gaps, staging.CALENDAR_GAPS_SQL),
     (analytics.reject_summary, staging.REJECT_SUMMARY_SQL),

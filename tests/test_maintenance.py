@@ -11,6 +11,7 @@ from petromart.jobs.common import fresh_warehouse
 from petromart.operators.kpi import KPI_FROM_FACTS_SQL
 from petromart.operators.validation import REJECT_LOG_TEXT_SQL
 from petromart.plans import etl, feeds, incremental, kpi_refresh
+from petromart.plans.downtime import SHUT_IN_HOURS_SQL
 from petromart.plans.reports import kpi_daily_view
 from tests.compare import assert_matches_sql, assert_rows_equal
 from tests.conftest import duck
@@ -265,3 +266,31 @@ def test_cluster_session_without_a_shared_folder_is_an_error():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(Session)
+
+
+def test_shut_in_hours_are_filled_once_and_stored_readings_stay(spark, folder):
+    wh = fresh_warehouse(spark, folder, "shut-in-test")
+    before = _rows(wh.read("fact_production_hourly"))
+    added = etl.fill_shut_in_hours(wh)
+    assert_matches_sql(added, duck(folder), SHUT_IN_HOURS_SQL)
+    assert_rows_equal(_rows(wh.read("fact_production_hourly")), before + _rows(added))
+    assert etl.fill_shut_in_hours(wh).count() == 0
+
+
+def test_repeated_incidents_go_and_batches_stay_apart(spark, tmp_path):
+    # Made up: incident 3 repeats 1, NULLs included; 2 differs in the case of its text.
+    columns = "event_id long, asset_id long, start_dt timestamp_ntz, end_dt timestamp_ntz, duration_hours decimal(8,2), " \
+              "reason_code string, reason_desc string, is_planned string"
+    start, end = datetime(2025, 1, 1, 5), datetime(2025, 1, 1, 6)
+    rows = [(1, 7, start, end, None, "ESD", None, "N"), (2, 7, start, end, None, "esd", None, "N"), (3, 7, start, end, None, "ESD", None, "N")]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "fact_downtime_events.parquet"))
+    wh = fresh_warehouse(spark, str(tmp_path), "repeat-test")
+    new = spark.createDataFrame([(1, 9, start, end, None, "PM", None, "Y")], columns.replace("event_id", "load_id"))
+    etl.append_incidents(wh, new, "first")
+    etl.append_incidents(wh, new, "second")
+    assert {r["event_id"] for r in etl.remove_repeated_incidents(wh).collect()} == {3, 5}
+    assert sorted(r["event_id"] for r in wh.read("fact_downtime_events").collect()) == [1, 2, 4]
+    assert sorted(r["event_id"] for r in wh.read("removed_incidents").collect()) == [3, 5]
+    assert etl.remove_repeated_incidents(wh).count() == 0
+    etl.append_incidents(wh, new, "first")
+    assert sorted(r["event_id"] for r in wh.read("fact_downtime_events").collect()) == [1, 2, 4]
