@@ -10,6 +10,7 @@ that is simply run again (the batch name depends only on which files it stages).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,25 @@ def stage_feed(wh: Warehouse, lines: DataFrame, kind: str) -> StageResult:
     return StageResult(numbered.select(*schemas.columns(table), *STAGED_COLUMNS_EXTRA), quarantined, batch)
 
 
+def stage_csv_folder(wh: Warehouse, folder: str, run_ts: str | None = None) -> DataFrame:
+    """Stage the CSV files of both feeds below ``folder``; per file, what was staged and what was quarantined.
+
+    ``n_chars`` sums the lengths of the staged fields.  A file without new lines, such as one staged before, has zeros.
+    """
+    lines = feeds.csv_folder_lines(wh.spark, folder, run_ts)
+    zero = F.lit(0).cast("long")
+    reports = []
+    for kind, (_, prefix, fields) in FEEDS.items():
+        result = stage_feed(wh, lines, kind)
+        chars = sum((F.coalesce(F.length(c), F.lit(0)) for c in fields), zero)
+        reports += [
+            lines.where(F.col("file_path").startswith(prefix) & (F.col("line_no") == 1)).select("file_path", zero, zero, zero),
+            result.rows.select("file_path", F.lit(1), zero, chars), result.quarantined.select("file_path", zero, F.lit(1), zero)]
+    counts = ("n_staged", "n_quarantined", "n_chars")
+    found = reduce(DataFrame.union, (r.toDF("file_path", *counts) for r in reports))
+    return found.groupBy("file_path").agg(*(F.sum(c).alias(c) for c in counts))
+
+
 def stage_rows(wh: Warehouse, rows: DataFrame, kind: str, batch: str, run_ts: str | None = None) -> DataFrame:
     """Stage plain rows of text as one batch with new load ids; columns that are left out take their defaults."""
     table = FEEDS[kind][0]

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petromart.functions.expressions import run_timestamp
+from petromart.operators.joins import sized_broadcast
+from petromart.operators.keys import freeze
 
 PRODUCTION_PREFIX = "landing/production/"
 DOWNTIME_PREFIX = "landing/downtime/"
@@ -33,20 +35,22 @@ FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 
 def csv_folder_lines(spark: SparkSession, folder: str, run_ts: str | None = None) -> DataFrame:
-    """The lines of all CSV files below ``folder``, as rows of ``feed_lines`` without the headers.
+    """The lines of all CSV files below ``folder``, as rows of ``feed_lines``.
 
     Every line is a record of its own, also after an unclosed quote, so large
-    files are split over tasks.  ``line_no`` (from 2) tells lines apart but does
-    not count them; ``landed_at`` is the run time, as files do not carry one.
+    files are split over tasks.  The lines are stored once, as text files keep
+    no line numbers: the first line of a file gets ``line_no`` 1, and the others
+    numbers that only tell them apart.  ``landed_at`` is the run time, as files do not carry one.
     """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/")
-    lines = (spark.read.schema("line string").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-             .option("header", True).option("sep", "\x01").option("quote", "").option("escape", "\x02").option("comment", "")
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return lines.where("line is not null").select(
-        F.regexp_replace(path, rf"^.*?\Q{root}\E/", "").alias("file_path"),
-        (F.monotonically_increasing_id() + 2).alias("line_no"), "line", run_timestamp(run_ts).alias("landed_at"))
+    lines = freeze(spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folder).select(
+        F.regexp_replace(path, rf"^.*?\Q{root}\E/", "").alias("file_path"), (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
+        (F.monotonically_increasing_id() + 2).alias("line_no"), F.col("value").alias("line")))
+    headers = lines.where("starts_file").groupBy("file_path").agg(F.min("line_no").alias("header"))
+    return lines.join(sized_broadcast(headers), "file_path").select(
+        "file_path", F.when(F.col("line_no") == F.col("header"), 1).otherwise(F.col("line_no")).alias("line_no"),
+        "line", run_timestamp(run_ts).alias("landed_at"))
 
 
 def clean_lines(lines: DataFrame, prefix: str) -> DataFrame:

@@ -122,3 +122,19 @@ def test_csv_folder_and_plain_rows(spark, tmp_path):
     (row,) = feeds.stage_rows(wh, plain, "production", "by hand", "2025-08-02 00:00:00").collect()
     assert (row["load_id"], row["asset_name"], row["oil_bbl"], row["gas_mcf"], str(row["load_dtm"])) == (2, "A", None, None, "2025-08-02 00:00:00")
     assert wh.read("stg_production_hourly").count() == 2
+
+
+def test_report_on_a_folder_of_csv_files(spark, tmp_path):
+    from petromart.session import scratch_dir
+    from petromart.sources.warehouse import Warehouse
+
+    folder = tmp_path / "landing" / "downtime"
+    folder.mkdir(parents=True)
+    # Made up: a blank but not empty line and one with too few fields are quarantined.
+    (folder / "a.csv").write_bytes('head\nW1,2025-01-01 00:00:00,,"E,1",é,N\r\n   \n\n1,2\n'.encode())
+    (folder / "none.csv").write_text("head\n")
+    wh = Warehouse(spark, scratch_dir(spark, "csv-report"))
+    reports = [{r["file_path"]: tuple(r)[1:] for r in feeds.stage_csv_folder(wh, str(tmp_path)).collect()} for _ in range(2)]
+    assert reports == [{"landing/downtime/a.csv": (1, 2, 26), "landing/downtime/none.csv": (0, 0, 0)},
+                       {"landing/downtime/a.csv": (0, 0, 0), "landing/downtime/none.csv": (0, 0, 0)}]
+    assert wh.read("stg_downtime_events").count() == 1 and wh.read("feed_quarantine").count() == 2
