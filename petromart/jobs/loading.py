@@ -11,6 +11,7 @@ from petromart import schemas
 from petromart.jobs.common import fresh_warehouse, read
 from petromart.plans import etl, incremental, kpi_refresh, summary
 from petromart.session import scratch_dir
+from petromart.sources.warehouse import Warehouse
 
 INCIDENT_ROW_COLUMNS = ["load_id", *schemas.columns("fact_downtime_events")]
 
@@ -156,3 +157,11 @@ def production_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def fill_shut_in_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Zero readings added for hours in which an asset was shut in, so that they do not pass for missing data."""
     return etl.fill_shut_in_hours(fresh_warehouse(spark, folder, "fill_shut_in_hours"))
+
+
+def migrate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored readings moved through staging into a new warehouse, reconciled by month."""
+    from petromart.plans import migration
+
+    old = fresh_warehouse(spark, folder, "migrate_history_from")
+    return migration.migrate_history(old, Warehouse(spark, scratch_dir(spark, "migrate_history")))

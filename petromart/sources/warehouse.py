@@ -58,6 +58,7 @@ LAYOUTS: dict[str, Layout] = {
     "feed_quarantine": Layout("batches"),
     "staged_files": Layout("batches"),
     "removed_incidents": Layout("batches"),
+    "left_out_readings": Layout("batches"),
 }
 WHOLE = "all"
 

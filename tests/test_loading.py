@@ -11,6 +11,7 @@ from petromart.session import checkpoint_root, scratch_dir
 from petromart.sources import fs
 from petromart.sources.tables import TableFolder
 from petromart.sources.warehouse import Warehouse
+from petromart.plans.migration import MIGRATED_MONTHS_SQL
 from tests.compare import assert_matches_sql, assert_rows_equal
 from tests.conftest import duck
 
@@ -51,3 +52,7 @@ def test_daily_asset_summary_equals_a_load_and_writes_nothing(spark, folder):
     etl.load_production(wh, given.read("stg_production_hourly"))
     etl.load_downtime(wh, given.read("stg_downtime_events"))
     assert_rows_equal(preview, [tuple(r) for r in kpi_daily_view(kpi_refresh.compute_kpi(wh), *dims).collect()])
+
+
+def test_migrated_history_reconciles(spark, folder):
+    assert_matches_sql(loading.migrate_history(spark, folder), duck(folder), MIGRATED_MONTHS_SQL)
