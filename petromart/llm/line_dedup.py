@@ -20,16 +20,14 @@ from petromart.llm.storage import store
 class SpreadParams:
     """A line of ``min_chars`` or more on ``min_sites`` or more sites is boilerplate.
 
-    A document in which more than ``max_share`` of the characters would go is
-    a copy of a mirrored page, not a page with boilerplate: it stays whole, for
-    document-level deduplication to judge.  ``sketch_bits`` sets the sketches'
-    size; estimates within ``margin`` of the threshold are counted exactly (at
-    12 bits the margin is six standard errors).
+    Copies of one text count for one site, so a page does not turn into
+    boilerplate by being mirrored.  ``sketch_bits`` sets the sketches' size;
+    estimates within ``margin`` of the threshold are counted exactly (at 12
+    bits the margin is six standard errors).
     """
 
     min_sites: int = 10
     min_chars: int = 20
-    max_share: float = 0.5
     sketch_bits: int = 12
     margin: float = 0.1
 
@@ -39,15 +37,22 @@ def _digest(text: Column) -> Column:
 
 
 def boilerplate_lines(lines: DataFrame, params: SpreadParams = SpreadParams()) -> DataFrame:
-    """The distinct ``line`` values of ``lines`` (line, site) that stand on enough sites."""
+    """The distinct ``line`` values of ``lines`` (line, page, site; the first two are digests) that stand on enough sites."""
     p = params
     spread = store(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", p.sketch_bits)).alias("sites"))
                    .where(F.col("sites") >= p.min_sites * (1 - p.margin)), "line-spread")
     clear = spread.where(F.col("sites") > p.min_sites * (1 + p.margin)).select("line")
     near = spread.where(F.col("sites") <= p.min_sites * (1 + p.margin)).select("line")
-    counted = (lines.join(near, "line", "left_semi").distinct()
+    counted = (lines.join(near, "line", "left_semi").select("line", "site").distinct()
                .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= p.min_sites).select("line"))
-    return clear.union(counted)
+    # Copies of a text have the same lines, so each group holds all sites of its text.  Grouping by one joint key
+    # deals a line that stands on very many pages to many tasks.
+    texts = (lines.join(clear.union(counted), "line").groupBy(F.concat("line", "page").alias("held"))
+             .agg(F.min("site").alias("first"), F.max("site").alias("last")).where("first is not null"))
+    mirrored = F.col("first") != F.col("last")
+    voices = texts.select(F.substring("held", 1, 16).alias("line"), F.when(~mirrored, F.col("first")).alias("site"),
+                          F.when(mirrored, F.col("held")).alias("text")).distinct()
+    return voices.groupBy("line").count().where(F.col("count") >= p.min_sites).select("line")
 
 
 def _without(text: Column, gone: Column) -> Column:
@@ -61,18 +66,14 @@ def _cleaned(documents: DataFrame, params: SpreadParams) -> tuple[DataFrame, Col
     p = params
     line = F.trim(F.lower("col"))
     lines = store(documents.where("text is not null")
-                  .select("doc_id", _digest(F.col("text")).alias("page"), F.length("text").alias("page_chars"),
-                          F.col("source").alias("site"), F.posexplode(F.split("text", "\n")))
+                  .select("doc_id", _digest(F.col("text")).alias("page"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n")))
                   .where(F.length(line) >= p.min_chars)
-                  .select("doc_id", "page", "page_chars", "site", "pos", F.length("col").alias("chars"), _digest(line).alias("line")),
+                  .select("doc_id", "page", "site", "pos", _digest(line).alias("line")),
                   "lines")
-    found = boilerplate_lines(lines.select("line", "site"), p)
-    # A repeated row has its lines more than once here; sets and averages make up for that.
-    gone = (lines.join(found, "line").select("doc_id", "page", "page_chars", "pos", "chars").distinct()
-            .groupBy("doc_id", "page").agg(F.collect_list("pos").alias("_gone"), F.sum("chars").alias("chars"),
-                                           F.max("page_chars").alias("page_chars"))
-            .where(F.col("chars") <= p.max_share * F.col("page_chars"))
-            .select(F.col("doc_id").alias("_id"), F.col("page").alias("_page"), "_gone"))
+    found = boilerplate_lines(lines.select("line", "page", "site"), p)
+    # A repeated row has its lines more than once here; a set makes up for that.
+    gone = (lines.join(found, "line").groupBy(F.col("doc_id").alias("_id"), F.col("page").alias("_page"))
+            .agg(F.collect_set("pos").alias("_gone")))
     here = documents["doc_id"].eqNullSafe(gone["_id"]) & (_digest(documents["text"]) == gone["_page"])
     text = F.when(gone["_gone"].isNull(), documents["text"]).otherwise(_without(documents["text"], gone["_gone"]))
     return documents.join(gone, here, "left"), F.coalesce(F.size(gone["_gone"]), F.lit(0)), text

@@ -27,10 +27,20 @@ def test_lines_on_many_sites_go_and_local_ones_stay(documents):
         assert got[doc_id].n_lines_removed == 2 and got[doc_id].text == f"{first}\n{second}" and last
     assert got[50].text is None and got[51].text == ""
     assert got[52].n_lines_removed == 1 and got[52].text == rows[22][1].split("\n")[0]
-    assert got[53].text == BANNER  # would leave nothing: a whole copy, not a page with boilerplate
+    assert got[53].n_lines_removed == 1 and got[53].text == ""
     assert boilerplate_report(documents(rows), SpreadParams(min_sites=6)).where("n_lines_removed > 0").count() == 0
 
 
+def test_pages_of_mostly_boilerplate_are_cleaned_and_mirrors_count_once(documents):
+    footer = "\n".join(f"{BANNER}, part {i} of a long footer" for i in range(4))
+    rows = [(i, f"news {i}\n{footer}", "en", f"s{i}") for i in range(10)]
+    mirrored = "a story that other sites copy\nwith its own second line"
+    rows += [(100 + i, mirrored, "en", f"s{i}") for i in range(12)] + [(200 + i, f"{mirrored}\nfollow-up {i}", "en", "s1") for i in range(12)]
+    rows += [(300, rows[9][1], "en", "s0")]  # the tenth site still counts when its page is mirrored
+    got = {r.doc_id: r.text for r in boilerplate_report(documents(rows)).collect()}
+    assert got == {i: f"news {i}" if i < 10 else "news 9" if i == 300 else text for i, text, *_ in rows}
+
+
 def test_mirrored_pages_stay_whole_and_columns_pass_through(documents):
     page = "\n".join(f"line {i} of a page that many sites mirror" for i in range(8))
     rows = [(i, page, "en", f"s{i}") for i in range(12)] + [(99, "short", "en", "s1")] * 2
