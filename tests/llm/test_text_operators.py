@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from petromart.llm import licenses, quality_model
@@ -61,6 +62,19 @@ def test_licences_match_whatever_case_punctuation_or_holder(documents):
     assert licenses.scan_licenses(documents([])).count() == 0
 
 
+def test_full_licences_and_headers_of_several_lines(documents):
+    wrap = lambda text, width: "\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))
+    known = [(name, text) for name, text in licenses.KNOWN_LICENSES if len(text) > 300]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "MIT"} <= {name for name, _ in known}
+    rows = [(i, wrap(text, 60 + i)) for i, (_, text) in enumerate(known)]
+    rows += [(100 + i, "#!/bin/sh\n# Copyright 2020 Someone\n#\n" + textwrap.indent(wrap(text, 70), "#  ") + "\n\nimport os\n") for i, (_, text) in enumerate(known)]
+    rows += [(200 + i, wrap(text, 70).rsplit(" ", 1)[0]) for i, (name, text) in enumerate(known) if name.startswith("BSD")]
+    got = {r.doc_id: r.license_ids for r in licenses.scan_licenses(documents(rows)).collect()}
+    for i, (name, _) in enumerate(known):
+        assert name in got[i] and name in got[100 + i], name
+    assert all(not ids for i, ids in got.items() if i >= 200)
+
+
 def test_measures_equal_a_plain_count(documents):
     rng = random.Random(5)
     texts = [None, "", " ", "one", "a b", "a b c", "a a a a a", "a b c x a b c", "l\nl\n \n \nl\n", "é|ß  \x0bq\x0c#", "\u00a0 x\u2003y z"]
