@@ -14,15 +14,21 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petromart.llm.storage import store
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BAD = "verdict:block"
 
 
 @dataclass(frozen=True)
 class MiningParams:
-    """A mined rule covers ``min_support`` of the labelled URLs, of which ``min_confidence`` are bad."""
+    """A mined rule fits at least ``min_urls`` bad URLs, and ``min_confidence`` of the labelled URLs it fits are bad.
+
+    The number does not depend on how many URLs are labelled: a site's own
+    pages decide about it, and a few bad ones are no rule.
+    """
 
-    min_support: float = 0.002
+    min_urls: int = 10
     min_confidence: float = 0.8
 
 
@@ -62,9 +68,11 @@ def mine_rules(parts: DataFrame, params: MiningParams = MiningParams()) -> DataF
 
     ``parts`` has a row for each labelled URL: parts (distinct texts) and bad (boolean).
     """
-    baskets = parts.select(F.when(F.col("bad"), F.array_append("parts", _BAD)).otherwise(F.col("parts")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=params.min_support, minConfidence=params.min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.col("consequent")[0] == _BAD)
+    baskets = store(parts.select(F.when(F.col("bad"), F.array_append("parts", _BAD)).otherwise(F.col("parts")).alias("items")), "labelled-urls")
+    # Half a URL less keeps rounding from asking for one more; a support of 1 is the most that can be asked for.
+    n, least = max(1, baskets.count()), params.min_urls - 0.5
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / n), minConfidence=params.min_confidence).fit(baskets)
+    rules = (model.associationRules.where((F.col("consequent")[0] == _BAD) & (F.col("support") * n >= least))
              .select(F.array_sort("antecedent").alias("parts"), "confidence"))
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("part"), "freq")
     return (rules.withColumn("part", F.explode("parts")).join(single, "part")

@@ -60,6 +60,17 @@ def test_longest_rule_decides_and_mined_rules_fill_in(spark):
     assert {got[i][3] for i in range(8, 38)} == {"block"} and {got[i][3] for i in range(38, 68)} == {"allow"}
 
 
+def test_mined_rules_need_a_number_of_urls_not_a_share(spark):
+    urls = [f"http://spam.biz/{i}" for i in range(15)] + [f"http://rare.info/{i}" for i in range(3)]
+    small = len(urls)
+    urls += [f"http://good{i % 50}.org/{i}" for i in range(12_000)]  # 15 URLs are little over a thousandth
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.range(len(urls)).selectExpr("id as page_id", f"id < {small} as bad")
+    for n in (small + 100, len(urls)):
+        some = pages.where(f"page_id < {n}")
+        assert {r.page_id for r in judge_urls(some, labels, []).where("verdict = 'block'").collect()} == set(range(15))
+
+
 def test_no_pages_or_labels(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     labels = spark.createDataFrame([], "page_id long, bad boolean")
