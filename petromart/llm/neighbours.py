@@ -38,8 +38,10 @@ class SearchParams:
 class ProjectionIndex:
     """Sorted projections of one block of vectors, all lines in one ascending array."""
 
-    def __init__(self, vectors: np.ndarray, p: SearchParams):
+    def __init__(self, vectors: np.ndarray, names: np.ndarray, p: SearchParams):
         self.p, self.vectors = p, vectors
+        ids, self.ids = np.unique(names, return_inverse=True)
+        self.n_ids = len(ids)
         self.lines = np.random.default_rng(31).standard_normal((vectors.shape[1], p.lines))
         at = vectors @ self.lines
         spread = float(np.median(at.std(axis=0)))
@@ -56,6 +58,14 @@ class ProjectionIndex:
         low, high = np.searchsorted(self.sorted, np.stack([middle - half, middle + half]))
         return np.clip(low, self.starts, ends), np.clip(high, self.starts, ends)
 
+    def _by_id(self, rows: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """The least of ``distances`` for each id among ``rows``."""
+        if self.n_ids == len(self.vectors):
+            return distances
+        nearest = np.full(self.n_ids, np.inf)
+        np.minimum.at(nearest, self.ids[rows], distances)
+        return nearest[nearest < np.inf]
+
     def search(self, query: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and distances of the rows verified for ``query``; ``own`` marks rows that take no part."""
         p, n = self.p, len(self.vectors)
@@ -65,6 +75,7 @@ class ProjectionIndex:
         done = own.copy()
         rows, distances = [np.empty(0, np.int64)], [np.empty(0)]
         found, others, half = 0, n - int(own.sum()), self.first_width
+        wanted = min(p.k, self.n_ids - int(own.any()))
         while found < others:
             below, above = self._window(centre, half)
             # Only what the wider windows add is counted.
@@ -77,10 +88,12 @@ class ProjectionIndex:
             rows.append(new)
             apart = self.vectors[new] - query
             distances.append(np.sqrt(np.einsum("ij,ij->i", apart, apart)))
-            if found >= min(p.k, others):
-                kth = np.partition(np.concatenate(distances), min(p.k, others) - 1)[min(p.k, others) - 1]
-                # A vector at this distance is then expected in 73 of 100 windows.
-                if kth <= 0.9 * half or found >= p.k + p.verified_share * n:
+            if found >= wanted:
+                # Rows that repeat an id are one result, so ids are what has to suffice.
+                nearest = self._by_id(np.concatenate(rows), np.concatenate(distances))
+                # A vector at 0.9 times the half window is expected in 73 of 100 windows.
+                if len(nearest) >= wanted and (np.partition(nearest, wanted - 1)[wanted - 1] <= 0.9 * half
+                                               or len(nearest) >= p.k + p.verified_share * self.n_ids):
                     break
             half *= p.growth
         return np.concatenate(rows), np.concatenate(distances)
@@ -97,14 +110,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, params: SearchPar
 
     Both frames hold vec_id and embedding.  Ties go to the smaller vec_id; a
     query never finds rows with its own id, and rows that repeat an id count
-    once.  Rows without id or a usable vector take no part, and vectors of
+    once, by the nearest of them.  Rows without id or a usable vector take no part, and vectors of
     different lengths never meet.  With k candidates or fewer all are returned.
     """
     p = params
 
     def clean(df: DataFrame) -> DataFrame:
         return (df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-                .where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))))
+                .where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct())
 
     vectors, queries = clean(vectors), clean(queries)
     blocks = max(1, -(-vectors.count() // p.block_rows))
@@ -112,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, params: SearchPar
     shape = F.size("embedding").alias("size")
 
     def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int, is_query: bool) -> DataFrame:
-        return (df.select(shape, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
+        return (df.select(shape, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int").alias(own),
                           F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
                           F.lit(is_query).alias("is_query"), "vec_id", "embedding")
                 .select("size", "block", "group", "is_query", "vec_id", "embedding"))
@@ -128,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, params: SearchPar
         out: list[tuple[int, int, float]] = []
         names, points = ids[~asks], flat[~asks]
         if len(points):
-            index = ProjectionIndex(points, p)
+            index = ProjectionIndex(points, names, p)
             for query_id, query in zip(ids[asks], flat[asks]):
                 rows, distances = index.search(query, names == query_id)
                 best = np.lexsort((names[rows], distances))
@@ -144,5 +157,5 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, params: SearchPar
 
     found = cells.groupBy("size", "block", "group").applyInArrow(search, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= p.k)
+    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= p.k)
             .select("query_id", "rank", "vec_id", "score"))

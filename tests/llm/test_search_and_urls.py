@@ -35,6 +35,17 @@ def test_recall_ties_and_unusable_vectors(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_repeated_ids_do_not_crowd_out_other_vectors(spark):
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((300, 16))
+    points[0] = 0.1
+    near = [(1, [0.1 + 0.001 * (i % 20)] * 16, "x") for i in range(1, 200)]  # one id, many vectors beside the query
+    table = spark.createDataFrame([(i, [float(x) for x in v], "x") for i, v in enumerate(points)] + near, VECTOR)
+    got = {r["rank"]: (r.vec_id, r.score) for r in nearest_neighbours(table, table.where("vec_id = 0")).collect()}
+    assert sorted(got) == list(range(1, 11)) and len({v for v, _ in got.values()}) == 10
+    assert got[1][0] == 1 and got[1][1] < 1e-6
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [2.0, 0.0], ""), (2, [1.0, 1.0], "")], VECTOR)
     got = [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest_neighbours(table, table.where("vec_id = 0")).collect()]
