@@ -110,7 +110,10 @@ def judge_documents(documents: DataFrame, params: RuleParams = RuleParams()) ->
 def keep_good_documents(documents: DataFrame, params: RuleParams = RuleParams()) -> DataFrame:
     """The rows of ``documents`` that the rules keep, with all their columns.
 
-    Rows that share a doc_id stay if one of them is kept; a row without doc_id goes, as nothing can name it.
+    Every row is judged by its own text, language and source, also where rows share a doc_id or have none.
     """
-    kept = judge_documents(documents, params).where("kept").select(F.col("doc_id").alias("_kept"))
-    return documents.join(kept, documents["doc_id"] == kept["_kept"], "left_semi")
+    own = {"doc_id": documents["doc_id"], "page": F.unhex(F.md5(documents["text"])), "lang": documents["lang"], "source": documents["source"]}
+    named = documents.select(F.struct(*(c.alias(name) for name, c in own.items())).alias("doc_id"), "text", "lang", "source")
+    kept = judge_documents(named, params).where("kept").select(*(F.col("doc_id")[name].alias(f"_kept_{name}") for name in own))
+    same = [c.eqNullSafe(kept[f"_kept_{name}"]) for name, c in own.items()]
+    return documents.join(kept, same, "left_semi")

@@ -103,6 +103,15 @@ def test_limits_follow_each_group(documents):
     assert kept == {r[0] for r in rows} - {500}
 
 
+def test_rows_are_kept_by_their_own_text(documents):
+    rng = random.Random(6)
+    good = [prose(rng, 80) for _ in range(30)]
+    rows = [(None if i < 10 else i, text) for i, text in enumerate(good)] + [(20, "too short"), (None, "short too"), (None, None)]
+    df = documents(rows)
+    out = keep_good_documents(df)
+    assert out.columns == df.columns and sorted(r.text for r in out.collect()) == sorted(good)
+
+
 def test_quality_model_on_held_out_labels(spark, documents):
     rng = random.Random(4)
     rows = [(i, prose(rng, 60) if i % 3 else "### ".join(prose(rng, 1).upper() for _ in range(60)), "en", f"s{i % 4}") for i in range(600)]
