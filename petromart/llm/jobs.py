@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petromart.llm import bpe, licenses, line_dedup, near_dups, neighbours, packing, quality_model, quality_rules, url_filter
+from petromart.llm import (bpe, licenses, line_dedup, mixing, near_dups, neighbours, packing, quality_model, quality_rules, ranked_search,
+                           url_filter)
 from petromart.llm.storage import read_table
 
 # Which URLs a crawl may use, written by hand: the longest rule that fits decides.
@@ -75,3 +76,13 @@ def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 percent of their 4-word shingles."""
     return near_dups.near_duplicates(read_table(spark, folder, "documents"), near_dups.NearDupParams(words=4))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that leaked into the corpus."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a training mix takes of every document when sources weigh 5, 2 and 1 in turn."""
+    return mixing.words_taken(mixing.mix_documents(read_table(spark, folder, "documents")))
