@@ -9,7 +9,7 @@ from petromart import schemas
 from petromart.jobs.common import fresh_warehouse, read
 from petromart.operators.keys import freeze
 from petromart.plans import kpi_refresh, quality
-from petromart.plans.etl import log_errors, write_rejects
+from petromart.plans.etl import log_errors
 from petromart.sources.warehouse import Warehouse
 
 
@@ -35,10 +35,7 @@ def check_lengths(wh: Warehouse, run_ts: str | None = None) -> DataFrame:
     """Find over-long staged text and log each violation in the error log; returns the violations."""
     violations = quality.length_violation_report(wh.read("stg_production_hourly"), wh.read("stg_downtime_events"))
     violations = freeze(violations)
-    counts = violations.agg(F.count(F.lit(1)).alias("n"), F.min("load_id").alias("lo"),
-                            F.max("load_id").alias("hi")).collect()[0]
-    batch = f"{quality.LENGTH_CHECK_PROCESS}-{counts['lo']}-{counts['hi']}-{counts['n']}"
-    write_rejects(wh, quality.length_violation_log(violations), batch, run_ts)
+    log_errors(wh, quality.length_violation_log(violations), run_ts=run_ts)
     return violations
 
 
@@ -73,5 +70,5 @@ def column_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
 def log_impossible_uptime(spark: SparkSession, folder: str) -> DataFrame:
     """Log every stored KPI row with an impossible uptime; the logged rows."""
     wh = fresh_warehouse(spark, folder, "log_impossible_uptime")
-    log_errors(wh, quality.impossible_uptimes(wh.read("kpi_daily_asset")), "check-kpi")
+    log_errors(wh, quality.impossible_uptimes(wh.read("kpi_daily_asset")))
     return wh.read("etl_error_log").where(F.col("process_name") == "check_kpi")

@@ -61,15 +61,16 @@ class LoadResult:
     rows: DataFrame | None = None
 
 
-def batch_name(prefix: str, staged: DataFrame) -> str:
-    """A name that is the same whenever the same staged rows are loaded again.
+def batch_name(prefix: str, rows: DataFrame, by: tuple[str, ...] = ("load_id",)) -> str:
+    """A name that is the same whenever the same rows are written again, and differs for any others.
 
-    Built from the count and the least and greatest ``load_id`` of the batch
-    (one small aggregate; ``load_id`` is unique in staging).
+    Rows are told apart by the columns ``by`` (``load_id`` is unique in
+    staging).  Their hashes are added up, so order and partitions don't matter.
     """
-    row = staged.agg(F.count(F.lit(1)).alias("n"), F.min("load_id").alias("lo"),
-                     F.max("load_id").alias("hi")).collect()[0]
-    return f"{prefix}-{row['lo']}-{row['hi']}-{row['n']}"
+    mark = F.xxhash64(*by).cast("decimal(20,0)")
+    row = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(mark), F.lit(0)).alias("marks"),
+                   F.coalesce(F.bit_xor(F.xxhash64(F.lit(1), *by)), F.lit(0)).alias("mixed")).collect()[0]
+    return f"{prefix}-{row['n']}-{int(row['marks']) % 2**64:016x}{row['mixed'] % 2**64:016x}"
 
 
 def write_batch(wh: Warehouse, table: str, rows: DataFrame, batch: str, id_col: str,
@@ -104,28 +105,25 @@ def upsert_production(wh: Warehouse, valid: DataFrame,
     that.  With ``latest_load_wins`` the stored row keeps its place unless
     the staged reading comes from a higher ``load_id`` (the fact remembers
     the load each row came from), so batches may arrive in any order.
+    ``valid`` is read more than once, so it should be stored rows.
     Returns the touched ``date_key`` values and the rows staged for them.
     """
-    latest = freeze(latest_per_key(valid, PRODUCTION_KEY))
     # Days are bounded by the calendar, so this list is small.
-    touched = sorted(r["date_key"] for r in latest.select("date_key").distinct().collect())
+    touched = sorted(r["date_key"] for r in valid.select("date_key").distinct().collect())
     if not touched:
-        return [], latest.drop("load_id")
+        return [], latest_per_key(valid, PRODUCTION_KEY).drop("load_id")
     stored = wh.read_storage("fact_production_hourly")
     stored = stored.where(F.col("date_key").isin(touched)).select(*FACT_COLUMNS, SOURCE_LOAD)
-    staged = latest.withColumnRenamed("load_id", SOURCE_LOAD).select(*FACT_COLUMNS, SOURCE_LOAD)
-    if latest_load_wins:
-        rank_staged = F.coalesce(F.col(SOURCE_LOAD), F.lit(NO_LOAD))
-        rank_stored = rank_staged
-    else:
-        # Stored rows rank below staged rows, so one aggregate both keeps the
-        # unmatched stored rows of those days and lets staged rows replace matches.
-        rank_staged, rank_stored = F.lit(1), F.lit(0)
-    candidates = (staged.withColumn("_rank", rank_staged.cast("long"))
-                  .unionByName(stored.withColumn("_rank", rank_stored.cast("long"))))
+    staged = valid.withColumnRenamed("load_id", SOURCE_LOAD).select(*FACT_COLUMNS, SOURCE_LOAD)
+    # One aggregate keeps the latest staged row of each key, puts it in the
+    # place of the stored one, and keeps the stored rows that nothing matches.
+    load = F.coalesce(F.col(SOURCE_LOAD), F.lit(NO_LOAD))
+    first = F.lit(0) if latest_load_wins else F.lit(1)
+    candidates = (staged.withColumn("_rank", F.struct(first.alias("staged"), load.alias("load")))
+                  .unionByName(stored.withColumn("_rank", F.struct(F.lit(0).alias("staged"), load.alias("load")))))
     merged = latest_per_key(candidates, PRODUCTION_KEY, "_rank").select(*FACT_COLUMNS, SOURCE_LOAD)
     wh.replace_days("fact_production_hourly", merged, touched)
-    return touched, latest.drop("load_id")
+    return touched, latest_per_key(valid, PRODUCTION_KEY).drop("load_id")
 
 
 def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str | None = None,
@@ -135,8 +133,8 @@ def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str
     staged = wh.read("stg_production_hourly") if staged is None else staged
     with described(wh.spark, "production load: batch name"):
         batch = batch or batch_name("production", staged)
-    classified = classify_readings(staged, wh.read("dim_asset"), wh.read("dim_date"))
     with described(wh.spark, f"production load {batch}"), wh.together():
+        classified = freeze(classify_readings(staged, wh.read("dim_asset"), wh.read("dim_date")))
         write_rejects(wh, production_reject_log(classified), batch, run_ts)
         touched, rows = upsert_production(wh, valid_readings(classified))
     return LoadResult(batch, touched, rows)
@@ -223,8 +221,8 @@ def load_downtime(wh: Warehouse, staged: DataFrame | None = None, run_ts: str |
     staged = wh.read("stg_downtime_events") if staged is None else staged
     with described(wh.spark, "downtime load: batch name"):
         batch = batch or batch_name("downtime", staged)
-    classified = classify_incidents(staged, wh.read("dim_asset"))
     with described(wh.spark, f"downtime load {batch}"), wh.together():
+        classified = freeze(classify_incidents(staged, wh.read("dim_asset")))
         write_rejects(wh, downtime_reject_log(classified), batch, run_ts)
         touched, rows = append_incidents(wh, valid_incidents(classified), batch)
     return LoadResult(batch, touched, rows)
@@ -300,14 +298,18 @@ UNION ALL SELECT 'etl_error_log', COUNT(*) FROM ({REJECT_LOG_TEXT_SQL})
 """
 
 
-def log_errors(wh: Warehouse, errors: DataFrame, batch: str, run_ts: str | None = None) -> None:
-    """Append caller-supplied errors (process_name, record_key, err_msg, row_payload) to the error log.
+def log_errors(wh: Warehouse, errors: DataFrame, batch: str | None = None, run_ts: str | None = None) -> str:
+    """Append caller-supplied errors (process_name, record_key, err_msg, row_payload) to the error log; returns their batch.
 
-    ``record_key`` and ``row_payload`` may be absent and are then NULL.
-    Rewriting the same ``batch`` replaces its earlier rows.
+    ``record_key`` and ``row_payload`` may be absent and are then NULL.  The
+    batch is named after the errors themselves, so that other errors never take
+    their place and the same ones, logged again after a stop, stand there once.
+    A ``batch`` given by the caller replaces its own earlier rows.
     """
     rows = errors
     for c in ("record_key", "row_payload"):
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
+    batch = batch or batch_name("errors", rows, tuple(LOG_COLUMNS))
     write_rejects(wh, rows, batch, run_ts)
+    return batch

@@ -1,10 +1,9 @@
 """Loading only what arrived since the last run, tracked by a stored arrival mark.
 
 The mark (greatest ``load_dtm`` processed) is kept per loader in the
-``load_marks`` table and moves only after the batch's incidents and log
-rows are written.  The batch is named after the mark it starts from, so a
-run stopped after writing but before moving the mark, when started again,
-replaces its own rows instead of appending them a second time.
+``load_marks`` table.  A run's incidents, log rows and new mark appear
+together, so a run that is stopped leaves none of them and can simply be
+started again.
 """
 
 from __future__ import annotations
@@ -45,13 +44,13 @@ def load_downtime_incremental(wh: Warehouse, initial_mark: datetime, run_ts: str
     """Load incidents staged after the mark; returns the appended rows (with ``load_id``) or None."""
     mark = read_mark(wh, loader) or initial_mark
     staged = wh.read("stg_downtime_events").where(
-        F.col("load_dtm") > F.lit(mark.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+        F.col("load_dtm") > F.lit(mark.isoformat(" ")).cast("timestamp_ntz"))
     new_mark = staged.agg(F.max("load_dtm").alias("m")).collect()[0]["m"]
     if new_mark is None:
         return None
-    batch = f"{loader}-after-{mark.strftime('%Y%m%d%H%M%S')}"
-    result = load_downtime(wh, staged, run_time_text(run_ts), batch)
-    write_mark(wh, loader, new_mark)
+    with wh.together():
+        result = load_downtime(wh, staged, run_time_text(run_ts), f"{loader}-after-{mark.isoformat()}")
+        write_mark(wh, loader, new_mark)
     return result.rows
 
 

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,20 @@ def _new_table() -> dict:
     return {"seed": True, "parts": {}, "ids": {}}
 
 
+def _current_days(folders: dict[str, str]) -> Column:
+    """Whether a row's day is still held by the write that the row belongs to (day -> folder).
+
+    Both are folder names, so days that were written anew later are never read.
+    """
+    days: dict[str, list[int]] = {}
+    for day, folder in folders.items():
+        days.setdefault(folder.partition("=")[2], []).append(int(day))
+    current = F.lit(False)
+    for write, of_write in days.items():
+        current |= (F.col("write") == write) & F.col(DAY).isin(of_write)
+    return current
+
+
 class Warehouse:
     """Tables under ``root``, with those of an optional read-only ``seed`` folder below them."""
 
@@ -127,15 +141,16 @@ class Warehouse:
         folders = {part: folder for part, folder in table["parts"].items() if folder}
         if folders:
             base = f"{self.root}/{name}"
-            days = lay.parts == "days"
             reader = self.spark.read.option("basePath", base)
             if declared:
-                schema = T.StructType(list(declared.fields))
+                schema = T.StructType([*declared.fields, T.StructField("write", T.StringType())])
                 for column, kind in lay.extra:
                     schema = schema.add(column, kind)
                 reader = reader.schema(schema)
-            frames.append(reader.parquet(*(f"{base}/{folder}/{DAY}={part}" if days else f"{base}/{folder}"
-                                           for part, folder in folders.items())).drop("write"))
+            rows = reader.parquet(*(f"{base}/{folder}" for folder in sorted(set(folders.values()))))
+            if lay.parts == "days":
+                rows = rows.where(_current_days(folders))
+            frames.append(rows.drop("write"))
         if table["seed"] and self.seed is not None and self.seed.has(name):
             rows = self.seed.read(name)
             if lay.parts == "days" and table["parts"]:

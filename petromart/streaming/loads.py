@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petromart import schemas
 from petromart.functions.expressions import run_time_text
+from petromart.operators.keys import freeze
 from petromart.operators.validation import (
     CLASSIFIED_READINGS_SQL,
     classify_incidents,
@@ -70,14 +71,10 @@ def start_production_load(wh: Warehouse, source: str, max_files: int = MAX_FILES
     run_ts = run_time_text(run_ts)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            classified = classify_readings(batch, wh.read("dim_asset"), wh.read("dim_date"))
-            with wh.together():
-                etl.write_rejects(wh, production_reject_log(classified), batch_label(name, epoch), run_ts)
-                etl.upsert_production(wh, valid_readings(classified), latest_load_wins=True)
-        finally:
-            batch.unpersist()
+        classified = freeze(classify_readings(batch, wh.read("dim_asset"), wh.read("dim_date")))
+        with wh.together():
+            etl.write_rejects(wh, production_reject_log(classified), batch_label(name, epoch), run_ts)
+            etl.upsert_production(wh, valid_readings(classified), latest_load_wins=True)
 
     return _start(staged_stream(wh, source, schemas.STG_PRODUCTION, max_files), wh, name, each, checkpoint)
 
@@ -89,15 +86,11 @@ def start_downtime_load(wh: Warehouse, source: str, max_files: int = MAX_FILES,
     run_ts = run_time_text(run_ts)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            label = batch_label(name, epoch)
-            classified = classify_incidents(batch, wh.read("dim_asset"))
-            with wh.together():
-                etl.write_rejects(wh, downtime_reject_log(classified), label, run_ts)
-                etl.append_incidents(wh, valid_incidents(classified), label)
-        finally:
-            batch.unpersist()
+        label = batch_label(name, epoch)
+        classified = freeze(classify_incidents(batch, wh.read("dim_asset")))
+        with wh.together():
+            etl.write_rejects(wh, downtime_reject_log(classified), label, run_ts)
+            etl.append_incidents(wh, valid_incidents(classified), label)
 
     return _start(staged_stream(wh, source, schemas.STG_DOWNTIME, max_files), wh, name, each, checkpoint)
 

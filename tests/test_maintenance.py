@@ -97,15 +97,72 @@ def test_incremental_load_runs_once(spark, folder):
     assert n_first <= staged_after_mark * 2
 
 
-def test_incremental_restart_after_write_before_mark(spark, small):
-    """A run that wrote its rows but stopped before moving the mark, run again, appends nothing twice."""
+def test_incremental_run_that_stops_leaves_neither_rows_nor_mark(spark, small, monkeypatch):
+    import pytest
+
     wh = fresh_warehouse(spark, small, "incremental-restart")
-    mark = datetime(2025, 12, 1)
-    staged = wh.read("stg_downtime_events").where(F.col("load_dtm") > F.lit("2025-12-01 00:00:00").cast("timestamp_ntz"))
-    etl.load_downtime(wh, staged, RUN, batch="downtime-after-20251201000000")
-    partial = wh.read("fact_downtime_events").count()
-    incremental.load_downtime_incremental(wh, mark, RUN)
-    assert wh.read("fact_downtime_events").count() == partial
+    mark, stored = datetime(2025, 12, 1), wh.read("fact_downtime_events").count()
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        _stop_before_publishing(patched)
+        incremental.load_downtime_incremental(wh, mark, RUN)
+    assert incremental.read_mark(wh, "downtime") is None and wh.read("fact_downtime_events").count() == stored
+    added = incremental.load_downtime_incremental(wh, mark, RUN).count()
+    assert added and wh.read("fact_downtime_events").count() == stored + added
+    assert incremental.load_downtime_incremental(wh, mark, RUN) is None
+
+
+def _staged_incidents(spark, wh, load_ids, load_dtm="2025-12-02 10:00:00.5"):
+    """Valid staged incidents of a known asset, made up for the test."""
+    name = wh.read("dim_asset").where("asset_id = 1").first()["asset_name"]
+    return spark.createDataFrame([(i, name) for i in load_ids], "load_id long, asset_name string").selectExpr(
+        "load_id", "asset_name", "'2025-12-01 01:00:00' as start_ts", "'2025-12-01 02:00:00' as end_ts", "'TRIP' as reason_code",
+        "concat('incident ', load_id) as reason_desc", "'N' as is_planned", f"cast('{load_dtm}' as timestamp_ntz) as load_dtm")
+
+
+def test_arrivals_within_a_second_are_loaded_once(spark, small):
+    wh = fresh_warehouse(spark, small, "fraction-test")
+    wh.replace("stg_downtime_events", _staged_incidents(spark, wh, [1, 2]))
+    assert incremental.load_downtime_incremental(wh, datetime(2025, 12, 1), RUN).count() == 2
+    assert incremental.load_downtime_incremental(wh, datetime(2025, 12, 1), RUN) is None
+    wh.replace("stg_downtime_events", _staged_incidents(spark, wh, [3], "2025-12-02 10:00:00.75"))
+    assert [r.load_id for r in incremental.load_downtime_incremental(wh, datetime(2025, 12, 1), RUN).collect()] == [3]
+
+
+def test_batches_with_equal_ends_keep_each_other_s_rows(spark, small):
+    """Loading ids 1, 2, 5 and then 1, 3, 5 leaves both loads' incidents and rejects."""
+    wh = fresh_warehouse(spark, small, "batch-name-test")
+    stored = wh.read("fact_downtime_events").count()
+    for ids in ([1, 2, 5], [1, 3, 5]):
+        good = _staged_incidents(spark, wh, ids)
+        bad = good.withColumns({"load_id": F.col("load_id") + 10, "end_ts": F.lit("never")})
+        etl.load_downtime(wh, good.unionByName(bad), RUN)
+    new = wh.read("fact_downtime_events").where("reason_desc like 'incident %'")
+    assert sorted(r.reason_desc[-1] for r in new.collect()) == ["1", "1", "2", "3", "5", "5"]
+    assert wh.read("fact_downtime_events").count() == stored + 6
+    log = wh.read("etl_error_log")
+    assert log.count() == 6 and log.select("err_id").distinct().count() == 6
+
+
+def test_later_errors_leave_earlier_ones_in_the_log(spark, small):
+    wh = fresh_warehouse(spark, small, "error-test")
+    errors = lambda *keys: spark.createDataFrame([("check", k, "bad") for k in keys], "process_name string, record_key string, err_msg string")
+    etl.log_errors(wh, errors("a", "b"))
+    etl.log_errors(wh, errors("c"))
+    etl.log_errors(wh, errors("b", "a"))  # the first errors again, as after a stop
+    log = wh.read("etl_error_log").collect()
+    assert sorted(r.record_key for r in log) == ["a", "b", "c"] and len({r.err_id for r in log}) == 3
+
+
+def test_days_kept_by_several_writes_read_as_last_written(spark, small):
+    wh = fresh_warehouse(spark, small, "days-test")
+    row = lambda day, n: f"select {day} as date_key, {n}L as asset_id, 1.0 as oil_bbl_day, 1.0 as gas_mcf_day, 1.0 as water_bbl_day, 0.0 as downtime_hours, 100.0 as uptime_pct, timestamp_ntz'2030-01-01' as refresh_dtm"
+    wh.replace("kpi_daily_asset", spark.sql(" union all ".join(row(20250900 + d, 1) for d in range(1, 29))))
+    wh.replace_days("kpi_daily_asset", spark.sql(row(20250902, 2)), [20250902, 20250903])
+    wh.replace_days("kpi_daily_asset", spark.sql(row(20250905, 3)))
+    got = {r.date_key: r.asset_id for r in wh.read("kpi_daily_asset").collect()}
+    assert got == {20250900 + d: {2: 2, 5: 3}.get(d, 1) for d in range(1, 29) if d != 3}
+    files = wh.read("kpi_daily_asset").where("date_key = 20250905").inputFiles()
+    assert len(files) >= 1
 
 
 def test_feed_to_report_equals_view_of_rebuild(spark, small):

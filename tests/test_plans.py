@@ -88,3 +88,16 @@ def test_broadcast_limit_sees_a_dimension_that_grew(spark, tmp_path):
     assert fits_broadcast(spark.read.parquet(path), 50)
     spark.range(100).write.mode("append").parquet(path)
     assert not fits_broadcast(spark.read.parquet(path), 50)
+
+
+def test_loads_parse_staging_once(spark, small, monkeypatch):
+    """Rejects and valid rows are both read from the classified rows as stored, never from staging again."""
+    from petromart.plans import etl
+
+    wh = fresh_warehouse(spark, small, "one-parse-test")
+    seen = []
+    for name in ("production_reject_log", "downtime_reject_log", "valid_readings", "valid_incidents"):
+        real = getattr(etl, name)
+        monkeypatch.setattr(etl, name, lambda rows, real=real: seen.append(plan_text(rows)) or real(rows))
+    etl.run_etl(wh)
+    assert len(seen) == 4 and all("/frozen/" in text and "stg_" not in text and "regexp" not in text.lower() for text in seen)
