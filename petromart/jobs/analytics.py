@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petromart.jobs.common import read
 from petromart.operators.validation import classify_incidents, classify_readings
-from petromart.plans import downtime, production, staging
+from petromart.plans import downtime, incidents, production, staging, wells
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,3 +225,30 @@ def lost_production_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 def field_outage_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The most assets of each field down at one moment of each day, which points at common causes."""
     return downtime.field_outage_peaks(*read(spark, folder, "fact_downtime_events", "dim_asset"))
+
+
+# ---------------------------------------------------- incidents and wells
+
+def readings_around_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incident with the asset's last reading before it and the first one after it."""
+    return incidents.readings_around_incidents(_incidents(spark, folder), _fact(spark, folder))
+
+
+def time_to_failure_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset type, the chance of running longer than so many days without an unplanned outage."""
+    return incidents.time_to_failure_curves(_incidents(spark, folder), *read(spark, folder, "dim_asset"))
+
+
+def incident_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Reason codes that tend to follow each other on an asset."""
+    return incidents.incident_sequences(_incidents(spark, folder))
+
+
+def similar_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The three stored incidents whose descriptions resemble each staged one's most."""
+    return incidents.similar_incidents(*read(spark, folder, "stg_downtime_events"), _incidents(spark, folder))
+
+
+def well_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a well's usual oil rate shifted to a new level."""
+    return wells.well_rate_changes(_fact(spark, folder), *read(spark, folder, "dim_asset"))

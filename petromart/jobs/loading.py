@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from petromart import schemas
 from petromart.jobs.common import fresh_warehouse, read
-from petromart.plans import etl, incremental, kpi_refresh, summary
+from petromart.operators.validation import classify_readings
+from petromart.plans import etl, history, incremental, kpi_refresh, summary, wells
 from petromart.session import scratch_dir
 from petromart.sources.warehouse import Warehouse
 
@@ -165,3 +166,21 @@ def migrate_history(spark: SparkSession, folder: str) -> DataFrame:
 
     old = fresh_warehouse(spark, folder, "migrate_history_from")
     return migration.migrate_history(old, Warehouse(spark, scratch_dir(spark, "migrate_history")))
+
+
+def production_as_known_on(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily total that was ever known, kept with its period, so that any past report can be repeated."""
+    wh = fresh_warehouse(spark, folder, "production_as_known_on")
+    classified = classify_readings(wh.read("stg_production_hourly"), wh.read("dim_asset"), wh.read("dim_date"))
+    wh.replace(history.HISTORY, history.production_as_known_on(classified))
+    return wh.read(history.HISTORY)
+
+
+def hub_volume_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hub volumes dealt to the wells of their field; those of days without a well go to a table of their own."""
+    wh = fresh_warehouse(spark, folder, "hub_volume_allocation")
+    shares, apart = wells.hub_volume_allocation(wh.read("fact_production_hourly"), wh.read("dim_asset"))
+    with wh.together():
+        wh.replace(wells.ALLOCATED, shares)
+        wh.replace(wells.UNALLOCATED, apart)
+    return wh.read(wells.ALLOCATED)

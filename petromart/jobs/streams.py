@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petromart.jobs.common import fresh_warehouse
-from petromart.streaming import loads
+from petromart.streaming import loads, silence
 
 
 def stream_production_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,3 +27,10 @@ def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = fresh_warehouse(spark, folder, "stream_reject_counts")
     loads.start_reject_counts(wh, wh.seed.path("stg_production_hourly")).awaitTermination()
     return wh.read(loads.REJECT_COUNTS)
+
+
+def stream_silent_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of more than a day of each asset, found by streaming every staged reading past the alerts."""
+    wh = fresh_warehouse(spark, folder, "stream_silent_assets")
+    silence.start_silence_alerts(wh, wh.seed.path("stg_production_hourly")).awaitTermination()
+    return silence.silent_assets(wh)

@@ -62,8 +62,8 @@ def overlapping_pairs(incidents: DataFrame) -> DataFrame:
         F.timestamp_diff("SECOND", o_start, o_end).alias("overlap_seconds"))
 
 
-def merge_chains(incidents: DataFrame) -> DataFrame:
-    """Merge each asset's overlapping or touching closed intervals into outages.
+def number_chains(incidents: DataFrame) -> DataFrame:
+    """Each asset's closed intervals with ``outage_no``, equal for those that overlap or touch, directly or through others.
 
     Gaps-and-islands with a running maximum of end times, computed without
     a window over a whole asset: incidents are bucketed by (asset, start
@@ -88,9 +88,13 @@ def merge_chains(incidents: DataFrame) -> DataFrame:
     heads = flagged.groupBy("asset_id", "bucket").agg(F.sum("_head").alias("_bheads"))
     heads_before = heads.select("asset_id", "bucket", F.coalesce(F.sum("_bheads").over(prior), F.lit(0)).alias("_hb"))
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = (flagged.join(heads_before, ["asset_id", "bucket"])
-                .withColumn("outage_no", F.col("_hb") + F.sum("_head").over(upto)))
-    return numbered.groupBy("asset_id", "outage_no").agg(
+    return (flagged.join(heads_before, ["asset_id", "bucket"])
+            .select("event_id", "asset_id", "start_dt", "end_dt", (F.col("_hb") + F.sum("_head").over(upto)).alias("outage_no")))
+
+
+def merge_chains(incidents: DataFrame) -> DataFrame:
+    """Each asset's overlapping or touching closed intervals merged into outages."""
+    return number_chains(incidents).groupBy("asset_id", "outage_no").agg(
         F.min("start_dt").alias("outage_start"), F.max("end_dt").alias("outage_end"),
         F.count(F.lit(1)).alias("n_incidents"), F.min("event_id").alias("first_event_id"))
 

@@ -59,6 +59,7 @@ LAYOUTS: dict[str, Layout] = {
     "staged_files": Layout("batches"),
     "removed_incidents": Layout("batches"),
     "left_out_readings": Layout("batches"),
+    "silence_alerts": Layout("batches"),
 }
 WHOLE = "all"
 

@@ -53,7 +53,8 @@ def staged_stream(wh: Warehouse, source: str, schema, max_files: int = MAX_FILES
     return reader.parquet(stream_path(source))
 
 
-def _start(df: DataFrame, wh: Warehouse, name: str, each, checkpoint: str | None) -> StreamingQuery:
+def start_stream(df: DataFrame, wh: Warehouse, name: str, each, checkpoint: str | None) -> StreamingQuery:
+    """Run ``each`` on every micro-batch until all that has landed is consumed."""
     location = checkpoint or f"{wh.root}/_streams/{name}"
     return (df.writeStream.queryName(f"{name}-{abs(hash(wh.root)) % 10**8}")
             .foreachBatch(each).option("checkpointLocation", location)
@@ -76,7 +77,7 @@ def start_production_load(wh: Warehouse, source: str, max_files: int = MAX_FILES
             etl.write_rejects(wh, production_reject_log(classified), batch_label(name, epoch), run_ts)
             etl.upsert_production(wh, valid_readings(classified), latest_load_wins=True)
 
-    return _start(staged_stream(wh, source, schemas.STG_PRODUCTION, max_files), wh, name, each, checkpoint)
+    return start_stream(staged_stream(wh, source, schemas.STG_PRODUCTION, max_files), wh, name, each, checkpoint)
 
 
 def start_downtime_load(wh: Warehouse, source: str, max_files: int = MAX_FILES,
@@ -92,7 +93,7 @@ def start_downtime_load(wh: Warehouse, source: str, max_files: int = MAX_FILES,
             etl.write_rejects(wh, downtime_reject_log(classified), label, run_ts)
             etl.append_incidents(wh, valid_incidents(classified), label)
 
-    return _start(staged_stream(wh, source, schemas.STG_DOWNTIME, max_files), wh, name, each, checkpoint)
+    return start_stream(staged_stream(wh, source, schemas.STG_DOWNTIME, max_files), wh, name, each, checkpoint)
 
 
 def appended_incidents(wh: Warehouse, name: str = "downtime") -> DataFrame:
