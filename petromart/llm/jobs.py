@@ -56,10 +56,16 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page's URL; rules are mined from pages judged toxic or of bad quality."""
-    labels = read_table(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return url_filter.judge_urls(read_table(spark, folder, "pages"), labels, URL_POLICY).drop("confidence")
+    """Verdict on every page's URL; rules are mined from pages that show documents judged toxic or of bad quality."""
+    pages = read_table(spark, folder, "pages")
+    judged = url_filter.page_labels(pages, read_table(spark, folder, "labels"))
+    bad = judged.select("page_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return url_filter.judge_urls(pages, bad, URL_POLICY).drop("confidence")
+
+
+def page_verdict_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that judge web pages, by the documents that the pages show."""
+    return url_filter.page_labels(read_table(spark, folder, "pages"), read_table(spark, folder, "labels"))
 
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:

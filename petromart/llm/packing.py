@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from petromart.llm.storage import store
 # How rank-file vocabularies split a text before merging (published with them).
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Fillings looked at for one sequence before the best so far is taken.
-SEARCH_STEPS = 20_000
+# The library's pattern matcher gives up on white space of around a million characters; such runs are cut out from this length on.
+_LONG_SPACE = regex.compile(r"\s{100000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,21 +56,30 @@ def _completion(room: int, counts: dict[int, int], lengths: list[int]) -> list[t
     Fillings are enumerated with longer pieces first, so one that another
     dominates (a piece swapped for shorter ones) comes later and must waste
     less to count.  The first descent is the best-fit filling; branches whose
-    waste cannot fall below the incumbent's are cut.
+    waste cannot fall below the incumbent's are cut.  What a branch can still
+    fill is known exactly, so every branch that is followed improves on the
+    incumbent.
     """
-    below = np.cumsum([n * counts[n] for n in reversed(lengths)])[::-1].tolist() + [0]
+    # Bit n of fills[i] says whether pieces of lengths[i:] can fill exactly n.
+    fills, whole = [1], (1 << room + 1) - 1
+    for n in reversed(lengths):
+        sums, pieces, some = fills[-1], min(counts[n], room // n), 1
+        while pieces:  # 1, 2, 4, ... pieces at once, then what is left over
+            some = min(some, pieces)
+            sums |= sums << some * n & whole
+            pieces, some = pieces - some, 2 * some
+        fills.append(sums)
+    fills.reverse()
     best: list[tuple[int, int]] = []
-    best_waste, steps = room, 0
+    best_waste = room
     stack = [(0, room, ())]
-    while stack and best_waste and steps < SEARCH_STEPS:
+    while stack and best_waste:
         at, left, taken = stack.pop()
-        steps += 1
         if left < best_waste:
             best, best_waste = list(taken), left
-        # The rest cannot fill more than what it holds.
         while at < len(lengths) and lengths[at] > left:
             at += 1
-        if at == len(lengths) or left - below[at] >= best_waste:
+        if left - (fills[at] & (1 << left + 1) - 1).bit_length() + 1 >= best_waste:
             continue
         n = lengths[at]
         most = min(counts[n], left // n)
@@ -98,6 +108,32 @@ def plan_fillings(counts: dict[int, int], size: int) -> list[Filling]:
     return plan
 
 
+class TextEncoder:
+    """Token ids of texts by the tokenizer library, also of those its pattern matcher cannot take."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        import tiktoken
+
+        self.usual = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.usual.encode(text, allowed_special="all")
+        except ValueError:
+            return [i for part in (self.special.split(text) if self.special else [text]) for i in self._encode_long(part)]
+
+    def _encode_long(self, text: str) -> list[int]:
+        """White space is one word, except that its last character belongs to what follows."""
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.usual.encode(text[at:run.start()], allowed_special="all") + self.unsplit.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.usual.encode(text[at:], allowed_special="all")
+
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, own long"
 
 
@@ -111,15 +147,14 @@ def tokenised_pieces(documents: DataFrame, ranks: dict[bytes, int], size: int, e
     held = documents.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
         from pyspark import TaskContext
 
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=held.value, special_tokens=special or {})
+        encoder = TextEncoder(held.value, special or {})
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or ""), end_id], "<u4")
                 head = len(ids) % size or size
                 for piece, start in enumerate([0, *range(head, len(ids), size)]):
                     own = ids[start:start + size if piece else head]

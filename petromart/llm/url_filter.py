@@ -4,6 +4,11 @@ Association rules are mined with FP-growth from the parts of labelled URLs:
 which combinations of host names, path parts and endings go with pages that
 were judged bad.  Rules with enough support and confidence are matched through
 an inverted index that lists each rule under its rarest part.
+
+FP-growth lists every combination of parts that often go together, which
+explodes on deep paths.  So it gets only what a combination can decide: a part
+that is telling by itself is a rule already, one that few bad URLs have is in
+none, and parts that always occur together count as one.
 """
 
 from __future__ import annotations
@@ -11,10 +16,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petromart.llm.storage import store
+from petromart.operators.joins import join_group_facts
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BAD = "verdict:block"
@@ -63,21 +69,38 @@ def policy_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tup
     return (none, none) if rule is None else (rule, verdict)
 
 
-def mine_rules(parts: DataFrame, params: MiningParams = MiningParams()) -> DataFrame:
-    """(part, parts, confidence): mined rules for bad URLs, each listed under its rarest part.
+def mine_rules(parts: DataFrame, params: MiningParams = MiningParams()) -> tuple[DataFrame, DataFrame]:
+    """((part, item), (item, items, confidence)): what each part counts as, and the rules for bad URLs over such items.
 
-    ``parts`` has a row for each labelled URL: parts (distinct texts) and bad (boolean).
+    ``parts`` has a row for each labelled URL: parts (distinct texts) and bad
+    (boolean).  A rule fits a URL that has a part for each of its ``items``; it
+    is listed under its rarest one.
     """
-    baskets = store(parts.select(F.when(F.col("bad"), F.array_append("parts", _BAD)).otherwise(F.col("parts")).alias("items")), "labelled-urls")
+    kinds = store(parts.groupBy("parts").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad")), "labelled-urls")
+    each = kinds.select(F.explode("parts").alias("part"), "n", "n_bad", F.xxhash64("parts").cast("decimal(20,0)").alias("mark"))
+    # Parts with equal marks stand in the same URLs.
+    known = (each.groupBy("part").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), F.sum("mark").alias("mark"))
+             .where(F.col("n_bad") >= params.min_urls).withColumn("confidence", F.col("n_bad") / F.col("n"))
+             .withColumn("telling", F.col("confidence") >= params.min_confidence))
+    together = Window.partitionBy("telling", "n", "n_bad", "mark")
+    known = store(known.withColumn("item", F.min("part").over(together)), "url-parts")
+    items = known.select("part", "item")
+    telling = known.where("telling").select("item", F.array("item").alias("items"), "confidence").distinct()
+
+    open_parts = known.where("not telling").select(F.col("part").alias("_part"), "item")
+    mixed = (kinds.select("parts", "n", "n_bad", F.explode("parts").alias("_part")).join(open_parts, "_part")
+             .groupBy("parts", "n", "n_bad").agg(F.collect_set("item").alias("items")))
+    copies = F.concat(F.array_repeat(F.array_append("items", _BAD), F.col("n_bad").cast("int")), F.array_repeat("items", (F.col("n") - F.col("n_bad")).cast("int")))
+    baskets = store(mixed.select(F.explode(copies).alias("items")), "mixed-urls")
     # Half a URL less keeps rounding from asking for one more; a support of 1 is the most that can be asked for.
     n, least = max(1, baskets.count()), params.min_urls - 0.5
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / n), minConfidence=params.min_confidence).fit(baskets)
     rules = (model.associationRules.where((F.col("consequent")[0] == _BAD) & (F.col("support") * n >= least))
-             .select(F.array_sort("antecedent").alias("parts"), "confidence"))
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("part"), "freq")
-    return (rules.withColumn("part", F.explode("parts")).join(single, "part")
-            .groupBy("parts", "confidence").agg(F.min(F.struct("freq", "part"))["part"].alias("part"))
-            .select("part", "parts", "confidence"))
+             .select(F.array_sort("antecedent").alias("items"), "confidence"))
+    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    rarest = (rules.withColumn("item", F.explode("items")).join(single, "item")
+              .groupBy("items", "confidence").agg(F.min(F.struct("freq", "item"))["item"].alias("item")))
+    return items, telling.unionByName(rarest.select("item", "items", "confidence"))
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]], params: MiningParams = MiningParams()) -> DataFrame:
@@ -91,14 +114,36 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]]
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("parts", url_parts(F.col("host"), F.col("path")))
     labels = labels.where("page_id is not null and bad is not null").select(F.col("page_id").alias("_page"), "bad")
-    mined = mine_rules(pages.join(labels, F.col("page_id") == F.col("_page")).where(F.size("parts") > 0).select("parts", "bad"), params)
+    items, mined = mine_rules(pages.join(labels, F.col("page_id") == F.col("_page")).where(F.size("parts") > 0).select("parts", "bad"), params)
 
     # URLs that differ in numbers only have equal parts, so each kind of URL is matched once.
-    kinds = pages.select(F.col("parts").alias("kind")).distinct()
-    matched = (kinds.select("kind", F.explode("kind").alias("part")).join(mined, "part")
-               .where(F.size(F.array_except("parts", "kind")) == 0)
+    kinds = pages.select(F.col("parts").alias("kind")).distinct().select("kind", F.explode("kind").alias("part"))
+    known = (join_group_facts(kinds, items, "part", "kind").groupBy("kind").agg(F.collect_set("item").alias("has"))
+             .select("kind", "has", F.explode("has").alias("item")))
+    matched = (known.join(mined, "item").where(F.size(F.array_except("items", "has")) == 0)
                .groupBy("kind").agg(F.max("confidence").alias("confidence")))
     rule, verdict = policy_rule(F.col("host"), F.col("path"), rules)
     return (pages.join(matched, F.col("parts") == F.col("kind"), "left")
             .select("page_id", "host", "path", rule.alias("rule"),
                     F.coalesce(verdict, F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"), "confidence"))
+
+
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(page_id, doc_id, quality, toxic): the labels that judge web pages, those of the documents that the pages show.
+
+    A page shows the document whose number ends the path of its URL, as in
+    http://m.example.com/en/98.html?page=2.  Its own page_id says nothing about
+    that.  Pages without a URL, a number or a label have no row, and one label
+    may judge several pages.
+    """
+    _, path = host_and_path(F.col("url"))
+    shown = pages.select("page_id", F.regexp_extract(path, r"/([0-9]+)(?:[.]html)?/?$", 1).alias("_number"))
+    shown = shown.select("page_id", F.expr("try_cast(nullif(_number, '') as long)").alias("doc_id")).where("doc_id is not null")
+    return shown.join(labels.select("doc_id", "quality", "toxic"), "doc_id").select("page_id", "doc_id", "quality", "toxic")
+
+
+PAGE_LABELS_SQL = r"""
+SELECT page_id, doc_id, quality, toxic
+FROM (SELECT page_id, regexp_extract(split_part(split_part(url, '?', 1), '#', 1), '://[^/]*/(.*/)?([0-9]+)([.]html)?/?$', 2) AS number FROM pages) p
+JOIN labels l ON TRY_CAST(nullif(number, '') AS BIGINT) = l.doc_id
+"""

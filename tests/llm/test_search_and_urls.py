@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from petromart.llm.chat import conversation_digests, escape, format_conversations, many_lines, one_line, unescape
 from petromart.llm.neighbours import SearchParams, nearest_neighbours
 from petromart.llm.templates import TemplateError, _Template, compile_template, fold_body
-from petromart.llm.url_filter import judge_urls
+from petromart.llm.url_filter import MiningParams, judge_urls, page_labels
 
 VECTOR = "vec_id long, embedding array<float>, rank string"
 
@@ -82,6 +83,43 @@ def test_mined_rules_need_a_number_of_urls_not_a_share(spark):
         assert {r.page_id for r in judge_urls(some, labels, []).where("verdict = 'block'").collect()} == set(range(15))
 
 
+def test_deep_addresses_are_judged(spark):
+    """A path of 30 steps has a billion combinations; neither bad sites nor good ones may make them all."""
+    deep = "/".join(f"step{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(30))
+    urls = [f"http://bad.biz/{deep}/{i}" for i in range(12)] + [f"http://good{i % 3}.org/{deep[6:]}/{i}" for i in range(60)]
+    urls += [f"http://half.org/{deep[12:]}/{'ab'[i % 2]}/{i}" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.range(len(urls)).selectExpr("id as page_id", "id < 12 or (id >= 72 and id % 2 = 0) as bad")
+    blocked = {r.page_id for r in judge_urls(pages, labels, []).where("verdict = 'block'").collect()}
+    assert blocked == {i for i in range(len(urls)) if i < 12 or (i >= 72 and i % 2 == 0)}
+
+
+def covered(urls, bad, least, share):
+    """URLs that hold some combination of parts with enough bad ones, all combinations tried."""
+    sets = [frozenset(u.split("://")[1].split("/")) for u in urls]
+    combos = {frozenset(c) for s in sets for k in range(1, len(s) + 1) for c in combinations(sorted(s), k)}
+    rules = [c for c in combos if (n := sum(b for s, b in zip(sets, bad) if c <= s)) >= least and n >= share * sum(c <= s for s in sets)]
+    return {i for i, s in enumerate(sets) if any(c <= s for c in rules)}
+
+
+def test_mined_rules_equal_all_combinations(spark):
+    rng = np.random.default_rng(12)
+    urls = [f"http://{rng.choice(list('abc'))}/" + "/".join(f"p{x}" for x in rng.permutation(list("defgh"))[:rng.integers(1, 4)]) for _ in range(240)]
+    bad = [("pd" in u and "pe" in u or "//b/" in u and "pf" in u) != (rng.random() < 0.1) for u in urls]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, bool(b)) for i, b in enumerate(bad)], "page_id long, bad boolean")
+    blocked = {r.page_id for r in judge_urls(pages, labels, [], MiningParams(min_urls=8, min_confidence=0.75)).where("verdict = 'block'").collect()}
+    assert blocked == covered(urls, bad, 8, 0.75) and 20 < len(blocked) < 200
+
+
+def test_labels_follow_the_document_that_a_page_shows(spark):
+    urls = ["http://m.x.com/en/98.html?page=2", "http://y.org/98/", "http://98", "http://y.org/a98", "http://y.org/98/a", None, "98", "http://y.org/7#98", "http://y.org/" + "9" * 30]
+    pages = spark.createDataFrame([(i, u, 1) for i, u in enumerate(urls)], "page_id long, url string, quality int")
+    labels = spark.createDataFrame([(98, 1, None), (7, None, 0), (3, 1, 1)], "doc_id long, quality int, toxic int")
+    assert sorted(map(tuple, page_labels(pages, labels).collect())) == [(0, 98, 1, None), (1, 98, 1, None), (7, 7, None, 0)]
+    assert page_labels(pages.limit(0), labels).count() == 0
+
+
 def test_no_pages_or_labels(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     labels = spark.createDataFrame([], "page_id long, bad boolean")

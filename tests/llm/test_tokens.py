@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import tiktoken
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from petromart.llm.bpe import Encoder, decode_documents, encode_documents
 from petromart.llm.jobs import pack_for_training
-from petromart.llm.packing import SPLIT_PATTERN, pack_documents, plan_fillings
+from petromart.llm.packing import SPLIT_PATTERN, TextEncoder, pack_documents, plan_fillings
 
 ODD = [None, "", "a", "aaaaaaa" * 40, "it's  two\n\n\n words ", "日本語 🙂🙂 ßé", "=-" * 300, "<|endoftext|>", "x" * 200_000]
 
@@ -90,3 +90,31 @@ def test_plan_is_optimal_where_pairs_must_match():
     plan = plan_fillings({60: 5, 40: 5, 55: 3, 45: 3, 10: 0}, 100)
     assert sum(f.times for f in plan) == 8
     assert sum(f.times for f in plan_fillings({6: 3, 5: 2, 4: 2, 3: 2, 2: 1}, 10)) == 5
+
+
+def test_very_long_white_space_is_packed(documents, ranks):
+    """Runs that the library's pattern matcher gives up on; ids equal those of the corpus encoder."""
+    texts = ["\n" * 2_000_000, "a  b" + " " * 1_200_000 + "x  ", "\t" * 1_100_000 + "\n\u2003é", "plain"]
+    docs = documents(list(enumerate(texts)))
+    own = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in encode_documents(docs, ranks).collect()}
+    got = {r.doc_id: TextEncoder(ranks, {}).encode(texts[r.doc_id]) for r in docs.collect()}
+    assert got == own
+    packed = pack_documents(docs, ranks).collect()
+    assert {i: sum(r.length for r in packed if r.doc_id == i) for i in own} == {i: len(ids) + 1 for i, ids in own.items()}
+
+
+def test_every_filling_wastes_as_little_as_any_could():
+    rng = random.Random(6)
+    for _ in range(200):
+        counts = {rng.randrange(1, 30): rng.randrange(1, 4) for _ in range(rng.randrange(1, 6))}
+        left = Counter(counts)
+        for filling in plan_fillings(counts, 30):
+            for _ in range(filling.times):
+                first = max(n for n, c in left.items() if c)
+                rest = [n for n, c in (left - Counter([first])).items() for _ in range(c)]
+                sums = {0}
+                for n in rest:
+                    sums |= {s + n for s in sums if s + n <= 30 - first}
+                assert sum(n * k for n, k in filling.parts) == first + max(sums)
+                left -= Counter(dict(filling.parts))
+        assert not +left
