@@ -2,8 +2,9 @@
 
 Fixed rules take out texts that no corpus wants.  For the rest, quantile
 sketches of a few measures are kept for each language and source, and a text
-far outside the usual range of its own group goes.  Sketches of small groups
-are merged into one for their language.
+far outside the usual range of its own group goes.  The sketches of a language's
+groups are merged too, and the smaller a group is, the more its limits follow
+those of its language.
 """
 
 from __future__ import annotations
@@ -27,15 +28,15 @@ class RuleParams:
     """Fixed: at least ``min_words`` words, at most ``max_repeat_percent`` of them in repeated 3-word windows.
 
     Adaptive: a measure may lie ``reach`` interquartile ranges, and its slack in
-    MEASURES, above the upper quartile of its language and source, or of its
-    language where the group has under ``min_group`` texts.  Words may be as
-    much too short as too long.
+    MEASURES, above the upper quartile of its language and source.  The limits of
+    a group of n texts count n times and those of its language ``language_weight``
+    times.  Words may be as much too short as too long.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     reach: float = 3.0
-    min_group: int = 200
+    language_weight: int = 200
 
 
 def _repeat_words(words: Column) -> Column:
@@ -74,10 +75,14 @@ def _limits(measured: DataFrame, p: RuleParams) -> DataFrame:
     merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(*(F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES))
     limits = []
     for m, slack in MEASURES.items():
-        sketch = F.when(F.col("n") >= p.min_group, F.col(m)).otherwise(F.col(f"_{m}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        low = q1 - p.reach * (q3 - q1) - slack if m == "chars_per_word" else F.lit(0.0)
-        limits += [low.alias(f"{m}_low"), (q3 + p.reach * (q3 - q1) + slack).alias(f"{m}_high")]
+        lows, highs = [], []
+        for sketch in (m, f"_{m}"):
+            q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            lows.append(q1 - p.reach * (q3 - q1) - slack if m == "chars_per_word" else F.lit(0.0))
+            highs.append(q3 + p.reach * (q3 - q1) + slack)
+        for name, (own, of_language) in {"low": lows, "high": highs}.items():
+            blended = (F.col("n") * own + p.language_weight * of_language) / (F.col("n") + p.language_weight)
+            limits.append(blended.alias(f"{m}_{name}"))
     return (sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
             .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits))
 

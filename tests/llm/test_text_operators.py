@@ -99,10 +99,22 @@ def test_limits_follow_each_group(documents):
     rows += [(100 + i, " | ".join(prose(rng, 1) for _ in range(80)), "en", "tables") for i in range(300)]  # tables are usual here
     rows += [(500, " | ".join(prose(rng, 1) for _ in range(80)), "fr", "prose"), (501, prose(rng, 80), None, None)]
     rows += [(1000 + i, prose(rng, 80), "fr", "prose") for i in range(60)]
-    kept = {r.doc_id for r in keep_good_documents(documents(rows), RuleParams(min_group=50)).collect()}
+    kept = {r.doc_id for r in keep_good_documents(documents(rows), RuleParams(language_weight=50)).collect()}
     assert kept == {r[0] for r in rows} - {500}
 
 
+def test_limits_change_smoothly_with_the_size_of_a_group(documents):
+    """A text as unusual as this one is judged alike in groups of 199 and 200 texts."""
+    rng = random.Random(3)
+    base = [(i, prose(rng, 80), "en", "wide") for i in range(400)]
+    marked = [" ".join(w + "|" * (k < marks) for k, w in enumerate(prose(rng, 80).split())) for marks in range(0, 80, 4)]
+    kept = []
+    for n in (199, 200):
+        rows = base + [(1000 + i, marked[i % 5], "en", "own") for i in range(n)] + [(5000 + i, text, "en", "own") for i, text in enumerate(marked)]
+        kept.append({r.doc_id for r in keep_good_documents(documents(rows)).where("doc_id >= 5000").collect()})
+    assert kept[0] == kept[1] and 0 < len(kept[0]) < len(marked)
+
+
 def test_rows_are_kept_by_their_own_text(documents):
     rng = random.Random(6)
     good = [prose(rng, 80) for _ in range(30)]
