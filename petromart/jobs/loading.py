@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from petromart import schemas
 from petromart.jobs.common import fresh_warehouse, read
 from petromart.operators.validation import classify_readings
-from petromart.plans import etl, history, incremental, kpi_refresh, summary, wells
+from petromart.plans import corrections, etl, history, incremental, kpi_refresh, summary, wells
 from petromart.session import scratch_dir
 from petromart.sources.warehouse import Warehouse
 
@@ -184,3 +184,27 @@ def hub_volume_allocation(spark: SparkSession, folder: str) -> DataFrame:
         wh.replace(wells.ALLOCATED, shares)
         wh.replace(wells.UNALLOCATED, apart)
     return wh.read(wells.ALLOCATED)
+
+
+# The faulty source taken back by the sample withdrawal, and when it arrived.
+FAULTY_SOURCE = "upper(trim(source_system)) = 'SCADA_B' and load_dtm >= timestamp_ntz'2025-10-01' and load_dtm < timestamp_ntz'2025-10-15'"
+
+
+def withdraw_faulty_source(spark: SparkSession, folder: str, faulty: str = FAULTY_SOURCE) -> DataFrame:
+    """Readings of a faulty source taken back after a load, with what stands in their place."""
+    wh = fresh_warehouse(spark, folder, "withdraw_faulty_source")
+    before = wh.read("fact_production_hourly")
+    etl.load_production(wh)
+    return corrections.withdraw_readings(wh, F.expr(faulty), before)
+
+
+def replay_rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that a load rejected, loaded once names and calendar are repaired."""
+    wh = fresh_warehouse(spark, folder, "replay_rejected_readings")
+    return corrections.replay_rejected_readings(wh, etl.load_production(wh).classified)
+
+
+def archive_loaded_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Both loads, then what they processed moved to the archive; rows moved per feed and month."""
+    wh = fresh_warehouse(spark, folder, "archive_loaded_staging")
+    return corrections.archive_loaded_staging(wh, etl.run_etl(wh))

@@ -44,7 +44,11 @@ def classify_readings(staged: DataFrame, dim_asset: DataFrame, dim_date: DataFra
     Raw columns are kept for the error log; parsed volumes are ``oil_n``,
     ``gas_n`` and ``water_n``.  ``err_code`` is NULL for a valid reading.
     """
-    matched = resolve_asset(staged, dim_asset)
+    return judge_readings(resolve_asset(staged, dim_asset), dim_date)
+
+
+def judge_readings(matched: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The same for readings whose ``asset_id`` is known already (NULL where no asset was found)."""
     parsed = matched.withColumns({
         "prod_dt": parse_timestamp("prod_ts"),
         "oil_n": parse_volume("oil_bbl"),

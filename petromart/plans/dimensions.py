@@ -12,8 +12,12 @@ from petromart.functions.expressions import date_key
 
 def build_dim_date(spark: SparkSession, from_date: date | str, to_date: date | str) -> DataFrame:
     """One calendar row per day of [from_date, to_date]: key, date, year, month, day, three-letter day name."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(str(from_date)).cast("date"),
-                                                      F.lit(str(to_date)).cast("date"))).alias("full_date"))
+    return calendar_rows(spark.range(1).select(F.explode(F.sequence(F.lit(str(from_date)).cast("date"),
+                                                                    F.lit(str(to_date)).cast("date"))).alias("full_date")))
+
+
+def calendar_rows(days: DataFrame) -> DataFrame:
+    """The calendar rows of the given days (full_date)."""
     return days.select(
         date_key("full_date").alias("date_key"), "full_date",
         F.year("full_date").cast("smallint").alias("year_num"),

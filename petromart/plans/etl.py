@@ -59,6 +59,8 @@ class LoadResult:
     batch: str
     touched_days: list[int] = field(default_factory=list)
     rows: DataFrame | None = None
+    # Every staged row as the load judged it, stored.
+    classified: DataFrame | None = None
 
 
 def batch_name(prefix: str, rows: DataFrame, by: tuple[str, ...] = ("load_id",)) -> str:
@@ -137,7 +139,7 @@ def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str
         classified = freeze(classify_readings(staged, wh.read("dim_asset"), wh.read("dim_date")))
         write_rejects(wh, production_reject_log(classified), batch, run_ts)
         touched, rows = upsert_production(wh, valid_readings(classified))
-    return LoadResult(batch, touched, rows)
+    return LoadResult(batch, touched, rows, classified)
 
 
 def production_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -175,29 +177,36 @@ def fill_shut_in_hours(wh: Warehouse) -> DataFrame:
 REMOVED_INCIDENTS = "removed_incidents"
 
 
+def take_out(wh: Warehouse, table: str, removed: DataFrame, key: str) -> None:
+    """Take the rows named by ``removed`` (stored rows with ``key`` and ``batch``) out of a table kept by load batch.
+
+    Only the batches that lose rows are written anew, so later reruns of a batch still replace its own rows.
+    """
+    stored = wh.read_storage(table)
+    with wh.together():
+        for row in removed.select("batch").distinct().collect():  # one for each load
+            of_batch = F.col("batch").eqNullSafe(F.lit(row["batch"]))
+            left = stored.where(of_batch).join(removed.where(of_batch).select(key), key, "left_anti").select(*stored.columns)
+            if row["batch"] is None:
+                wh.replace_seed(table, left)
+            else:
+                wh.replace_batch(table, left, row["batch"])
+
+
 def remove_repeated_incidents(wh: Warehouse) -> DataFrame:
     """Keep one of the stored incidents that differ in ``event_id`` only, the one with the lowest; returns the others.
 
     They are what an accidental second load leaves.  The removed rows move to
-    the table ``removed_incidents``.  Only the load batches that lose rows are
-    written anew, so later reruns of a batch still replace its own rows.
+    the table ``removed_incidents``.
     """
     stored = wh.read_storage("fact_downtime_events")
     columns = schemas.columns("fact_downtime_events")
     first = stored.groupBy(*(c for c in columns if c != "event_id")).agg(F.min("event_id").alias("event_id")).select("event_id")
     removed = freeze(stored.join(first, "event_id", "left_anti").select(*stored.columns))
-    batches = [r["batch"] for r in removed.select("batch").distinct().collect()]  # one for each load
-    with wh.together():
-        for batch in batches:
-            of_batch = F.col("batch").eqNullSafe(F.lit(batch))
-            left = stored.where(of_batch).join(removed.where(of_batch).select("event_id"), "event_id", "left_anti").select(*stored.columns)
-            if batch is None:
-                wh.replace_seed("fact_downtime_events", left)
-            else:
-                wh.replace_batch("fact_downtime_events", left, batch)
-        if batches:
-            name = batch_name("removed", removed.select(F.col("event_id").alias("load_id")))
-            wh.replace_batch(REMOVED_INCIDENTS, removed.select(*columns), name)
+    if not removed.isEmpty():
+        with wh.together():
+            take_out(wh, "fact_downtime_events", removed, "event_id")
+            wh.replace_batch(REMOVED_INCIDENTS, removed.select(*columns), batch_name("removed", removed, ("event_id",)))
     return removed.select(*columns)
 
 
@@ -225,7 +234,7 @@ def load_downtime(wh: Warehouse, staged: DataFrame | None = None, run_ts: str |
         classified = freeze(classify_incidents(staged, wh.read("dim_asset")))
         write_rejects(wh, downtime_reject_log(classified), batch, run_ts)
         touched, rows = append_incidents(wh, valid_incidents(classified), batch)
-    return LoadResult(batch, touched, rows)
+    return LoadResult(batch, touched, rows, classified)
 
 
 @dataclass

@@ -60,6 +60,9 @@ LAYOUTS: dict[str, Layout] = {
     "removed_incidents": Layout("batches"),
     "left_out_readings": Layout("batches"),
     "silence_alerts": Layout("batches"),
+    "withdrawn_readings": Layout("batches", ("load_id",)),
+    "archived_readings": Layout("batches", ("month", "load_id")),
+    "archived_incidents": Layout("batches", ("month", "load_id")),
 }
 WHOLE = "all"
 
@@ -228,6 +231,10 @@ class Warehouse:
             return max(start + taken for start, taken in table["ids"].values())
         return self.max_value(name, column)
 
+    def reserve_ids(self, name: str, upto: int) -> None:
+        """Number later batches after ``upto``, also when the rows that had these ids are gone."""
+        self._put(name, {}, ids={"reserved": [0, upto]})
+
     def max_value(self, name: str, column: str) -> int:
         """Greatest value of an integer column (0 for an empty table)."""
         return int(self.read(name).agg(F.max(column)).first()[0] or 0)
