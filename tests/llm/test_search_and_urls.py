@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
 from petromart.llm.chat import conversation_digests, escape, format_conversations, many_lines, one_line, unescape
 from petromart.llm.neighbours import SearchParams, nearest_neighbours
 from petromart.llm.templates import TemplateError, _Template, compile_template, fold_body
-from petromart.llm.url_filter import MiningParams, judge_urls, page_labels
+from petromart.llm.storage import read_table
+from petromart.llm.url_filter import PAGE_LABELS_SQL, MiningParams, judge_urls, page_labels
+from tests.compare import assert_matches_sql
 
 VECTOR = "vec_id long, embedding array<float>, rank string"
 
@@ -120,6 +123,14 @@ def test_labels_follow_the_document_that_a_page_shows(spark):
     assert page_labels(pages.limit(0), labels).count() == 0
 
 
+def test_page_labels_match_sql(spark, folder):
+    pages, labels = (read_table(spark, folder, t) for t in ("pages", "labels"))
+    con = duckdb.connect()
+    for name in ("pages", "labels"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    assert_matches_sql(page_labels(pages, labels), con, PAGE_LABELS_SQL)
+
+
 def test_no_pages_or_labels(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     labels = spark.createDataFrame([], "page_id long, bad boolean")
