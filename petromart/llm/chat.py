@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petromart.llm.templates import compile_template
+from petromart.llm.templates import OnePass, compile_template
 
 TURN_TEMPLATE = (
     "{% for message in messages %}<|im_start|>{{ message.role | line | escape }}\n"
@@ -48,9 +48,14 @@ def many_lines(text: str) -> str:
 FILTERS = {"escape": escape, "line": one_line, "trim": str.strip, "lower": str.lower, "upper": str.upper}
 
 
-def format_conversations(conversations: DataFrame, template: str = TURN_TEMPLATE) -> DataFrame:
+def format_conversations(conversations: DataFrame, template: str = TURN_TEMPLATE, **values: str | bool) -> DataFrame:
     """(conv_id, part, formatted, loss): every conversation rendered by ``template``.
 
+    The template sees ``messages``, each with role and content, and ``values``;
+    of the names that chat templates expect, ``bos_token`` and ``eos_token``
+    are empty and ``add_generation_prompt`` is false unless given.  A
+    conversation that the template refuses fails the job.
+
     ``conversations`` has a row for each turn: conv_id, turn, role, text.
     ``formatted`` is the text and ``loss`` the spans (start, length) of it under
     a generation marker; long conversations continue in further parts, which
@@ -59,6 +64,7 @@ def format_conversations(conversations: DataFrame, template: str = TURN_TEMPLATE
     A NULL role or text is empty; rows without conv_id are one conversation.
     Other columns are ignored.
     """
+    given = {"bos_token": "", "eos_token": "", "add_generation_prompt": False} | values
     compile_template(template, FILTERS)  # a bad template fails here, not on an executor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +84,7 @@ def format_conversations(conversations: DataFrame, template: str = TURN_TEMPLATE
         while following:
             conv_id, part, texts, loss, length = following[0], 0, [], [], 0
             turns = messages(conv_id)
-            for generated, text in render(messages=turns):
+            for generated, text in render(messages=OnePass(turns), **given):
                 if generated and text:
                     loss.append({"start": length, "length": len(text)})
                 texts.append(text)

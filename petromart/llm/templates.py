@@ -3,13 +3,19 @@
 Templates hold text, ``{{ expressions }}`` and the blocks ``for``, ``if`` /
 ``elif`` / ``else``, ``set`` and ``generation`` (text the model is to learn).
 A template sees only the values passed to it: names, the keys of mappings,
-literals, comparisons, ``and`` / ``or`` / ``not``, ``+`` on texts and numbers,
-and the filters handed to the compiler.  There are no calls and no Python
-attributes.
+items by number (``messages[0]``, ``messages[1:]``), literals, comparisons,
+``and`` / ``or`` (which stop at the first deciding value) / ``not``, ``+`` on
+texts and numbers, ``%`` on numbers, ``is defined`` and ``is none``, and the
+filters handed to the compiler.  Of calls there are ``text.strip()`` and
+``raise_exception(text)``; there are no Python attributes.
+
+As chat templates expect, a line break right after a block tag and spaces
+before one that begins its line are left out.
 
 A template is parsed into a syntax tree, constant parts are folded, and the
 rest becomes nested Python closures.  Rendering is lazy: it pulls messages one
-at a time, so a conversation of any length needs the memory of a few turns.
+at a time, so a conversation of any length needs the memory of a few turns
+(see ``OnePass``).
 """
 
 from __future__ import annotations
@@ -18,18 +24,47 @@ import operator
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 
 Filters = Mapping[str, Callable[[str], str]]
 Piece = tuple[bool, str]  # whether the text is under a generation marker, and the text
 
 _TAGS = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.S)
-_TOKENS = re.compile(r"""\s*(?:(?P<text>'[^']*'|"[^"]*")|(?P<number>\d+)|(?P<name>[A-Za-z_]\w*)|(?P<sign>==|!=|[-+|.()\[\]=]))""")
-_CONSTANTS = {"true": True, "false": False, "none": None}
+_TOKENS = re.compile(r"""\s*(?:(?P<text>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(?P<number>\d+)|(?P<name>[A-Za-z_]\w*)|(?P<sign>==|!=|[-+%|.:()\[\]=]))""", re.S)
+_CONSTANTS = {name: value for word, value in (("true", True), ("false", False), ("none", None)) for name in (word, word.capitalize())}
+_ESCAPED = {"n": "\n", "t": "\t", "r": "\r"}
 
 
 class TemplateError(ValueError):
-    """The template breaks the rules of the language, or asks for a value that is not there."""
+    """The template breaks the rules of the language, refuses its input, or asks for a value that is not there."""
+
+
+class MissingValue(TemplateError):
+    """A name, key or item that is not there."""
+
+
+class OnePass:
+    """Items that are read one at a time and looped over once; the first ``held`` can also be had by number at any time."""
+
+    def __init__(self, items: Iterable, held: int = 2):
+        self._items, self._held, self._head, self._looped = iter(items), held, [], False
+
+    def __getitem__(self, at: int) -> object:
+        if at >= self._held:
+            raise TemplateError(f"only the first {self._held} items can be had by number")
+        self._head.extend(islice(self._items, max(0, at + 1 - len(self._head))))
+        return self._head[at]
+
+    def __iter__(self) -> Iterator:
+        if self._looped:
+            raise TemplateError("these items can be looped over only once")
+        self._looped = True
+        for at in range(self._held):
+            try:
+                yield self[at]
+            except IndexError:
+                return
+        yield from self._items
 
 
 @dataclass(frozen=True)
@@ -50,6 +85,20 @@ class Apply:
     arguments: tuple
 
 
+@dataclass(frozen=True)
+class Decide:
+    """``left`` if its truth is ``stop``, else ``right``: ``or`` stops at a true value, ``and`` at a false one."""
+
+    left: object
+    right: object
+    stop: bool
+
+
+@dataclass(frozen=True)
+class Defined:
+    value: object
+
+
 @dataclass(frozen=True)
 class Emit:
     value: object
@@ -81,9 +130,31 @@ class Generation:
 
 
 def _key_of(value: object, key: object) -> object:
-    if not isinstance(value, Mapping) or key not in value:
-        raise TemplateError(f"no key {key!r}")
-    return value[key]
+    if isinstance(value, Mapping) and key in value:
+        return value[key]
+    if isinstance(value, (list, tuple, OnePass)) and type(key) is int:
+        try:
+            return value[key]
+        except IndexError:
+            pass
+    raise MissingValue(f"no key {key!r}")
+
+
+def _from_item(value: object, start: object) -> Iterator:
+    """The items of ``value`` from number ``start`` on."""
+    if not isinstance(value, (list, tuple, OnePass)) or type(start) is not int:
+        raise TemplateError("only lists can be cut, and only at a number")
+    return islice(value, start, None)
+
+
+def _remainder(a: object, b: object) -> int:
+    if not isinstance(a, int) or not isinstance(b, int) or not b:
+        raise TemplateError("% needs two numbers, the second not 0")
+    return a % b
+
+
+def _refuse(message: object) -> None:
+    raise TemplateError(str(message))
 
 
 class _Expression:
@@ -121,13 +192,13 @@ class _Expression:
     def either(self) -> object:
         left = self.both()
         while self.take("or"):
-            left = Apply(lambda a, b: a or b, (left, self.both()))
+            left = Decide(left, self.both(), True)
         return left
 
     def both(self) -> object:
         left = self.negation()
         while self.take("and"):
-            left = Apply(lambda a, b: a and b, (left, self.negation()))
+            left = Decide(left, self.negation(), False)
         return left
 
     def negation(self) -> object:
@@ -135,13 +206,25 @@ class _Expression:
 
     def comparison(self) -> object:
         left = self.total()
+        if self.take("is"):
+            negated, test = self.take("not"), self.need("name")
+            if test not in ("defined", "none"):
+                raise TemplateError(f"unknown test {test!r}")
+            found = Defined(left) if test == "defined" else Apply(lambda value: value is None, (left,))
+            return Apply(operator.not_, (found,)) if negated else found
         sign = self.take("==", "!=")
         return Apply(operator.eq if sign == "==" else operator.ne, (left, self.total())) if sign else left
 
     def total(self) -> object:
-        left = self.filtered()
+        left = self.product()
         while self.take("+"):
-            left = Apply(operator.add, (left, self.filtered()))
+            left = Apply(operator.add, (left, self.product()))
+        return left
+
+    def product(self) -> object:
+        left = self.filtered()
+        while self.take("%"):
+            left = Apply(_remainder, (left, self.filtered()))
         return left
 
     def filtered(self) -> object:
@@ -160,18 +243,27 @@ class _Expression:
         else:
             kind, token = self.tokens.pop(0)
             if kind == "text":
-                value = Const(token[1:-1])
+                value = Const(re.sub(r"\\(.)", lambda m: _ESCAPED.get(m[1], m[1]), token[1:-1], flags=re.S))
             elif kind == "number":
                 value = Const(int(token))
+            elif token == "raise_exception" and self.take("("):
+                value = Apply(_refuse, (self.either(),))
+                self.need("sign", ")")
             elif kind == "name":
                 value = Const(_CONSTANTS[token]) if token in _CONSTANTS else Name(token)
             else:
                 raise TemplateError(f"expected a value, found {token!r}")
         while sign := self.take(".", "["):
             if sign == ".":
-                value = Apply(_key_of, (value, Const(self.need("name"))))
+                name = self.need("name")
+                if name == "strip" and self.take("("):
+                    self.need("sign", ")")
+                    value = Apply(str.strip, (value,))
+                else:
+                    value = Apply(_key_of, (value, Const(name)))
             else:
-                value = Apply(_key_of, (value, self.either()))
+                key = self.either()
+                value = Apply(_from_item if self.take(":") else _key_of, (value, key))
                 self.need("sign", "]")
         return value
 
@@ -181,17 +273,22 @@ class _Template:
 
     def __init__(self, source: str, filters: Filters):
         self.filters, self.parts = filters, []
-        trim = False
+        trim, line_starts, after_block = False, True, False
         for part in _TAGS.split(source):
             is_tag = part.startswith(("{{", "{%"))
             if is_tag:
-                if part[2] == "-" and self.parts and self.parts[-1][0] == "text":
-                    self.parts[-1] = ("text", self.parts[-1][1].rstrip())
-                trim = part[-3] == "-"
+                if self.parts and self.parts[-1][0] == "text":
+                    before = self.parts[-1][1]
+                    if part[2] == "-":
+                        before = before.rstrip()
+                    elif part[1] == "%":
+                        before = re.sub(r"(\A|\n)[ \t]+\Z" if line_starts else r"(\n)[ \t]+\Z", r"\1", before)
+                    self.parts[-1] = ("text", before)
+                trim, after_block = part[-3] == "-", part[1] == "%"
                 self.parts.append((part[:2], part[2:-2].strip("-").strip()))
             else:
-                self.parts.append(("text", part.lstrip() if trim else part))
-                trim = False
+                line_starts = not self.parts or after_block and part.startswith("\n")
+                self.parts.append(("text", part.lstrip() if trim else part.removeprefix("\n") if after_block else part))
 
     def value(self, source: str) -> object:
         return _Expression(source, self.filters).whole()
@@ -235,10 +332,15 @@ def _text(value: object) -> str:
 
 def fold(node: object) -> object:
     """The expression with every part that holds only constants computed."""
+    if isinstance(node, Decide):
+        left, right = fold(node.left), fold(node.right)
+        if isinstance(left, Const):
+            return left if bool(left.value) == node.stop else right
+        return Decide(left, right, node.stop)
     if not isinstance(node, Apply):
         return node
     arguments = tuple(map(fold, node.arguments))
-    if all(isinstance(a, Const) for a in arguments):
+    if node.function is not _refuse and all(isinstance(a, Const) for a in arguments):
         return Const(node.function(*(a.value for a in arguments)))
     return Apply(node.function, arguments)
 
@@ -268,11 +370,27 @@ def fold_body(body: tuple) -> tuple:
     return tuple(s for s in joined if s != Emit(Const("")))
 
 
+def _is_there(value: Callable[[dict], object]) -> Callable[[dict], bool]:
+    def run(names: dict) -> bool:
+        try:
+            value(names)
+        except MissingValue:
+            return False
+        return True
+
+    return run
+
+
 def _value(node: object) -> Callable[[dict], object]:
     if isinstance(node, Const):
         return lambda names: node.value
     if isinstance(node, Name):
         return lambda names: _key_of(names, node.name)
+    if isinstance(node, Decide):
+        left, right = _value(node.left), _value(node.right)
+        return lambda names: right(names) if bool(first := left(names)) != node.stop else first
+    if isinstance(node, Defined):
+        return _is_there(_value(node.value))
     function, arguments = node.function, tuple(map(_value, node.arguments))
     return lambda names: function(*(a(names) for a in arguments))
 

@@ -11,7 +11,7 @@ import pytest
 
 from petromart.llm.chat import conversation_digests, escape, format_conversations, many_lines, one_line, unescape
 from petromart.llm.neighbours import SearchParams, nearest_neighbours
-from petromart.llm.templates import TemplateError, _Template, compile_template, fold_body
+from petromart.llm.templates import OnePass, TemplateError, _Template, compile_template, fold_body
 from petromart.llm.storage import read_table
 from petromart.llm.url_filter import PAGE_LABELS_SQL, MiningParams, judge_urls, page_labels
 from tests.compare import assert_matches_sql
@@ -173,3 +173,51 @@ def test_templates():
     for bad in ("{{ x | rm }}", "{% for x %}", "{% if x %}", "{{ f() }}", "{{ x.y.__class__ }}", "{% import os %}"):
         with pytest.raises(TemplateError):
             render(bad, x={"y": "text"}, f=len)
+
+
+# Three chat templates in the forms in which models are published with them.
+CHATML = ("{% for message in messages %}{% if loop.first and messages[0]['role'] != 'system' %}"
+          "{{ '<|im_start|>system\\nYou are a helpful assistant.<|im_end|>\\n' }}{% endif %}"
+          "{{'<|im_start|>' + message['role'] + '\\n' + message['content'] + '<|im_end|>' + '\\n'}}{% endfor %}"
+          "{% if add_generation_prompt %}{{ '<|im_start|>assistant\\n' }}{% endif %}")
+INST = ("{% if messages[0]['role'] == 'system' %}{% set loop_messages = messages[1:] %}{% set system_message = messages[0]['content'] %}"
+        "{% else %}{% set loop_messages = messages %}{% set system_message = false %}{% endif %}{% for message in loop_messages %}"
+        "{% if (message['role'] == 'user') != (loop.index0 % 2 == 0) %}{{ raise_exception('Roles must alternate') }}{% endif %}"
+        "{% if loop.index0 == 0 and system_message != false %}{% set content = '<<SYS>>\\n' + system_message + '\\n<</SYS>>\\n\\n' + message['content'] %}"
+        "{% else %}{% set content = message['content'] %}{% endif %}{% if message['role'] == 'user' %}{{ bos_token + '[INST] ' + content.strip() + ' [/INST]' }}"
+        "{% elif message['role'] == 'assistant' %}{{ ' ' + content.strip() + ' ' + eos_token }}{% endif %}{% endfor %}")
+TAGGED = """{% for message in messages %}
+    {% if message['role'] == 'user' %}
+{{ '<|user|>\\n' + message['content'] + eos_token }}
+    {% elif message['role'] == 'assistant' %}
+{{ '<|assistant|>\\n'  + message['content'] + eos_token }}
+    {% endif %}
+{% if loop.last and add_generation_prompt %}
+{{ '<|assistant|>' }}
+{% endif %}
+{% endfor %}"""
+
+
+def test_published_chat_templates(spark):
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "user", " hi "), (1, 2, "assistant", "ho"), (1, 3, "user", "more"), (2, 0, "user", "a"), (2, 1, "assistant", "b")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")  # made up for the test
+    render = lambda *args, **values: {r.conv_id: r.formatted for r in format_conversations(table, *args, **values).collect()}
+    say = lambda role, text: f"<|im_start|>{role}\n{text}<|im_end|>\n"
+    assert render(CHATML, add_generation_prompt=True) == {
+        1: say("system", "Be brief.") + say("user", " hi ") + say("assistant", "ho") + say("user", "more") + "<|im_start|>assistant\n",
+        2: say("system", "You are a helpful assistant.") + say("user", "a") + say("assistant", "b") + "<|im_start|>assistant\n"}
+    assert render(INST, bos_token="<s>", eos_token="</s>") == {
+        1: "<s>[INST] <<SYS>>\nBe brief.\n<</SYS>>\n\n hi [/INST] ho </s><s>[INST] more [/INST]", 2: "<s>[INST] a [/INST] b </s>"}
+    assert render(TAGGED, eos_token="</s>", add_generation_prompt=True)[2] == "<|user|>\na</s>\n<|assistant|>\nb</s>\n<|assistant|>\n"
+
+
+def test_template_choices_and_lists():
+    render = lambda source, **names: "".join(t for _, t in compile_template(source, {})(**names))
+    assert render("{% if x and x.y %}a{% else %}b{% endif %}{{ x or 'c' }}{{ none or y[1] }}", x=None, y=["d", "e"]) == "bce"
+    assert render("{{ x is defined }} {{ y.a is not defined }} {{ y is none }} {{ 7 % 4 }}", y={}) == "False True False 3"
+    assert render("{{ xs[1] }}{% for x in xs %}{{ xs[0] }}{{ x }}{% endfor %}", xs=OnePass(iter("abc"))) == "baaabac"
+    with pytest.raises(TemplateError, match="users only"):
+        render("{% if x != 'user' %}{{ raise_exception('users only') }}{% endif %}", x="robot")
+    for bad in ("{{ xs[2] }}", "{% for x in xs %}{% endfor %}{% for x in xs %}{% endfor %}", "{{ 'a' % 3 }}", "{{ xs['a'] }}", "{{ xs is odd }}"):
+        with pytest.raises(TemplateError):
+            render(bad, xs=OnePass(iter("abc")))

@@ -42,6 +42,33 @@ def test_pages_of_mostly_boilerplate_are_cleaned_and_mirrors_count_once(document
     assert got == {i: f"news {i}" if i < 10 else "news 9" if i == 300 else text for i, text, *_ in rows}
 
 
+def test_stories_stay_whole_under_the_headers_of_many_sites(documents):
+    rng = random.Random(8)
+    story = prose(rng, 200) + "\n" + prose(rng, 30)
+    rows = [(i, f"The paper of town {i}\n{story}\nMore.\n}}", "en", f"s{i}") for i in range(12)]
+    rows += [(100 + i, f"{prose(rng, 60)}\n{BANNER}\nMORE.\n}}", "en", f"s{i}") for i in range(12)]
+    got = {r.doc_id: r.text for r in boilerplate_report(documents(rows)).collect()}
+    for i, text, *_ in rows:
+        assert got[i] == text.replace(f"\n{BANNER}", "").replace("\nMORE.", "").replace("\nMore.", "")
+
+
+def test_lines_go_as_by_a_plain_count(documents):
+    """Against a direct count: enough sites have the line, also when texts that several sites carry count once."""
+    rng = random.Random(9)
+    shared = [f"shared {i}" for i in range(12)] + ["ok", "---", "", " "]
+    rows = [(i, "\n".join([f"own {i % 150}", *rng.sample(shared, 6)]), "en", rng.choice([*"abcdefghijklm", None])) for i in range(60)]
+    rows += [(100 + i, rows[i][1], "en", "n") for i in range(10)]
+    sites = {}
+    for _, text, _, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, {}).setdefault(text, set()).update({site} - {None})
+    voices = {line: len({next(iter(s)) if len(s) == 1 else text for text, s in held.items() if s}) for line, held in sites.items()}
+    gone = {line for line, n in voices.items() if min(n, len(set().union(*sites[line].values()))) >= 12 and any(map(str.isalnum, line))}
+    assert 0 < len(gone) < 13
+    got = {r.doc_id: r.text for r in boilerplate_report(documents(rows), SpreadParams(min_sites=12)).collect()}
+    assert got == {i: "\n".join(x for x in text.split("\n") if x not in gone) for i, text, *_ in rows}
+
+
 def test_mirrored_pages_stay_whole_and_columns_pass_through(documents):
     page = "\n".join(f"line {i} of a page that many sites mirror" for i in range(8))
     rows = [(i, page, "en", f"s{i}") for i in range(12)] + [(99, "short", "en", "s1")] * 2
