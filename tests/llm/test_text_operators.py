@@ -166,6 +166,28 @@ def test_quality_model_on_held_out_labels(spark, documents):
     assert stay.columns == df.columns and {r.doc_id for r in stay.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_views_teach_each_other(spark, documents):
+    """With few labels, what the views lend each other makes them better on documents without labels."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(1500):
+        good = i % 2
+        words = [rng.choice(("amber birch cedar delta" if good ^ (rng.random() < 0.36) else "zinc yarn xylo wax").split()) for _ in range(40)]
+        breaks = rng.choice((4, 5, 6, 7) if good else (6, 7, 8, 9))
+        rows.append((i, "\n".join(" ".join(words[at::breaks]) for at in range(breaks)), "en", f"s{rng.randrange(3) + 2 * good}"))
+    df = documents(rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int")
+
+    def right(rounds):
+        model = quality_model.train_quality_model(df, labels, quality_model.CoTrainingParams(rounds=rounds))
+        scores = quality_model.score_documents(df, model).where("doc_id >= 80").collect()
+        return model.lent, [sum((r[c] >= 0.5) == r.doc_id % 2 for r in scores) / len(scores) for c in ("text_score", "metadata_score", "score")]
+
+    (_, alone), (lent, together) = right(0), right(2)
+    assert all(min(pair) > 50 for pair in lent)
+    assert together[2] > alone[2] and sum(together) > sum(alone)
+
+
 def test_quality_model_without_labels_keeps_everything(spark, documents):
     df = documents([(1, "a"), (2, None)])
     labels = spark.createDataFrame([], "doc_id long, quality int")
