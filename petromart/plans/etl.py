@@ -32,6 +32,7 @@ from petromart.operators.validation import (
     LATEST_VALID_READINGS_SQL,
     REJECT_LOG_TEXT_SQL,
     VALID_INCIDENTS_SQL,
+    VOLUMES,
     classify_incidents,
     classify_readings,
     downtime_reject_log,
@@ -59,7 +60,7 @@ class LoadResult:
     batch: str
     touched_days: list[int] = field(default_factory=list)
     rows: DataFrame | None = None
-    # Every staged row as the load judged it, stored.
+    # Every staged row as the load judged it, stored; valid ones without their raw text.
     classified: DataFrame | None = None
 
 
@@ -99,6 +100,16 @@ def write_rejects(wh: Warehouse, rejects: DataFrame, batch: str, run_ts: str | N
     write_batch(wh, "etl_error_log", rows, batch, "err_id")
 
 
+def store_judged(classified: DataFrame) -> DataFrame:
+    """Store what a load made of its staged readings.
+
+    Only rejected ones keep their raw text and arrival time, for the error log
+    and a later replay: those of valid ones stay in staging.
+    """
+    rejected = F.col("err_code").isNotNull()
+    return freeze(classified.withColumns({c: F.when(rejected, F.col(c)) for c in ("asset_name", "prod_ts", *VOLUMES, "load_dtm")}))
+
+
 def upsert_production(wh: Warehouse, valid: DataFrame,
                       latest_load_wins: bool = False) -> tuple[list[int], DataFrame]:
     """Upsert valid readings (latest ``load_id`` per key wins) into the hourly fact.
@@ -136,7 +147,7 @@ def load_production(wh: Warehouse, staged: DataFrame | None = None, run_ts: str
     with described(wh.spark, "production load: batch name"):
         batch = batch or batch_name("production", staged)
     with described(wh.spark, f"production load {batch}"), wh.together():
-        classified = freeze(classify_readings(staged, wh.read("dim_asset"), wh.read("dim_date")))
+        classified = store_judged(classify_readings(staged, wh.read("dim_asset"), wh.read("dim_date")))
         write_rejects(wh, production_reject_log(classified), batch, run_ts)
         touched, rows = upsert_production(wh, valid_readings(classified))
     return LoadResult(batch, touched, rows, classified)

@@ -48,8 +48,11 @@ def stream_path(path: str) -> str:
     return stripped
 
 
-def staged_stream(wh: Warehouse, source: str, schema, max_files: int = MAX_FILES) -> DataFrame:
-    reader = wh.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def staged_stream(wh: Warehouse, source: str, schema, max_files: int | None = MAX_FILES) -> DataFrame:
+    """Staged rows as they land, at most ``max_files`` files at a time (None: all that have landed)."""
+    reader = wh.spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_path(source))
 
 
@@ -65,14 +68,18 @@ def batch_label(name: str, epoch: int) -> str:
     return f"stream-{name}-{epoch:010d}"
 
 
-def start_production_load(wh: Warehouse, source: str, max_files: int = MAX_FILES,
+def start_production_load(wh: Warehouse, source: str, max_files: int | None = None,
                           checkpoint: str | None = None, name: str = "production",
                           run_ts: str | None = None) -> StreamingQuery:
-    """Validate staged readings as they land, log rejects, upsert valid readings."""
+    """Validate staged readings as they land, log rejects, upsert valid readings.
+
+    An upsert writes the days it touches anew, so a backlog is worked off in
+    one batch: in many small ones, each would write most of the fact again.
+    """
     run_ts = run_time_text(run_ts)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        classified = freeze(classify_readings(batch, wh.read("dim_asset"), wh.read("dim_date")))
+        classified = etl.store_judged(classify_readings(batch, wh.read("dim_asset"), wh.read("dim_date")))
         with wh.together():
             etl.write_rejects(wh, production_reject_log(classified), batch_label(name, epoch), run_ts)
             etl.upsert_production(wh, valid_readings(classified), latest_load_wins=True)

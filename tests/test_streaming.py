@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from petromart.jobs.common import fresh_warehouse
 from petromart.operators.validation import CLASSIFIED_READINGS_SQL, VALID_INCIDENTS_SQL
 from petromart.plans import etl
+from petromart.sources import fs
 from petromart.streaming import loads
 from tests.compare import assert_matches_sql
 from tests.conftest import duck
@@ -82,3 +83,12 @@ def test_reject_counts_stream_equals_batch_counts(spark, folder):
     assert_matches_sql(wh.read(loads.REJECT_COUNTS), duck(folder),
                        f"SELECT date_trunc('hour', load_dtm) AS arrival_hour, err_code, COUNT(*) AS n_rows "
                        f"FROM ({CLASSIFIED_READINGS_SQL}) c WHERE err_code IS NOT NULL GROUP BY 1, 2")
+
+
+def test_a_backlog_of_many_files_writes_the_fact_once(spark, small):
+    """Every batch writes the days it touches anew, so more files must not mean more batches."""
+    wh = fresh_warehouse(spark, small, "stream-backlog-test")
+    paths = land_in_parts(small, "stg_production_hourly", loads.MAX_FILES + 6)
+    loads.start_production_load(wh, stage_files(paths, len(paths)), run_ts=RUN).awaitTermination()
+    assert len(fs.list_dirs(spark, f"{wh.root}/fact_production_hourly")) == 1
+    assert_matches_sql(wh.read("fact_production_hourly"), duck(small), etl.LOADED_PRODUCTION_FACT_SQL)
