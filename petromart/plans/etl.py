@@ -130,12 +130,14 @@ def upsert_production(wh: Warehouse, valid: DataFrame,
     staged = valid.withColumnRenamed("load_id", SOURCE_LOAD).select(*FACT_COLUMNS, SOURCE_LOAD)
     # One aggregate keeps the latest staged row of each key, puts it in the
     # place of the stored one, and keeps the stored rows that nothing matches.
-    load = F.coalesce(F.col(SOURCE_LOAD), F.lit(NO_LOAD))
+    # Ranges of time bring both the rows of a key and those of a day together,
+    # so the rows move between tasks once, for the aggregate and the write.
     first = F.lit(0) if latest_load_wins else F.lit(1)
-    candidates = (staged.withColumn("_rank", F.struct(first.alias("staged"), load.alias("load")))
-                  .unionByName(stored.withColumn("_rank", F.struct(F.lit(0).alias("staged"), load.alias("load")))))
-    merged = latest_per_key(candidates, PRODUCTION_KEY, "_rank").select(*FACT_COLUMNS, SOURCE_LOAD)
-    wh.replace_days("fact_production_hourly", merged, touched)
+    candidates = (staged.withColumn("_staged", first).unionByName(stored.withColumn("_staged", F.lit(0)))
+                  .repartitionByRange("prod_dt", "asset_id"))
+    rank = F.struct(F.col("_staged").alias("staged"), F.coalesce(F.col(SOURCE_LOAD), F.lit(NO_LOAD)).alias("load"))
+    merged = latest_per_key(candidates.withColumn("_rank", rank).drop("_staged"), PRODUCTION_KEY, "_rank")
+    wh.replace_days("fact_production_hourly", merged.select(*FACT_COLUMNS, SOURCE_LOAD), touched, placed=True)
     return touched, latest_per_key(valid, PRODUCTION_KEY).drop("load_id")
 
 

@@ -101,3 +101,22 @@ def test_loads_parse_staging_once(spark, small, monkeypatch):
         monkeypatch.setattr(etl, name, lambda rows, real=real: seen.append(plan_text(rows)) or real(rows))
     etl.run_etl(wh)
     assert len(seen) == 4 and all("/frozen/" in text and "stg_" not in text and "regexp" not in text.lower() for text in seen)
+
+
+def test_an_upsert_moves_its_rows_once(spark, small, monkeypatch):
+    """One shuffle serves the choice of the latest reading and the write by day, and valid rows are stored without their raw text."""
+    from petromart.plans import etl
+    from petromart.sources.warehouse import Warehouse
+
+    wh, plans = fresh_warehouse(spark, small, "one-shuffle-test"), []
+    real = Warehouse._write
+
+    def write(self, name, df, placed=False):
+        if name == "fact_production_hourly":
+            plans.append(plan_text(df if placed else df.hint("rebalance", F.col("date_key"))))
+        return real(self, name, df, placed)
+
+    monkeypatch.setattr(Warehouse, "_write", write)
+    judged = etl.load_production(wh).classified
+    assert [sum(") Exchange" in line and line.startswith("(") for line in text.splitlines()) for text in plans] == [1]
+    assert judged.where("err_code is null and prod_ts is not null").count() == 0
