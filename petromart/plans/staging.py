@@ -22,8 +22,13 @@ CONTENT = ["asset_name", "prod_ts", "oil_bbl", "gas_mcf", "water_bbl", "source_s
 
 
 def duplicate_resends(staged: DataFrame) -> DataFrame:
-    """Staged readings sent more than once with identical raw content (NULL equals NULL)."""
-    grouped = staged.groupBy(*CONTENT).agg(
+    """Staged readings sent more than once with identical raw content (NULL equals NULL).
+
+    Few rows repeat, so nothing is gained by counting within the tasks that read
+    them: each would hold the content of all its rows, and staged text is many
+    times larger in memory than in its files.
+    """
+    grouped = staged.repartition(*CONTENT).groupBy(*CONTENT).agg(
         F.count(F.lit(1)).alias("n_copies"), F.min("load_id").alias("first_load_id"),
         F.max("load_id").alias("last_load_id"),
         F.timestamp_diff("SECOND", F.min("load_dtm"), F.max("load_dtm")).alias("spread_seconds"))

@@ -120,3 +120,10 @@ def test_an_upsert_moves_its_rows_once(spark, small, monkeypatch):
     judged = etl.load_production(wh).classified
     assert [sum(") Exchange" in line and line.startswith("(") for line in text.splitlines()) for text in plans] == [1]
     assert judged.where("err_code is null and prod_ts is not null").count() == 0
+
+
+def test_resends_are_brought_together_before_they_are_counted(spark, small):
+    """Tasks that read staging hold none of its text in memory."""
+    nodes = [line for line in plan_text(analytics.duplicate_resends(spark, small)).splitlines() if line.startswith("(")]
+    kinds = [n.split(") ", 1)[1].split(" ")[0] for n in nodes]
+    assert kinds.count("Exchange") == 1 and kinds.index("Exchange") < kinds.index("HashAggregate")
