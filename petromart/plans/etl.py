@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petromart import schemas
@@ -190,20 +190,29 @@ def fill_shut_in_hours(wh: Warehouse) -> DataFrame:
 REMOVED_INCIDENTS = "removed_incidents"
 
 
+def of_batches(batches: list[str | None]) -> Column:
+    """Whether a stored row belongs to one of ``batches`` (None: to no batch)."""
+    return F.when(F.col("batch").isNull(), F.lit(None in batches)).otherwise(F.col("batch").isin([b for b in batches if b is not None]))
+
+
+def batches_named(stored: DataFrame, named: DataFrame, key: str) -> dict[str | None, bool]:
+    """The batches that ``named`` (stored rows with ``key`` and ``batch``) has rows of, and whether it has all of them."""
+    n_named = {r["batch"]: r["n"] for r in named.groupBy("batch").agg(F.count(key).alias("n")).collect()}  # one for each load
+    n_stored = {r["batch"]: r["count"] for r in stored.groupBy("batch").count().collect()}
+    return {b: n == n_stored.get(b) for b, n in n_named.items()}
+
+
 def take_out(wh: Warehouse, table: str, removed: DataFrame, key: str) -> None:
     """Take the rows named by ``removed`` (stored rows with ``key`` and ``batch``) out of a table kept by load batch.
 
-    Only the batches that lose rows are written anew, so later reruns of a batch still replace its own rows.
+    Only the batches that lose some of their rows are written anew, so later reruns of a batch still replace its own rows.
     """
     stored = wh.read_storage(table)
     with wh.together():
-        for row in removed.select("batch").distinct().collect():  # one for each load
-            of_batch = F.col("batch").eqNullSafe(F.lit(row["batch"]))
+        for batch, whole in batches_named(stored, removed, key).items():
+            of_batch = of_batches([batch])
             left = stored.where(of_batch).join(removed.where(of_batch).select(key), key, "left_anti").select(*stored.columns)
-            if row["batch"] is None:
-                wh.replace_seed(table, left)
-            else:
-                wh.replace_batch(table, left, row["batch"])
+            wh.keep_of_batch(table, batch, None if whole else left)
 
 
 def remove_repeated_incidents(wh: Warehouse) -> DataFrame:

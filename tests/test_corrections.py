@@ -80,3 +80,14 @@ def test_archived_rows_are_never_loaded_again(spark, small, monkeypatch):
     assert again.touched_days == [] and (wh.read(FACT).count(), wh.read("etl_error_log").count()) == (facts, log)
     new = feeds.stage_rows(wh, spark.createDataFrame([("x",)], "asset_name string"), "production", "next", RUN).first()
     assert new.load_id > max(r[0] for r in staged["production"])
+
+
+def test_rows_left_in_staging_are_not_sorted_again(spark, small, tmp_path):
+    """A sort would hold all rows of a task in memory; they are copied in the order they are stored in."""
+    staged = spark.read.parquet(f"{small}/stg_production_hourly.parquet").orderBy(F.desc("load_id")).limit(100)
+    staged.coalesce(1).write.parquet(str(tmp_path / "stg_production_hourly.parquet"))
+    wh = fresh_warehouse(spark, str(tmp_path), "take-out-test")
+    stored = wh.read_storage("stg_production_hourly")
+    ids = [r.load_id for r in stored.select("load_id").collect()]
+    etl.take_out(wh, "stg_production_hourly", stored.where(F.col("load_id") == ids[5]), "load_id")
+    assert [r.load_id for r in wh.read("stg_production_hourly").select("load_id").collect()] == ids[:5] + ids[6:]
