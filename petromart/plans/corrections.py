@@ -11,7 +11,8 @@ from petromart.operators.keys import freeze
 from petromart.operators.validation import (
     MISSING_DIM_DATE, UNKNOWN_ASSET, VOLUMES, classify_readings, judge_readings, latest_per_key, valid_readings)
 from petromart.plans.dimensions import calendar_rows
-from petromart.plans.etl import FACT_COLUMNS, PRODUCTION_KEY, SOURCE_LOAD, EtlResult, batch_name, take_out, upsert_production
+from petromart.plans.etl import (
+    FACT_COLUMNS, PRODUCTION_KEY, SOURCE_LOAD, EtlResult, batch_name, batches_named, of_batches, take_out, upsert_production)
 from petromart.plans.staging import unknown_asset_name_repair
 from petromart.sources.warehouse import Warehouse
 
@@ -87,7 +88,7 @@ def replay_rejected_readings(wh: Warehouse, classified: DataFrame) -> DataFrame:
 
 
 def archive_loaded_staging(wh: Warehouse, loaded: EtlResult) -> DataFrame:
-    """Move the staged rows that ``loaded`` processed to the archive, sorted by arrival month; what was moved, per feed and month.
+    """Move the staged rows that ``loaded`` processed to the archive, with their arrival month; what was moved, per feed and month.
 
     Rows staged since stay, and later ones get load ids above the archived ones.
     All of it appears at once: a stop leaves every row either in staging or in
@@ -96,14 +97,22 @@ def archive_loaded_staging(wh: Warehouse, loaded: EtlResult) -> DataFrame:
     reports = []
     with wh.together():
         for feed, (staging, archive) in ARCHIVES.items():
-            judged = getattr(loaded, feed).classified.groupBy("load_id").agg(F.max(F.col("err_code").isNotNull()).alias("_rejected"))
-            stored = wh.read_storage(staging)
-            moved = freeze(stored.join(judged, "load_id").withColumn("month", F.trunc("load_dtm", "month")))
+            # A row whose name matches several assets was judged once for each.  Ids hardly repeat, so they are brought together first.
+            judged = getattr(loaded, feed).classified.select("load_id", F.col("err_code").isNotNull().alias("_rejected"))
+            judged = judged.repartition("load_id").groupBy("load_id").agg(F.max("_rejected").alias("_rejected"))
+            stored = wh.read_storage(staging).withColumn("month", F.trunc("load_dtm", "month"))
+            moved = freeze(stored.select("load_id", "batch", "month").join(judged.hint("merge"), "load_id"))  # both sides are large
             reports.append(moved.groupBy("month").agg(
                 F.count("*").alias("n_rows"), F.count_if(F.col("_rejected")).alias("n_rejected"), F.min("load_id").alias("first_load_id"),
                 F.max("load_id").alias("last_load_id")).select(F.lit(feed).alias("feed"), "*"))
             if not moved.isEmpty():
                 wh.reserve_ids(staging, wh.ids_before(staging, "load_id", "", 0))
+                # Batches moved as a whole, as most are, need no look at their single rows.
+                batches = batches_named(stored, moved, "load_id")
+                rows = stored.where(of_batches([b for b, whole in batches.items() if whole]))
+                partly = [b for b, whole in batches.items() if not whole]
+                if partly:
+                    rows = rows.unionByName(stored.where(of_batches(partly)).join(moved.select("load_id"), "load_id", "left_semi"))
                 take_out(wh, staging, moved, "load_id")
-                wh.replace_batch(archive, moved.select(*schemas.columns(staging), "month"), batch_name("archived", moved))
+                wh.replace_batch(archive, rows.select(*schemas.columns(staging), "month"), batch_name("archived", moved))
     return reports[0].unionByName(reports[1])

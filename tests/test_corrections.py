@@ -82,6 +82,25 @@ def test_archived_rows_are_never_loaded_again(spark, small, monkeypatch):
     assert new.load_id > max(r[0] for r in staged["production"])
 
 
+def test_archiving_a_whole_batch_writes_no_staging_anew(spark, small):
+    from petromart.sources import fs
+
+    wh = fresh_warehouse(spark, small, "archive-whole-test")
+    staged = rows(wh.read("stg_production_hourly"))
+    corrections.archive_loaded_staging(wh, etl.run_etl(wh, RUN))
+    assert wh.read("stg_production_hourly").count() == 0 and not fs.list_dirs(spark, f"{wh.root}/stg_production_hourly")
+    assert_rows_equal(rows(wh.read("archived_readings").drop("month")), staged)
+
+
+def test_archiving_part_of_a_batch_leaves_the_rest(spark, small):
+    wh = fresh_warehouse(spark, small, "archive-part-test")
+    staged = wh.read("stg_production_hourly")
+    loaded = etl.EtlResult(etl.load_production(wh, staged.where("load_id % 3 = 0"), RUN), etl.load_downtime(wh, run_ts=RUN))
+    corrections.archive_loaded_staging(wh, loaded)
+    assert_rows_equal(rows(wh.read("archived_readings").drop("month")), rows(staged.where("load_id % 3 = 0")))
+    assert_rows_equal(rows(wh.read("stg_production_hourly")), rows(staged.where("load_id % 3 <> 0")))
+
+
 def test_rows_left_in_staging_are_not_sorted_again(spark, small, tmp_path):
     """A sort would hold all rows of a task in memory; they are copied in the order they are stored in."""
     staged = spark.read.parquet(f"{small}/stg_production_hourly.parquet").orderBy(F.desc("load_id")).limit(100)
